@@ -9,9 +9,12 @@ arguments.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 
-from fleetline.plans import models, staging
+from fleetline.operators import incremental, validation
+from fleetline.plans import analyses, checks, history, ingest, models, staging
 from fleetline.sources import register as reg
 
 
@@ -72,6 +75,12 @@ class Register:
     def mart(self) -> DataFrame:
         return models.mart_fleet_electrification(self.fact())
 
+    def vehicle_state(self) -> DataFrame:
+        return staging.vehicle_state(self.vehicles)
+
+    def history(self) -> DataFrame:
+        return history.snap_vehicle_state(self.vehicle_state())
+
 
 def stg_vehicles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typed, cleaned vehicles of the newest run, in scope."""
@@ -121,3 +130,241 @@ def dim_brand(spark: SparkSession, data_dir: str) -> DataFrame:
 def mart_fleet_electrification(spark: SparkSession, data_dir: str) -> DataFrame:
     """Yearly powertrain mix of first NL registrations: the headline electrification view."""
     return Register(spark, data_dir).mart()
+
+
+FRESHNESS_NOW = dt.datetime(2026, 8, 2, 12, 0, tzinfo=dt.timezone.utc)
+HISTORY_INSTANT = dt.datetime(2026, 7, 12, 0, 0, tzinfo=dt.timezone.utc)
+
+
+def fanout_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much a naive vehicle-to-fuel join inflates rows."""
+    r = Register(spark, data_dir)
+    return validation.fanout_profile(r.stg_vehicles(), r.stg_fuel(), "licence_plate")
+
+
+def body_coverage_gap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Vehicles without any body row."""
+    r = Register(spark, data_dir)
+    return validation.coverage_gap(r.stg_vehicles(), r.stg_body(), "licence_plate")
+
+
+def fuel_type_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows and share per staged fuel type."""
+    return analyses.fuel_type_distribution(Register(spark, data_dir).stg_fuel())
+
+
+def powertrain_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Vehicles and share per powertrain class."""
+    return analyses.powertrain_distribution(Register(spark, data_dir).enriched())
+
+
+def registration_year_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Vehicles and share per first NL registration year."""
+    return analyses.registration_year_distribution(Register(spark, data_dir).enriched())
+
+
+def reconcile_powertrain(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Derived powertrain classes against raw hydrogen and electric fuel rows."""
+    r = Register(spark, data_dir)
+    return validation.reconcile_powertrain(r.enriched(), r.stg_fuel())
+
+
+def hybrid_class_crosscheck(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Derived powertrain class against the source's hybrid class."""
+    return analyses.hybrid_class_crosscheck(Register(spark, data_dir).enriched())
+
+
+def scope_matched_share(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Yearly BEV share with and without imports, against the published series."""
+    r = Register(spark, data_dir)
+    return analyses.scope_matched_share(r.fact(), r.published_shares)
+
+
+def monthly_registrations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """First NL registrations per month and powertrain class."""
+    return analyses.monthly_registrations(Register(spark, data_dir).fact())
+
+
+def brand_year_bev_share(spark: SparkSession, data_dir: str) -> DataFrame:
+    """BEV share per brand and registration year."""
+    return analyses.brand_year_bev_share(Register(spark, data_dir).fact())
+
+
+def brand_tier_year_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Registrations per brand tier, year and powertrain."""
+    r = Register(spark, data_dir)
+    return analyses.brand_tier_year_mix(r.fact(), r.dim_brand())
+
+
+def apk_expired_by_brand(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Expired periodic inspections per brand on the reference date."""
+    return analyses.apk_expired_by_brand(Register(spark, data_dir).enriched())
+
+
+def import_share_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of parallel imports per registration year."""
+    return analyses.import_share_by_year(Register(spark, data_dir).fact())
+
+
+def vehicle_age_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Vehicles and mean list price per age and powertrain class."""
+    return analyses.vehicle_age_profile(Register(spark, data_dir).fact())
+
+
+def brand_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Brands in published order."""
+    return analyses.brand_ranking(Register(spark, data_dir).dim_brand())
+
+
+def approx_brand_price_median(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate median list price per brand."""
+    return analyses.approx_brand_price_median(Register(spark, data_dir).enriched())
+
+
+def approx_distinct_models(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate distinct trade names per brand."""
+    return analyses.approx_distinct_models(Register(spark, data_dir).enriched())
+
+
+def check_plate_not_null(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw vehicle rows of the newest run without a plate."""
+    return checks.check_plate_not_null(Register(spark, data_dir).vehicles)
+
+
+def check_plate_unique(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Plates repeated in the newest raw vehicle run."""
+    return checks.check_plate_unique(Register(spark, data_dir).vehicles)
+
+
+def check_fuel_grain(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Repeated (plate, fuel sequence) pairs in staged fuel."""
+    return checks.check_fuel_grain(Register(spark, data_dir).stg_fuel())
+
+
+def check_fuel_types(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Staged fuel types outside the accepted list."""
+    return checks.check_fuel_types(Register(spark, data_dir).stg_fuel())
+
+
+def check_registration_year_range(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fact rows with a missing or implausible registration year."""
+    return checks.check_registration_year_range(Register(spark, data_dir).fact())
+
+
+def shares_sum_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Years of the mart whose shares miss 100 by more than the tolerance."""
+    return checks.shares_sum_check(Register(spark, data_dir).mart())
+
+
+def source_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Age of the newest load of each raw table, graded."""
+    r = Register(spark, data_dir)
+    return checks.raw_freshness(r.vehicles, r.fuel, r.body, FRESHNESS_NOW)
+
+
+def raw_duplicate_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exact repeated rows per raw table and run."""
+    r = Register(spark, data_dir)
+    return checks.raw_duplicate_report(r.vehicles, r.fuel, r.body)
+
+
+def parse_failure_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw values lost in typing, per table and field."""
+    r = Register(spark, data_dir)
+    return checks.parse_failure_audit(checks.typing_failures(r.vehicles, r.fuel, r.body))
+
+
+def brand_spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw brand spellings per cleaned brand."""
+    return checks.brand_spelling_variants(Register(spark, data_dir).vehicles)
+
+
+def scoped_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Scoped rows of every run."""
+    return ingest.scoped_rows(Register(spark, data_dir).vehicles)
+
+
+def high_watermark(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per run, the registration-date watermark of the runs before it."""
+    return ingest.watermark_per_run(Register(spark, data_dir).vehicles)
+
+
+def delta_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per run, the scoped rows a strict watermark passes."""
+    return ingest.delta_rows(Register(spark, data_dir).vehicles)
+
+
+def late_row_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """New plates a strict watermark would never fetch."""
+    return ingest.late_row_audit(Register(spark, data_dir).vehicles)
+
+
+def bounded_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A page of 1000 scoped rows of the newest run after skipping 100, in row id order."""
+    return ingest.first_rows_of_last_run(Register(spark, data_dir).vehicles, 1000, 100)
+
+
+def satellite_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fuel rows of the newest run's scoped vehicles."""
+    r = Register(spark, data_dir)
+    return ingest.fuel_of_scoped_vehicles(r.vehicles, r.fuel)
+
+
+def incremental_filter(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Vehicle rows newer than a target holding the first four runs."""
+    return ingest.rows_after_first_runs(Register(spark, data_dir).vehicles, 4)
+
+
+def delete_insert(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The first run merged with the newest by plate."""
+    return ingest.merge_last_run_into_first(Register(spark, data_dir).vehicles)
+
+
+def land_raw_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All runs folded into one row per plate."""
+    return ingest.land_raw_upsert(Register(spark, data_dir).vehicles)
+
+
+def run_over_run_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Plates present, new and gone per run."""
+    return ingest.run_over_run_changes(Register(spark, data_dir).vehicles)
+
+
+def snap_vehicle_state(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Type 2 history of the tracked vehicle state after every run."""
+    return Register(spark, data_dir).history()
+
+
+def scd2_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Plates the newest run opens a history version for."""
+    return history.scd2_check(Register(spark, data_dir).vehicle_state())
+
+
+def scd2_hard_deletes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Open versions the newest run closes as missing."""
+    return history.scd2_hard_deletes(Register(spark, data_dir).vehicle_state())
+
+
+def history_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tracked state of every vehicle at 2026-07-12 00:00 UTC."""
+    return history.history_as_of(Register(spark, data_dir).history(), HISTORY_INSTANT)
+
+
+def history_continuity_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Overlaps and gaps between versions of a plate."""
+    return history.history_continuity_check(Register(spark, data_dir).history())
+
+
+def check_single_open_version(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Plates with more than one open version."""
+    return history.check_single_open_version(Register(spark, data_dir).history())
+
+
+def state_change_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per run, plates opened, changed, closed and reopened in the history."""
+    return history.state_change_counts(Register(spark, data_dir).vehicle_state())
+
+
+def tracked_change_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Version changes per tracked field."""
+    return history.tracked_change_breakdown(Register(spark, data_dir).history())
