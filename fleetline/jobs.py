@@ -12,9 +12,14 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from fleetline.operators import incremental, validation
-from fleetline.plans import analyses, checks, history, ingest, models, staging
+from fleetline.plans import analyses, build, checks, history, ingest, landing, models, staging
+from fleetline.session import work_folder
+from fleetline.sources import api
+from fleetline.sources.store import TableStore
+from fleetline.streaming import latest_state
 from fleetline.sources import register as reg
 
 
@@ -368,3 +373,96 @@ def state_change_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def tracked_change_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
     """Version changes per tracked field."""
     return history.tracked_change_breakdown(Register(spark, data_dir).history())
+
+
+API_LANDED_AT = dt.datetime(2026, 8, 4, 0, 0, tzinfo=dt.timezone.utc)
+EXTRACT_AT = dt.datetime(2026, 8, 1, 0, 0, tzinfo=dt.timezone.utc)
+
+
+def new_store(spark: SparkSession, name: str) -> TableStore:
+    """A fresh versioned store for one job run, under the shared checkpoint folder."""
+    return TableStore(spark, work_folder(spark, name))
+
+
+def api_pages_land(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Land the saved API pages as raw tables; per dataset, records, fields and pages used."""
+    pages = Register(spark, data_dir).api_pages
+    landing.land_api_pages(new_store(spark, "api_pages_land"), pages, API_LANDED_AT)
+    return api.landing_summary(pages)
+
+
+def paged_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The saved vehicle pages read in offset order, up to 300000 records."""
+    records = api.paged_scan(Register(spark, data_dir).api_pages, "vehicles", 300000)
+    return records.select("position", F.col("record").getItem("kenteken").alias("kenteken"))
+
+
+def schema_discovery(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every field of the saved vehicle, fuel and body records with a first example."""
+    pages = Register(spark, data_dir).api_pages
+    records = api.paged_records(api.served_pages(pages, ["vehicles", "fuel", "body"]))
+    return api.schema_discovery(records)
+
+
+def page_fetch_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the saved page requests went, per dataset."""
+    return api.page_fetch_audit(Register(spark, data_dir).api_pages)
+
+
+def append_new_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Columns of the newest vehicle run unioned with the saved vehicle records, and their fill."""
+    r = Register(spark, data_dir)
+    table = reg.last_run(r.vehicles)
+    served = api.served_pages(r.api_pages, ["vehicles"])
+    records = served.select(F.explode("_records").alias("record"))
+    fields = sorted(row["field"] for row in records.select(F.explode(F.map_keys("record")).alias("field")).distinct().collect())
+    batch = api.land_records(records, fields)
+    return incremental.column_presence(table, batch)
+
+
+def extract_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ingest the newest run over the earlier ones as landed; rows landed per table."""
+    r = Register(spark, data_dir)
+    earlier, newest = landing.split_last_run(r.vehicles)
+    return landing.ingest_run(
+        new_store(spark, "extract_run"), newest, reg.last_run(r.fuel), reg.last_run(r.body), EXTRACT_AT,
+        landed_vehicles=earlier,
+    )
+
+
+def fct_vehicle_registration_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The registration fact maintained run by run; the table after the newest run."""
+    r = Register(spark, data_dir)
+    return build.incremental_fact(new_store(spark, "fct_incremental"), r.vehicles, r.fuel, r.body)
+
+
+def fleet_build(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build every table from the newest run and check it; rows per built table."""
+    r = Register(spark, data_dir)
+    counts, _ = build.fleet_build(new_store(spark, "fleet_build"), r.vehicles, r.fuel, r.body, fail_on_error=False)
+    return counts
+
+
+def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every declared rule over the built tables: failures, severity and status.
+
+    The tables are built and written first, so each rule reads a stored table
+    instead of recomputing the models.
+    """
+    r = Register(spark, data_dir)
+    _, report = build.fleet_build(new_store(spark, "quality_report"), r.vehicles, r.fuel, r.body, fail_on_error=False)
+    return report
+
+
+def daily_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The scheduled run over the newest extraction: ingest, history, build, freshness."""
+    r = Register(spark, data_dir)
+    return build.daily_refresh(new_store(spark, "daily_refresh"), r.vehicles, r.fuel, r.body, FRESHNESS_NOW)
+
+
+def stream_latest_vehicle_state(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The vehicle runs read as a stream; per plate, the row of the latest run."""
+    folder = work_folder(spark, "stream_latest_vehicle_state")
+    store = TableStore(spark, f"{folder}/tables")
+    source = f"{data_dir.rstrip('/')}/{reg.VEHICLES}.parquet"
+    return latest_state.run_latest_state_stream(spark, source, store, f"{folder}/checkpoint")

@@ -90,29 +90,92 @@ def source_freshness(
 
 @dataclass(frozen=True)
 class Rule:
-    """A declared check: the table it guards, its violations and how bad a failure is."""
+    """A declared check on one table.
+
+    ``kind`` is one of 'not_null', 'unique', 'unique_combination',
+    'accepted_values', 'accepted_range' or 'custom' (``violations`` given).
+    A failure count is what the check's query returns: NULL rows, repeated
+    keys, distinct unaccepted values, rows out of range, or custom rows.
+    """
 
     name: str
     table: str
-    violations: DataFrame
+    kind: str
+    columns: tuple = ()
+    values: tuple = ()
+    lo: object = None
+    hi: object = None
     severity: str = ERROR
+    violations: DataFrame | None = None
+
+
+def not_null(table: str, col: str, severity: str = ERROR) -> Rule:
+    return Rule(f"{table}.{col}.not_null", table, "not_null", (col,), severity=severity)
+
+
+def unique(table: str, col: str, severity: str = ERROR) -> Rule:
+    return Rule(f"{table}.{col}.unique", table, "unique", (col,), severity=severity)
+
+
+def unique_combination(table: str, cols, severity: str = ERROR) -> Rule:
+    return Rule(f"{table}.{'+'.join(cols)}.unique_combination", table, "unique_combination", tuple(cols), severity=severity)
+
 
+def accepted_values(table: str, col: str, values, severity: str = ERROR) -> Rule:
+    return Rule(f"{table}.{col}.accepted_values", table, "accepted_values", (col,), tuple(values), severity=severity)
 
-def quality_report(rules: Sequence[Rule]) -> DataFrame:
-    """Failure count and status per rule: 'pass', or the rule's severity.
 
-    Each rule contributes one single-row count; the union runs as one job.
+def accepted_range(table: str, col: str, lo, hi, severity: str = ERROR) -> Rule:
+    return Rule(f"{table}.{col}.accepted_range", table, "accepted_range", (col,), lo=lo, hi=hi, severity=severity)
+
+
+def custom(name: str, table: str, violations: DataFrame, severity: str = ERROR) -> Rule:
+    return Rule(name, table, "custom", violations=violations, severity=severity)
+
+
+def _row_level(rule: Rule) -> Column:
+    c = F.col(rule.columns[0])
+    if rule.kind == "not_null":
+        return F.count_if(c.isNull())
+    if rule.kind == "accepted_range":
+        return F.count_if(c.isNotNull() & ~c.between(rule.lo, rule.hi))
+    if rule.kind == "accepted_values":
+        return F.count_distinct(F.when(c.isNotNull() & ~c.isin(*rule.values), c))
+    raise ValueError(rule.kind)
+
+
+def quality_report(tables: dict[str, DataFrame], rules: Sequence[Rule]) -> DataFrame:
+    """Failure count and status ('pass', or the rule's severity) per rule.
+
+    Row-level rules of a table share one aggregate pass over it; key rules
+    group by their keys with a map-side combine. The pieces are unioned and
+    run as one job.
     """
     parts = []
+    by_table: dict[str, list[Rule]] = {}
     for rule in rules:
-        parts.append(
-            rule.violations.agg(F.count(F.lit(1)).alias("failures")).select(
-                F.lit(rule.name).alias("rule"),
-                F.lit(rule.table).alias("table_name"),
-                F.lit(rule.severity).alias("severity"),
-                "failures",
+        if rule.kind in ("not_null", "accepted_range", "accepted_values"):
+            by_table.setdefault(rule.table, []).append(rule)
+        elif rule.kind in ("unique", "unique_combination"):
+            df = tables[rule.table]
+            cols = list(rule.columns)
+            keyed = df.where(F.col(cols[0]).isNotNull()) if rule.kind == "unique" else df
+            repeated = keyed.groupBy(*cols).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > 1)
+            parts.append(_failure_row(rule, repeated.agg(F.count(F.lit(1)).alias("failures"))))
+        elif rule.kind == "custom":
+            parts.append(_failure_row(rule, rule.violations.agg(F.count(F.lit(1)).alias("failures"))))
+        else:
+            raise ValueError(f"unknown rule kind {rule.kind}")
+    for table, table_rules in by_table.items():
+        counts = tables[table].agg(*[_row_level(r).cast("bigint").alias(f"_r{i}") for i, r in enumerate(table_rules)])
+        entries = [
+            F.struct(
+                F.lit(r.name).alias("rule"), F.lit(r.table).alias("table_name"), F.lit(r.severity).alias("severity"),
+                F.col(f"_r{i}").alias("failures"),
             )
-        )
+            for i, r in enumerate(table_rules)
+        ]
+        parts.append(counts.select(F.explode(F.array(*entries)).alias("_e")).select("_e.*"))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
@@ -120,6 +183,10 @@ def quality_report(rules: Sequence[Rule]) -> DataFrame:
     return out.withColumn("status", status)
 
 
-def failed_errors(report: DataFrame) -> Column:
-    """Aggregate: error-level rules that failed."""
-    return F.count_if(F.col("status") == F.lit(ERROR))
+def _failure_row(rule: Rule, counted: DataFrame) -> DataFrame:
+    return counted.select(
+        F.lit(rule.name).alias("rule"),
+        F.lit(rule.table).alias("table_name"),
+        F.lit(rule.severity).alias("severity"),
+        F.col("failures").cast("bigint").alias("failures"),
+    )

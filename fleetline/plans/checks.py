@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 
 from fleetline.functions.expressions import clean_text, trim_spaces
 from fleetline.functions.rules import ACCEPTED_FUEL_TYPES, POWERTRAIN_CLASSES
+from fleetline.operators import quality as q
 from fleetline.operators.quality import (
-    ERROR,
     WARN,
     Rule,
     check_accepted_range,
@@ -164,79 +164,50 @@ def brand_spelling_variants(raw_vehicles: DataFrame) -> DataFrame:
     return cleaned.groupBy("brand").agg(F.count_distinct("merk").alias("spellings"), F.count(F.lit(1)).alias("rows"))
 
 
-def declared_rules(
-    raw_vehicles_last: DataFrame,
-    stg_vehicles: DataFrame,
-    stg_fuel: DataFrame,
-    stg_body: DataFrame,
-    fuel_summary: DataFrame,
-    enriched: DataFrame,
-    dim: DataFrame,
-    fact: DataFrame,
-    mart: DataFrame,
-    history: DataFrame | None = None,
-) -> list[Rule]:
+def declared_rules(history_declared: bool = False) -> list[Rule]:
     """Every declared rule of the fleet tables, with its severity.
 
     Two rules only warn: vehicles without a first registration date, and fuel
-    types outside the accepted list.
+    types outside the accepted list. Tables are named as in the build.
     """
+    tiers = ("volume", "mainstream", "niche", "marginal")
     rules = [
-        Rule("raw_vehicles.kenteken.not_null", "raw_vehicles", check_not_null(raw_vehicles_last, PLATE)),
-        Rule("raw_vehicles.kenteken.unique", "raw_vehicles", check_unique(raw_vehicles_last, PLATE)),
-        Rule("stg_vehicles.licence_plate.not_null", "stg_vehicles", check_not_null(stg_vehicles, "licence_plate")),
-        Rule("stg_vehicles.licence_plate.unique", "stg_vehicles", check_unique(stg_vehicles, "licence_plate")),
-        Rule("stg_vehicles.first_nl_registration_date.not_null", "stg_vehicles",
-             check_not_null(stg_vehicles, "first_nl_registration_date"), WARN),
-        Rule("stg_fuel.licence_plate.not_null", "stg_fuel", check_not_null(stg_fuel, "licence_plate")),
-        Rule("stg_fuel.grain", "stg_fuel", check_fuel_grain(stg_fuel)),
-        Rule("stg_fuel.fuel_type.accepted_values", "stg_fuel", check_fuel_types(stg_fuel), WARN),
-        Rule("stg_body.licence_plate.not_null", "stg_body", check_not_null(stg_body, "licence_plate")),
-        Rule("int_fuel_by_vehicle.licence_plate.not_null", "int_fuel_by_vehicle", check_not_null(fuel_summary, "licence_plate")),
-        Rule("int_fuel_by_vehicle.licence_plate.unique", "int_fuel_by_vehicle", check_unique(fuel_summary, "licence_plate")),
-        Rule("int_fuel_by_vehicle.powertrain_class.accepted_values", "int_fuel_by_vehicle",
-             check_accepted_values(fuel_summary, "powertrain_class", POWERTRAIN_CLASSES)),
-        Rule("int_vehicle_enriched.licence_plate.not_null", "int_vehicle_enriched", check_not_null(enriched, "licence_plate")),
-        Rule("int_vehicle_enriched.licence_plate.unique", "int_vehicle_enriched", check_unique(enriched, "licence_plate")),
-        Rule("int_vehicle_enriched.powertrain_class.accepted_values", "int_vehicle_enriched",
-             check_accepted_values(enriched, "powertrain_class", POWERTRAIN_CLASSES)),
-        Rule("dim_brand.brand_sk.not_null", "dim_brand", check_not_null(dim, "brand_sk")),
-        Rule("dim_brand.brand_sk.unique", "dim_brand", check_unique(dim, "brand_sk")),
-        Rule("dim_brand.brand.not_null", "dim_brand", check_not_null(dim, "brand")),
-        Rule("dim_brand.brand.unique", "dim_brand", check_unique(dim, "brand")),
-        Rule("dim_brand.bev_share_pct.range", "dim_brand", check_accepted_range(dim, "bev_share_pct", 0, 100)),
-        Rule("dim_brand.brand_tier.accepted_values", "dim_brand",
-             check_accepted_values(dim, "brand_tier", ("volume", "mainstream", "niche", "marginal"))),
-        Rule("fct_vehicle_registration.vehicle_sk.not_null", "fct_vehicle_registration", check_not_null(fact, "vehicle_sk")),
-        Rule("fct_vehicle_registration.vehicle_sk.unique", "fct_vehicle_registration", check_unique(fact, "vehicle_sk")),
-        Rule("fct_vehicle_registration.licence_plate.not_null", "fct_vehicle_registration", check_not_null(fact, "licence_plate")),
-        Rule("fct_vehicle_registration.licence_plate.unique", "fct_vehicle_registration", check_unique(fact, "licence_plate")),
-        Rule("fct_vehicle_registration.powertrain_class.accepted_values", "fct_vehicle_registration",
-             check_accepted_values(fact, "powertrain_class", POWERTRAIN_CLASSES)),
-        Rule("fct_vehicle_registration.nl_registration_year.not_null", "fct_vehicle_registration",
-             check_not_null(fact, "nl_registration_year")),
-        Rule("fct_vehicle_registration.nl_registration_year.range", "fct_vehicle_registration",
-             check_accepted_range(fact, "nl_registration_year", 1900, 2100)),
-        Rule("mart_fleet_electrification.grain", "mart_fleet_electrification",
-             check_unique_combination(mart, ["registration_year", "powertrain_class"])),
-        Rule("mart_fleet_electrification.registration_year.not_null", "mart_fleet_electrification",
-             check_not_null(mart, "registration_year")),
-        Rule("mart_fleet_electrification.powertrain_class.accepted_values", "mart_fleet_electrification",
-             check_accepted_values(mart, "powertrain_class", POWERTRAIN_CLASSES)),
-        Rule("mart_fleet_electrification.share_of_year_pct.not_null", "mart_fleet_electrification",
-             check_not_null(mart, "share_of_year_pct")),
-        Rule("mart_fleet_electrification.share_of_year_pct.range", "mart_fleet_electrification",
-             check_accepted_range(mart, "share_of_year_pct", 0, 100)),
-        Rule("mart_fleet_electrification.shares_sum_to_100", "mart_fleet_electrification", shares_sum_check(mart)),
+        q.not_null("raw_vehicles", PLATE), q.unique("raw_vehicles", PLATE),
+        q.not_null("stg_vehicles", "licence_plate"), q.unique("stg_vehicles", "licence_plate"),
+        q.not_null("stg_vehicles", "first_nl_registration_date", WARN),
+        q.not_null("stg_fuel", "licence_plate"),
+        q.unique_combination("stg_fuel", ("licence_plate", "fuel_sequence")),
+        q.accepted_values("stg_fuel", "fuel_type", ACCEPTED_FUEL_TYPES, WARN),
+        q.not_null("stg_body", "licence_plate"),
+        q.not_null("int_fuel_by_vehicle", "licence_plate"), q.unique("int_fuel_by_vehicle", "licence_plate"),
+        q.accepted_values("int_fuel_by_vehicle", "powertrain_class", POWERTRAIN_CLASSES),
+        q.not_null("int_vehicle_enriched", "licence_plate"), q.unique("int_vehicle_enriched", "licence_plate"),
+        q.accepted_values("int_vehicle_enriched", "powertrain_class", POWERTRAIN_CLASSES),
+        q.not_null("dim_brand", "brand_sk"), q.unique("dim_brand", "brand_sk"),
+        q.not_null("dim_brand", "brand"), q.unique("dim_brand", "brand"),
+        q.accepted_range("dim_brand", "bev_share_pct", 0, 100),
+        q.accepted_values("dim_brand", "brand_tier", tiers),
+        q.not_null("fct_vehicle_registration", "vehicle_sk"), q.unique("fct_vehicle_registration", "vehicle_sk"),
+        q.not_null("fct_vehicle_registration", "licence_plate"), q.unique("fct_vehicle_registration", "licence_plate"),
+        q.accepted_values("fct_vehicle_registration", "powertrain_class", POWERTRAIN_CLASSES),
+        q.not_null("fct_vehicle_registration", "nl_registration_year"),
+        q.accepted_range("fct_vehicle_registration", "nl_registration_year", 1900, 2100),
+        q.unique_combination("mart_fleet_electrification", ("registration_year", "powertrain_class")),
+        q.not_null("mart_fleet_electrification", "registration_year"),
+        q.accepted_values("mart_fleet_electrification", "powertrain_class", POWERTRAIN_CLASSES),
+        q.not_null("mart_fleet_electrification", "share_of_year_pct"),
+        q.accepted_range("mart_fleet_electrification", "share_of_year_pct", 0, 100),
     ]
-    if history is not None:
-        rules += [
-            Rule("snap_vehicle_state.licence_plate.not_null", "snap_vehicle_state", check_not_null(history, "licence_plate")),
-            Rule("snap_vehicle_state.valid_from.not_null", "snap_vehicle_state", check_not_null(history, "valid_from")),
-        ]
+    if history_declared:
+        rules += [q.not_null("snap_vehicle_state", "licence_plate"), q.not_null("snap_vehicle_state", "valid_from")]
     return rules
 
 
+def shares_rule(mart: DataFrame) -> Rule:
+    """Each year's shares sum to 100 within the tolerance."""
+    return q.custom("mart_fleet_electrification.shares_sum_to_100", "mart_fleet_electrification", shares_sum_check(mart))
+
+
 # Reference SQL (DuckDB dialect) for the checks and reports.
 CHECK_PLATE_NOT_NULL_SQL = """
 select row_id, _extracted_at from register_vehicles

@@ -16,6 +16,23 @@ from fleetline.functions.expressions import clean_text, compact_date, lenient_de
 from fleetline.operators.relational import dedupe_rows
 from fleetline.sources.register import PLATE, RUN_COL, last_run, scoped_scan
 
+# Raw fields each staging model reads; a landing adds any of them that no
+# record carries as a NULL string column, so staging never breaks on a
+# sparse batch.
+RAW_VEHICLE_FIELDS = (
+    "kenteken", "voertuigsoort", "merk", "handelsbenaming", "inrichting", "eerste_kleur",
+    "datum_eerste_toelating", "datum_eerste_tenaamstelling_in_nederland", "datum_tenaamstelling",
+    "vervaldatum_apk", "catalogusprijs", "massa_ledig_voertuig", "aantal_zitplaatsen", "aantal_cilinders",
+    "cilinderinhoud", "export_indicator", "wam_verzekerd",
+)
+RAW_FUEL_FIELDS = (
+    "kenteken", "brandstof_volgnummer", "brandstof_omschrijving", "co2_uitstoot_gecombineerd",
+    "co2_uitstoot_gewogen", "nettomaximumvermogen", "actieradius", "actieradius_extern_oplaadbaar",
+    "opgegeven_maximum_snelheid", "emissiecode_omschrijving", "uitlaatemissieniveau",
+    "klasse_hybride_elektrisch_voertuig",
+)
+RAW_BODY_FIELDS = ("kenteken", "carrosserie_volgnummer", "type_carrosserie_europese_omschrijving", "carrosserietype")
+
 # Columns of the staged tables, in published order.
 STG_VEHICLES_COLUMNS = (
     "licence_plate", "vehicle_type", "brand", "trade_name", "body_configuration", "primary_colour",
