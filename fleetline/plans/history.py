@@ -173,9 +173,9 @@ o as (
 v as (select *, sum(opens) over (partition by licence_plate order by seq rows unbounded preceding) as version from o),
 g as (
   select licence_plate, version, min(seq) as from_seq, max(seq) as last_seq,
-    arg_min(current_registration_date, seq) as current_registration_date, arg_min(apk_expiry_date, seq) as apk_expiry_date,
-    arg_min(insured_indicator, seq) as insured_indicator, arg_min(export_indicator, seq) as export_indicator,
-    arg_min(brand, seq) as brand
+    arg_min_null(current_registration_date, seq) as current_registration_date, arg_min_null(apk_expiry_date, seq) as apk_expiry_date,
+    arg_min_null(insured_indicator, seq) as insured_indicator, arg_min_null(export_indicator, seq) as export_indicator,
+    arg_min_null(brand, seq) as brand
   from v group by licence_plate, version
 )
 select g.licence_plate, g.current_registration_date, g.apk_expiry_date, g.insured_indicator, g.export_indicator,
