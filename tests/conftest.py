@@ -12,6 +12,7 @@ from fleetline.session import build_session
 @pytest.fixture(scope="session")
 def spark():
     session = build_session("local[*]", "fleetline-tests", shuffle_partitions=8)
+    session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()
 
