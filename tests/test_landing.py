@@ -73,7 +73,7 @@ def test_restart_replaces_the_interrupted_run(spark):
     assert store.read("raw_fuel").count() == want["fuel"]
 
 
-def test_saved_pages_land_with_contract_columns(spark, data_root):
+def test_saved_pages_land_with_staging_columns(spark, data_root):
     from fleetline import jobs
 
     pages = jobs.Register(spark, str(data_root / "sf0.001")).api_pages
