@@ -241,3 +241,23 @@ union all select 'apk_expiry_date', count(*) filter (where apk_expiry_date is di
 union all select 'insured_indicator', count(*) filter (where insured_indicator is distinct from n3) from p
 union all select 'export_indicator', count(*) filter (where export_indicator is distinct from n4) from p
 """
+
+STATE_CHANGE_COUNTS_SQL = f"""
+with st as (select distinct licence_plate, current_registration_date, apk_expiry_date, insured_indicator, export_indicator, brand, _extracted_at
+            from ({VEHICLE_STATE_SQL})),
+r as (select _extracted_at, row_number() over (order by _extracted_at) as seq from (select distinct _extracted_at from st)),
+s as (select st.*, r.seq from st join r using (_extracted_at)),
+m as (
+  select *, lag(seq) over w as prev_seq, lead(seq) over w as next_seq,
+    lag(current_registration_date) over w as p1, lag(apk_expiry_date) over w as p2,
+    lag(insured_indicator) over w as p3, lag(export_indicator) over w as p4
+  from s window w as (partition by licence_plate order by seq)
+)
+select r._extracted_at,
+  (select count(*) from m where m.seq = r.seq and prev_seq is null)::bigint as new_plates,
+  (select count(*) from m where m.seq = r.seq and prev_seq = seq - 1 and (current_registration_date is distinct from p1
+     or apk_expiry_date is distinct from p2 or insured_indicator is distinct from p3 or export_indicator is distinct from p4))::bigint as changed_plates,
+  (select count(*) from m where m.seq = r.seq - 1 and (next_seq is null or next_seq > seq + 1))::bigint as closed_plates,
+  (select count(*) from m where m.seq = r.seq and prev_seq < seq - 1)::bigint as returned_plates
+from r
+"""

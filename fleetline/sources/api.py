@@ -178,3 +178,67 @@ def page_fetch_audit(pages: DataFrame) -> DataFrame:
         F.sum(F.greatest(F.col("_ok") - 1, F.lit(0))).cast("bigint").alias("refetches"),
         F.count_if(F.col("_ok") == 0).alias("unserved_offsets"),
     )
+
+
+# Reference SQL (DuckDB dialect) for the saved-page jobs.
+_SERVED_SQL = """
+select * from api_pages where http_status = 200
+qualify row_number() over (partition by dataset, request_offset order by fetched_at, page_id) = 1
+"""
+
+_CHAIN_SQL = f"""
+with m as (select dataset, request_offset, request_limit, json_array_length(payload) as n, payload from ({_SERVED_SQL})),
+w as (select *, coalesce(sum(n) over (partition by dataset order by request_offset
+        rows between unbounded preceding and 1 preceding), 0) as start from m),
+w2 as (select *,
+  max(case when request_offset <> start then 1 else 0 end) over (partition by dataset order by request_offset rows unbounded preceding) as broken,
+  coalesce(max(case when n < request_limit then 1 else 0 end) over (partition by dataset order by request_offset
+    rows between unbounded preceding and 1 preceding), 0) as ended
+  from w)
+select * from w2 where broken = 0 and ended = 0
+"""
+
+_RECORDS_SQL = f"""
+select dataset, start + i - 1 as position, rec from (
+  select dataset, start, unnest(json_extract(payload, '$[*]')) as rec, generate_subscripts(json_extract(payload, '$[*]'), 1) as i
+  from ({_CHAIN_SQL})
+)
+"""
+
+PAGED_SCAN_SQL = f"""
+select position::bigint as position, json_extract_string(rec, '$."kenteken"') as kenteken
+from ({_RECORDS_SQL}) where dataset = 'vehicles' and position < 300000
+"""
+
+SCHEMA_DISCOVERY_SQL = f"""
+with r as (select * from ({_RECORDS_SQL}) where dataset in ('vehicles', 'fuel', 'body')),
+e as (select dataset, position, unnest(json_keys(rec)) as field, rec from r),
+f as (select dataset, field, substr(arg_min(json_extract_string(rec, '$."' || field || '"'), position), 1, 44) as example,
+        count(*)::bigint as records_with_field from e group by 1, 2)
+select f.dataset, f.field, f.example, f.records_with_field,
+  (count(*) over (partition by f.dataset))::int as field_count,
+  (select count(*) from r where r.dataset = f.dataset)::bigint as record_count
+from f
+"""
+
+API_PAGES_LAND_SQL = f"""
+with s as ({_SERVED_SQL}),
+r as (select dataset, unnest(json_extract(payload, '$[*]')) as rec from s),
+k as (select dataset, count(distinct field) as fields from (select dataset, unnest(json_keys(rec)) as field from r) group by 1),
+c as (select dataset, count(*) as records from r group by 1),
+p as (select dataset, count(*) as pages from s group by 1)
+select p.dataset, coalesce(c.records, 0)::bigint as records, coalesce(k.fields, 0)::int as fields, p.pages::int as pages
+from p left join c using (dataset) left join k using (dataset)
+"""
+
+PAGE_FETCH_AUDIT_SQL = """
+with o as (
+  select dataset, request_offset, count(*) as n, count(*) filter (where http_status = 200) as ok,
+    count(*) filter (where http_status = 429 or http_status between 500 and 599) as failed
+  from api_pages group by 1, 2
+)
+select dataset, sum(n)::bigint as responses, count(*)::bigint as offsets,
+  count(*) filter (where ok > 0)::bigint as served_offsets, sum(failed)::bigint as failed_responses,
+  sum(greatest(ok - 1, 0))::bigint as refetches, count(*) filter (where ok = 0)::bigint as unserved_offsets
+from o group by 1
+"""
