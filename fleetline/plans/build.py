@@ -45,7 +45,8 @@ def instant(micros: int) -> dt.datetime:
 
 
 def rows_of_run(df: DataFrame, micros: int) -> DataFrame:
-    return df.where(F.unix_micros(RUN_COL) == F.lit(micros))
+    """Rows of one run; the equality on the run instant is pushed to the Parquet scan."""
+    return df.where(F.col(RUN_COL) == F.lit(instant(micros)))
 
 
 def fact_batch(vehicles: DataFrame, fuel: DataFrame, body: DataFrame) -> DataFrame:
@@ -61,19 +62,23 @@ def incremental_fact_step(store: TableStore, batch: DataFrame, key: str = "vehic
     """Merge a batch of fact rows into the stored fact; returns whether a new version was published.
 
     Only rows newer than the table's newest ``_extracted_at`` count; table
-    rows with their key are replaced; new columns are added. With no newer
-    row nothing is written, so a rerun changes nothing. The key is checked
-    unique before the new version is published.
+    rows with their key are replaced; new columns are added. The newer rows
+    are written once and read back, so their plan runs a single time; with
+    none, nothing is published and a rerun changes nothing. Keys are checked
+    unique in the newer rows before the merge: the stored table is unique and
+    the merge removes every stored row with a batch key, so the new version
+    is unique exactly when the batch is.
     """
     current = store.read(FACT)
-    newer = incremental_filter(batch, current)
+    version = len(store.meta("fact_versions", [])) + 1
+    staged_path = store.write(f"{FACT}_batches", incremental_filter(batch, current), f"v{version}")
+    newer = store.spark.read.parquet(staged_path)
     if newer.isEmpty():
         return False
+    if not check_unique(newer, key).isEmpty():
+        raise BuildFailed(f"{FACT}.{key} repeats in the batch; the new version was not published")
     merged = newer if current is None else delete_insert(current, newer, [key])
-    path = store.write(FACT, merged, f"v{len(store.manifest().get('meta', {}).get('fact_versions', [])) + 1}")
-    repeated = check_unique(store.spark.read.parquet(path), key)
-    if not repeated.isEmpty():
-        raise BuildFailed(f"{FACT}.{key} is not unique in the new version; it was not published")
+    path = store.write(FACT, merged, f"v{version}")
     versions = store.meta("fact_versions", []) + [path]
     store.commit({FACT: {"current": path}}, replace=True, meta={"fact_versions": versions})
     return True
@@ -97,14 +102,16 @@ def fleet_build(
 ) -> tuple[DataFrame, DataFrame]:
     """Build and check every table from the newest run, in dependency order.
 
-    Returns (rows per built table, quality report). The fact is a first build
+    Staging is written once and read back by the models and checks after it,
+    so its parsing runs a single time. Returns (rows per built table, quality
+    report). The fact is a first build
     when the store has none, else an incremental step. With
     ``fail_on_error`` an error-level failure raises ``BuildFailed`` after the
     report is written; the two warning rules never fail the build.
     """
-    stg_v = staging.stg_vehicles(raw_vehicles)
-    stg_f = staging.stg_fuel(raw_fuel)
-    stg_b = staging.stg_body(raw_body)
+    stg_v = _publish(store, "stg_vehicles", staging.stg_vehicles(raw_vehicles))
+    stg_f = _publish(store, "stg_fuel", staging.stg_fuel(raw_fuel))
+    stg_b = _publish(store, "stg_body", staging.stg_body(raw_body))
     fuel_summary = _publish(store, "int_fuel_by_vehicle", models.int_fuel_by_vehicle(stg_f))
     enriched = _publish(store, "int_vehicle_enriched", models.int_vehicle_enriched(stg_v, fuel_summary, models.primary_body(stg_b), as_of))
     dim = _publish(store, "dim_brand", models.dim_brand(enriched))
