@@ -36,9 +36,12 @@ def _same(a: Sequence[Column], b: Sequence[Column]) -> Column:
 
 
 def numbered_runs(snapshots: DataFrame, run_col: str) -> DataFrame:
-    """One row per run instant, numbered from 1 in time order; bounded by the number of runs."""
+    """One row per run instant, numbered from 1 in time order.
+
+    Bounded by the number of runs, so it is broadcast to the joins that use it.
+    """
     distinct = snapshots.select(run_col).distinct()
-    return distinct.withColumn("_seq", F.row_number().over(Window.orderBy(run_col)).cast("bigint"))
+    return F.broadcast(distinct.withColumn("_seq", F.row_number().over(Window.orderBy(run_col)).cast("bigint")))
 
 
 def state_transitions(snapshots: DataFrame, key: str, tracked: Sequence[str], run_col: str) -> DataFrame:

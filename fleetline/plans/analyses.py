@@ -68,7 +68,8 @@ def scope_matched_share(
             conditional_count(bev & domestic).alias("_bev_domestic"),
         )
     )
-    figures = (
+    # The published series has one row per year and metric: a fixed, small table.
+    figures = F.broadcast(
         published.where(F.col("metric") == metric)
         .dropDuplicates(["metric", "registration_year"])
         .select(F.col("registration_year").cast("bigint").alias("registration_year"), F.col("value_pct").alias("published_pct"))

@@ -249,7 +249,7 @@ with t as (
   union all select 'fuel', max(_extracted_at) from register_fuel
   union all select 'body', max(_extracted_at) from register_body
 )
-select table_name, timezone('UTC', newest) as newest,
+select table_name, newest,
   (epoch_us(TIMESTAMPTZ '2026-08-02 12:00:00+00') - epoch_us(newest)) / 3600000000.0 as age_hours,
   case when newest is null then 'error'
        when (epoch_us(TIMESTAMPTZ '2026-08-02 12:00:00+00') - epoch_us(newest)) / 3600000000.0 > 168 then 'error'

@@ -41,10 +41,11 @@ def runs(df: DataFrame, run_col: str = RUN_COL) -> DataFrame:
     """The distinct runs of a table, numbered 1.. in time order (``run_seq``).
 
     One row per extraction run, so the single-partition window is bounded by
-    the number of runs, not by the data.
+    the number of runs, not by the data; the result is marked for broadcast
+    for the same reason.
     """
     distinct = df.select(run_col).where(F.col(run_col).isNotNull()).distinct()
-    return distinct.withColumn("run_seq", F.row_number().over(Window.orderBy(run_col)).cast("bigint"))
+    return F.broadcast(distinct.withColumn("run_seq", F.row_number().over(Window.orderBy(run_col)).cast("bigint")))
 
 
 def first_runs(df: DataFrame, n: int, run_col: str = RUN_COL) -> DataFrame:
@@ -72,7 +73,7 @@ def run_watermarks(scoped: DataFrame, col: str = "datum_tenaamstelling", run_col
     """
     per_run = scoped.groupBy(run_col).agg(F.max(col).alias("_run_max"))
     earlier = Window.orderBy(run_col).rowsBetween(Window.unboundedPreceding, -1)
-    return per_run.select(run_col, F.max("_run_max").over(earlier).alias("watermark"))
+    return F.broadcast(per_run.select(run_col, F.max("_run_max").over(earlier).alias("watermark")))
 
 
 def high_watermark(landed: DataFrame, col: str = "datum_tenaamstelling") -> Column:
