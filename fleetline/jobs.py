@@ -83,8 +83,11 @@ class Register:
     def vehicle_state(self) -> DataFrame:
         return staging.vehicle_state(self.vehicles)
 
+    def state_runs(self) -> DataFrame:
+        return staging.vehicle_state_runs(self.vehicles)
+
     def history(self) -> DataFrame:
-        return history.snap_vehicle_state(self.vehicle_state())
+        return history.snap_vehicle_state(self.vehicle_state(), self.state_runs())
 
 
 def stg_vehicles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -342,12 +345,14 @@ def snap_vehicle_state(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def scd2_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Plates the newest run opens a history version for."""
-    return history.scd2_check(Register(spark, data_dir).vehicle_state())
+    r = Register(spark, data_dir)
+    return history.scd2_check(r.vehicle_state(), r.state_runs())
 
 
 def scd2_hard_deletes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Open versions the newest run closes as missing."""
-    return history.scd2_hard_deletes(Register(spark, data_dir).vehicle_state())
+    r = Register(spark, data_dir)
+    return history.scd2_hard_deletes(r.vehicle_state(), r.state_runs())
 
 
 def history_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -367,7 +372,8 @@ def check_single_open_version(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def state_change_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per run, plates opened, changed, closed and reopened in the history."""
-    return history.state_change_counts(Register(spark, data_dir).vehicle_state())
+    r = Register(spark, data_dir)
+    return history.state_change_counts(r.vehicle_state(), r.state_runs())
 
 
 def tracked_change_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -40,19 +40,23 @@ def numbered_runs(snapshots: DataFrame, run_col: str) -> DataFrame:
 
     Bounded by the number of runs, so it is broadcast to the joins that use it.
     """
-    distinct = snapshots.select(run_col).distinct()
+    distinct = snapshots.select(run_col).where(F.col(run_col).isNotNull()).distinct()
     return F.broadcast(distinct.withColumn("_seq", F.row_number().over(Window.orderBy(run_col)).cast("bigint")))
 
 
-def state_transitions(snapshots: DataFrame, key: str, tracked: Sequence[str], run_col: str) -> DataFrame:
+def state_transitions(
+    snapshots: DataFrame, key: str, tracked: Sequence[str], run_col: str, run_table: DataFrame | None = None
+) -> DataFrame:
     """Each (key, run) row with its run number and how it relates to the key's previous run.
 
     Columns added: ``_seq`` (run number), ``_prev_seq``, ``_next_seq`` and
     ``_opens`` (true when the row starts a version: first sighting, return
     after a gap, or a tracked change). Two rows of one key in one run fail
-    the job.
+    the job. ``run_table`` (from ``numbered_runs``) may come from a cheaper
+    scan of the same runs.
     """
-    run_table = numbered_runs(snapshots, run_col)
+    if run_table is None:
+        run_table = numbered_runs(snapshots, run_col)
     rows = snapshots.join(run_table, run_col)
     w = Window.partitionBy(key).orderBy("_seq")
     prev_state = [F.lag(c).over(w) for c in tracked]
@@ -78,16 +82,18 @@ def build_history(
     tracked: Sequence[str],
     untracked: Sequence[str] = (),
     run_col: str = "_extracted_at",
+    runs: DataFrame | None = None,
 ) -> DataFrame:
     """History of ``tracked`` columns per ``key`` from complete snapshots, one per run instant.
 
     ``snapshots`` holds one row per key and run (exact repeats removed). A
     version ends at the instant of the run after its last run: the run that
     changed it or the first run missing the key. The open version of a key in
-    the newest run has ``valid_to`` NULL.
+    the newest run has ``valid_to`` NULL. ``runs`` holds the run instants
+    (any rows with ``run_col``) when a cheaper source than the snapshots has them.
     """
-    run_table = numbered_runs(snapshots, run_col)
-    marked = state_transitions(snapshots, key, tracked, run_col)
+    run_table = numbered_runs(runs if runs is not None else snapshots, run_col)
+    marked = state_transitions(snapshots, key, tracked, run_col, run_table)
     w = Window.partitionBy(key).orderBy("_seq").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     versioned = marked.withColumn("_version", F.sum(F.col("_opens").cast("int")).over(w))
     versions = versioned.groupBy(key, "_version").agg(

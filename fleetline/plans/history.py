@@ -16,6 +16,7 @@ from fleetline.operators.history import (
     build_history,
     classify_snapshot,
     newest_valid_from,
+    numbered_runs,
     state_transitions,
 )
 from fleetline.operators.quality import check_unique
@@ -34,9 +35,13 @@ def snapshots(state: DataFrame) -> DataFrame:
     return dedupe_rows(state.select(KEY, *TRACKED, *UNTRACKED, RUN_COL), cluster_by=KEY)
 
 
-def snap_vehicle_state(state: DataFrame) -> DataFrame:
-    """The full history after replaying every run in time order."""
-    return build_history(snapshots(state), KEY, TRACKED, UNTRACKED, RUN_COL).select(*HISTORY_COLUMNS)
+def snap_vehicle_state(state: DataFrame, runs: DataFrame | None = None) -> DataFrame:
+    """The full history after replaying every run in time order.
+
+    ``runs`` (rows with the run instants, such as ``staging.vehicle_state_runs``)
+    spares a second pass over the de-duplicated state to number the runs.
+    """
+    return build_history(snapshots(state), KEY, TRACKED, UNTRACKED, RUN_COL, runs).select(*HISTORY_COLUMNS)
 
 
 def history_step(history: DataFrame, state_of_run: DataFrame, run_ts: dt.datetime) -> DataFrame:
@@ -52,26 +57,28 @@ def history_step(history: DataFrame, state_of_run: DataFrame, run_ts: dt.datetim
     return stepped.where(guard).select(*HISTORY_COLUMNS)
 
 
-def _split_last_run(state: DataFrame) -> tuple[DataFrame, DataFrame, object]:
-    newest = state.select(F.max(RUN_COL)).scalar()
+def _split_last_run(state: DataFrame, runs: DataFrame | None):
+    source = runs if runs is not None else state
+    newest = source.select(F.max(RUN_COL)).scalar()
     earlier = state.where(F.col(RUN_COL) < newest)
     latest = state.where(F.col(RUN_COL) == newest)
-    return earlier, latest, newest
+    earlier_runs = source.where(F.col(RUN_COL) < newest) if runs is not None else None
+    return earlier, latest, earlier_runs
 
 
-def scd2_check(state: DataFrame) -> DataFrame:
+def scd2_check(state: DataFrame, runs: DataFrame | None = None) -> DataFrame:
     """Plates the newest run opens a version for: 'new' or 'changed'."""
-    earlier, latest, _ = _split_last_run(state)
-    history = snap_vehicle_state(earlier)
+    earlier, latest, earlier_runs = _split_last_run(state, runs)
+    history = snap_vehicle_state(earlier, earlier_runs)
     current = snapshots(latest).drop(RUN_COL)
     classified = classify_snapshot(history, current, KEY, TRACKED)
     return classified.where(F.col("change").isin("new", "changed")).select(KEY, "change")
 
 
-def scd2_hard_deletes(state: DataFrame) -> DataFrame:
+def scd2_hard_deletes(state: DataFrame, runs: DataFrame | None = None) -> DataFrame:
     """Open versions the newest run closes because their plate is missing from it."""
-    earlier, latest, _ = _split_last_run(state)
-    history = snap_vehicle_state(earlier)
+    earlier, latest, earlier_runs = _split_last_run(state, runs)
+    history = snap_vehicle_state(earlier, earlier_runs)
     current = snapshots(latest).drop(RUN_COL)
     classified = classify_snapshot(history, current, KEY, TRACKED)
     return classified.where(F.col("change") == "missing").select(KEY, F.col(f"h_{VALID_FROM}").alias(VALID_FROM))
@@ -101,9 +108,10 @@ def check_single_open_version(history: DataFrame) -> DataFrame:
     return check_unique(history.where(F.col(VALID_TO).isNull()), KEY, "open_rows")
 
 
-def state_change_counts(state: DataFrame) -> DataFrame:
+def state_change_counts(state: DataFrame, runs: DataFrame | None = None) -> DataFrame:
     """Per run: plates opened as new, versioned for a change, closed as missing, and reopened."""
-    marked = state_transitions(snapshots(state), KEY, TRACKED, RUN_COL)
+    run_table = numbered_runs(runs, RUN_COL) if runs is not None else None
+    marked = state_transitions(snapshots(state), KEY, TRACKED, RUN_COL, run_table)
     runs = marked.select(RUN_COL, "_seq").distinct()
     last_seq = F.lit(runs.select(F.max("_seq")).scalar())
     first = F.col("_prev_seq").isNull()

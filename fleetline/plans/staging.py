@@ -135,6 +135,11 @@ def stg_body(raw_body: DataFrame, latest: bool = True) -> DataFrame:
     return body_rows(raw_body, latest).select(*body_columns())
 
 
+def vehicle_state_runs(raw_vehicles: DataFrame) -> DataFrame:
+    """The run instants present in the vehicle state, from a one-column scan of raw."""
+    return scoped_scan(raw_vehicles).where(F.col(PLATE).isNotNull()).select(RUN_COL).distinct()
+
+
 def vehicle_state(raw_vehicles: DataFrame) -> DataFrame:
     """Tracked state of each scoped vehicle in every run, read straight from raw.
 
