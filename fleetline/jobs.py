@@ -200,8 +200,7 @@ def brand_year_bev_share(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def brand_tier_year_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Registrations per brand tier, year and powertrain."""
-    r = Register(spark, data_dir)
-    return analyses.brand_tier_year_mix(r.fact(), r.dim_brand())
+    return analyses.brand_tier_year_mix_from_enriched(Register(spark, data_dir).enriched())
 
 
 def apk_expired_by_brand(spark: SparkSession, data_dir: str) -> DataFrame:

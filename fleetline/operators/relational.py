@@ -68,16 +68,21 @@ def rounded_avg(col: str | Column, n: int) -> Column:
     return rounded(mean, n)
 
 
-def exact_median(df: DataFrame, keys: Sequence[str], col: str, out: str = "median") -> DataFrame:
+def exact_median(df: DataFrame, keys: Sequence[str], col: str, out: str = "median", weight: str | None = None) -> DataFrame:
     """Exact median of ``col`` per group: the mean of the two middle values for an even count.
 
     Instead of holding each group's values in memory, values are counted per
     (group, value) with a map-side combine, cumulated in value order, and the
     middle positions are picked from the counts. A hot group costs only its
-    number of distinct values. Groups without values are absent.
+    number of distinct values. With ``weight``, ``df`` already holds a row
+    count per (group, value) row. Groups without values are absent.
     """
     keys = list(keys)
-    counts = df.where(F.col(col).isNotNull()).groupBy(*keys, col).agg(F.count(F.lit(1)).alias("_n"))
+    valued = df.where(F.col(col).isNotNull())
+    if weight is None:
+        counts = valued.groupBy(*keys, col).agg(F.count(F.lit(1)).alias("_n"))
+    else:
+        counts = valued.groupBy(*keys, col).agg(F.sum(weight).alias("_n"))
     upto = Window.partitionBy(*keys).orderBy(col).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     whole = Window.partitionBy(*keys)
     cum = counts.select(
@@ -100,6 +105,11 @@ def exact_median(df: DataFrame, keys: Sequence[str], col: str, out: str = "media
     return picked.select(*keys, ((F.col("_lo") + F.col("_hi")) / F.lit(2)).alias(out))
 
 
+def weighted_avg(sum_col: str, count_col: str, n: int) -> Column:
+    """Aggregate over pre-aggregated rows: sum of sums over sum of counts, as a rounded double."""
+    return rounded(F.sum(sum_col).cast("double") / F.sum(count_col).cast("double"), n)
+
+
 def primary_row(df: DataFrame, key: str, order: Sequence[Column]) -> DataFrame:
     """The first row per ``key`` by ``order`` (give NULL placement in each order column).
 

@@ -1,8 +1,8 @@
 """Validation analyses: fan-out of a naive join, coverage gaps and
 cross-checks between derived and source fields.
 
-Each is a handful of aggregates; single-row results are combined by a union
-and an aggregate, never by a cross join.
+Each is a handful of aggregates over per-key counts; the naive joins they
+describe are never run.
 """
 
 from __future__ import annotations
@@ -13,14 +13,6 @@ from pyspark.sql import functions as F
 from fleetline.functions.expressions import safe_pct
 
 
-def combine_single_rows(*parts: DataFrame) -> DataFrame:
-    """Merge single-row DataFrames with disjoint columns into one row."""
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p, allowMissingColumns=True)
-    return out.agg(*[F.max(c).alias(c) for c in out.columns])
-
-
 def fanout_profile(parents: DataFrame, children: DataFrame, key: str) -> DataFrame:
     """Rows of the naive parent-child inner join, without running it.
 
@@ -62,31 +54,27 @@ def reconcile_powertrain(enriched: DataFrame, fuel: DataFrame) -> DataFrame:
     """Derived classes against raw fuel rows of the same vehicles.
 
     FCEV vehicles should equal vehicles with a hydrogen row; vehicles with an
-    electric row should not outnumber the electric classes.
+    electric row should not outnumber the electric classes. Fuel rows are
+    counted per plate and joined to the enriched rows, which are read once.
     """
-    classes = enriched.agg(
-        F.count_if(F.col("powertrain_class") == "FCEV").alias("fcev_vehicles"),
-        F.count_if(F.col("powertrain_class").isin("BEV", "Hybrid / PHEV", "FCEV")).alias("electric_class_vehicles"),
-    )
-    plates = enriched.select("licence_plate").where(F.col("licence_plate").isNotNull())
-    rows = fuel.join(plates, "licence_plate", "left_semi")
-    per_plate = rows.groupBy("licence_plate").agg(
+    per_plate_fuel = fuel.groupBy("licence_plate").agg(
         F.count_if(F.col("fuel_type") == "Waterstof").alias("_h"),
         F.count_if(F.col("fuel_type") == "Elektriciteit").alias("_e"),
     )
-    fuel_side = per_plate.agg(
-        F.sum("_h").cast("bigint").alias("hydrogen_rows"),
-        F.count_if(F.col("_h") > 0).alias("hydrogen_vehicles"),
-        F.sum("_e").cast("bigint").alias("electric_rows"),
-        F.count_if(F.col("_e") > 0).alias("electric_vehicles"),
+    classes = enriched.select("licence_plate", "powertrain_class")
+    joined = classes.join(per_plate_fuel, "licence_plate", "left")
+    per_plate = joined.groupBy("licence_plate").agg(
+        F.count_if(F.col("powertrain_class") == "FCEV").alias("_fcev"),
+        F.count_if(F.col("powertrain_class").isin("BEV", "Hybrid / PHEV", "FCEV")).alias("_electric_class"),
+        F.max(F.when(F.col("licence_plate").isNotNull(), F.col("_h"))).alias("_h"),
+        F.max(F.when(F.col("licence_plate").isNotNull(), F.col("_e"))).alias("_e"),
     )
-    merged = combine_single_rows(classes, fuel_side)
     zero = F.lit(0).cast("bigint")
-    return merged.select(
-        F.coalesce("fcev_vehicles", zero).alias("fcev_vehicles"),
-        F.coalesce("hydrogen_rows", zero).alias("hydrogen_rows"),
-        F.coalesce("hydrogen_vehicles", zero).alias("hydrogen_vehicles"),
-        F.coalesce("electric_class_vehicles", zero).alias("electric_class_vehicles"),
-        F.coalesce("electric_rows", zero).alias("electric_rows"),
-        F.coalesce("electric_vehicles", zero).alias("electric_vehicles"),
+    return per_plate.agg(
+        F.coalesce(F.sum("_fcev"), zero).cast("bigint").alias("fcev_vehicles"),
+        F.coalesce(F.sum("_h"), zero).cast("bigint").alias("hydrogen_rows"),
+        F.count_if(F.col("_h") > 0).alias("hydrogen_vehicles"),
+        F.coalesce(F.sum("_electric_class"), zero).cast("bigint").alias("electric_class_vehicles"),
+        F.coalesce(F.sum("_e"), zero).cast("bigint").alias("electric_rows"),
+        F.count_if(F.col("_e") > 0).alias("electric_vehicles"),
     )

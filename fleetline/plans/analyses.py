@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetline.functions.expressions import rounded, safe_pct
+from fleetline.functions.rules import brand_tier
 from fleetline.operators.relational import conditional_count, rounded_avg, value_distribution
 from fleetline.plans.models import (
     DIM_BRAND_SQL,
@@ -120,6 +121,25 @@ def brand_tier_year_mix(fact: DataFrame, dim: DataFrame) -> DataFrame:
     )
 
 
+def brand_tier_year_mix_from_enriched(enriched: DataFrame) -> DataFrame:
+    """The same mix in one pass over the enriched vehicles.
+
+    Vehicles are counted per (brand, year, class) first; the brand tiers come
+    from those counts (all of a brand's vehicles, undated ones included, as
+    in the dimension), and the dated counts are joined to their tier. Both
+    uses share one aggregate of the enriched rows.
+    """
+    counts = enriched.where(F.col("brand").isNotNull()).groupBy("brand", "nl_registration_year", "powertrain_class").agg(
+        F.count(F.lit(1)).alias("_n")
+    )
+    tiers = counts.groupBy("brand").agg(F.sum("_n").alias("_total")).select("brand", brand_tier(F.col("_total")).alias("brand_tier"))
+    dated = counts.where(F.col("nl_registration_year").isNotNull()).join(tiers, "brand")
+    return dated.groupBy("brand_tier", "nl_registration_year", "powertrain_class").agg(
+        F.sum("_n").cast("bigint").alias("vehicles"),
+        F.count_distinct("brand").alias("brands"),
+    )
+
+
 def apk_expired_by_brand(enriched: DataFrame) -> DataFrame:
     """Vehicles per brand with an expired, or unknown, periodic inspection."""
     grouped = enriched.where(F.col("brand").isNotNull()).groupBy("brand").agg(

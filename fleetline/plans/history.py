@@ -6,7 +6,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetline.operators.history import (
@@ -14,7 +14,6 @@ from fleetline.operators.history import (
     VALID_TO,
     apply_snapshot,
     build_history,
-    classify_snapshot,
     newest_valid_from,
     numbered_runs,
     state_transitions,
@@ -57,31 +56,37 @@ def history_step(history: DataFrame, state_of_run: DataFrame, run_ts: dt.datetim
     return stepped.where(guard).select(*HISTORY_COLUMNS)
 
 
-def _split_last_run(state: DataFrame, runs: DataFrame | None):
-    source = runs if runs is not None else state
-    newest = source.select(F.max(RUN_COL)).scalar()
-    earlier = state.where(F.col(RUN_COL) < newest)
-    latest = state.where(F.col(RUN_COL) == newest)
-    earlier_runs = source.where(F.col(RUN_COL) < newest) if runs is not None else None
-    return earlier, latest, earlier_runs
+def _latest_run_transitions(state: DataFrame, runs: DataFrame | None) -> tuple[DataFrame, Column]:
+    """Transitions of every run, with the start of each row's version, and the newest run number."""
+    run_table = numbered_runs(runs if runs is not None else state, RUN_COL)
+    marked = state_transitions(snapshots(state), KEY, TRACKED, RUN_COL, run_table)
+    upto = Window.partitionBy(KEY).orderBy("_seq").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    started = marked.withColumn("_version_start", F.max(F.when(F.col("_opens"), F.col(RUN_COL))).over(upto))
+    return started, run_table.select(F.max("_seq")).scalar()
 
 
 def scd2_check(state: DataFrame, runs: DataFrame | None = None) -> DataFrame:
-    """Plates the newest run opens a version for: 'new' or 'changed'."""
-    earlier, latest, earlier_runs = _split_last_run(state, runs)
-    history = snap_vehicle_state(earlier, earlier_runs)
-    current = snapshots(latest).drop(RUN_COL)
-    classified = classify_snapshot(history, current, KEY, TRACKED)
-    return classified.where(F.col("change").isin("new", "changed")).select(KEY, "change")
+    """Plates the newest run opens a version for: 'new' or 'changed'.
+
+    Equal to comparing the newest run with the history of all earlier runs,
+    read from one pass of run transitions: a plate is new when it was absent
+    from the run before, changed when a tracked field differs from it.
+    """
+    marked, last = _latest_run_transitions(state, runs)
+    opened = marked.where((F.col("_seq") == last) & F.col("_opens"))
+    contiguous = F.col("_prev_seq") == F.col("_seq") - 1
+    return opened.select(KEY, F.when(contiguous, F.lit("changed")).otherwise(F.lit("new")).alias("change"))
 
 
 def scd2_hard_deletes(state: DataFrame, runs: DataFrame | None = None) -> DataFrame:
-    """Open versions the newest run closes because their plate is missing from it."""
-    earlier, latest, earlier_runs = _split_last_run(state, runs)
-    history = snap_vehicle_state(earlier, earlier_runs)
-    current = snapshots(latest).drop(RUN_COL)
-    classified = classify_snapshot(history, current, KEY, TRACKED)
-    return classified.where(F.col("change") == "missing").select(KEY, F.col(f"h_{VALID_FROM}").alias(VALID_FROM))
+    """Open versions the newest run closes because their plate is missing from it.
+
+    A plate's version is open after the earlier runs when the plate is in the
+    run before the newest; it is closed when the newest run lacks the plate.
+    """
+    marked, last = _latest_run_transitions(state, runs)
+    leaving = marked.where((F.col("_seq") == last - 1) & F.col("_next_seq").isNull())
+    return leaving.select(KEY, F.col("_version_start").alias(VALID_FROM))
 
 
 def history_as_of(history: DataFrame, at: dt.datetime) -> DataFrame:

@@ -104,3 +104,18 @@ def test_broken_history_is_reported(spark):
     doubled = h.unionByName(h.where(F.col("valid_to").isNull()).withColumn("valid_from", F.col("valid_from") - F.expr("interval 1 day")))
     assert history.check_single_open_version(doubled).count() == 3
     assert "overlap" in {r["issue"] for r in history.history_continuity_check(doubled).collect()}
+
+
+def test_newest_run_reports_equal_a_join_with_the_earlier_history(spark):
+    from fleetline.operators.history import classify_snapshot
+
+    st = state(spark, SCENARIO + [{"kenteken": "E", "row_id": 9, "_extracted_at": R.RUN2}])
+    earlier = history.snap_vehicle_state(st.where(F.col("_extracted_at") < F.lit(R.RUN3)))
+    latest = history.snapshots(st.where(F.col("_extracted_at") == F.lit(R.RUN3))).drop("_extracted_at")
+    joined = classify_snapshot(earlier, latest, history.KEY, history.TRACKED)
+    want_changes = {(r["licence_plate"], r["change"]) for r in joined.where(F.col("change").isin("new", "changed")).collect()}
+    got_changes = {(r["licence_plate"], r["change"]) for r in history.scd2_check(st).collect()}
+    assert got_changes == want_changes
+    want_deletes = {(r["licence_plate"], r["h_valid_from"]) for r in joined.where(F.col("change") == "missing").collect()}
+    got_deletes = {(r["licence_plate"], r["valid_from"]) for r in history.scd2_hard_deletes(st).collect()}
+    assert got_deletes == want_deletes == {("E", R.RUN2.replace(tzinfo=None))}

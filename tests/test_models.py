@@ -125,3 +125,15 @@ def test_published_orders(spark):
     mart = models.mart_ordered(models.mart_fleet_electrification(models.fct_vehicle_registration(enriched)))
     keys = [(r["registration_year"], r["powertrain_class"]) for r in mart.collect()]
     assert keys == sorted(keys)
+
+
+def test_tier_mix_in_one_pass_equals_the_join_of_fact_and_dimension(spark, data_root):
+    from fleetline import jobs
+    from fleetline.plans import analyses
+
+    r = jobs.Register(spark, str(data_root / "odd"))
+    enriched = r.enriched()
+    joined = analyses.brand_tier_year_mix(models.fct_vehicle_registration(enriched), models.dim_brand(enriched))
+    one_pass = analyses.brand_tier_year_mix_from_enriched(enriched)
+    cols = ["brand_tier", "nl_registration_year", "powertrain_class", "vehicles", "brands"]
+    assert sorted(tuple(x[c] for c in cols) for x in joined.collect()) == sorted(tuple(x[c] for c in cols) for x in one_pass.collect())
