@@ -471,3 +471,19 @@ def stream_latest_vehicle_state(spark: SparkSession, data_dir: str) -> DataFrame
     store = TableStore(spark, f"{folder}/tables")
     source = f"{data_dir.rstrip('/')}/{reg.VEHICLES}.parquet"
     return latest_state.run_latest_state_stream(spark, source, store, f"{folder}/checkpoint")
+
+
+def brand_rename_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Brand renames between runs that the vehicle history does not record."""
+    r = Register(spark, data_dir)
+    return history.brand_rename_audit(r.vehicle_state(), r.state_runs())
+
+
+def inspection_due_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Inspections falling due per month in the year after the reference date."""
+    return analyses.inspection_due_by_month(Register(spark, data_dir).enriched())
+
+
+def registration_lag_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Vehicles per bucket of days from first admission to first NL registration."""
+    return analyses.registration_lag_profile(Register(spark, data_dir).enriched())

@@ -7,7 +7,7 @@ dimension, staged rows) and returns a small aggregate.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetline.functions.expressions import rounded, safe_pct
@@ -200,6 +200,58 @@ def approx_distinct_models(enriched: DataFrame, rsd: float = 0.01) -> DataFrame:
     )
 
 
+INSPECTION_HORIZON_MONTHS = 12
+
+# Buckets of days from first admission to first NL registration, with the
+# first day of each; a negative lag means registration before admission.
+REGISTRATION_LAG_BUCKETS = (
+    ("before admission", None),
+    ("same day", 0),
+    ("1-60 days", 1),
+    ("61-365 days", 61),
+    ("1-3 years", 366),
+    ("over 3 years", 1096),
+)
+
+
+def inspection_due_by_month(enriched: DataFrame, as_of=REFERENCE_DATE, months: int = INSPECTION_HORIZON_MONTHS) -> DataFrame:
+    """Periodic inspections falling due per month over the next ``months``, per powertrain class.
+
+    Expiry from the reference date (inclusive) up to the same day ``months``
+    later (exclusive); one row per expiry month and class present.
+    """
+    start = F.lit(as_of)
+    end = F.add_months(start, months)
+    due = enriched.where((F.col("apk_expiry_date") >= start) & (F.col("apk_expiry_date") < end))
+    return due.groupBy(F.trunc("apk_expiry_date", "month").alias("expiry_month"), "powertrain_class").agg(
+        F.count(F.lit(1)).alias("vehicles")
+    )
+
+
+def registration_lag_bucket(days: Column) -> Column:
+    """Bucket name for a number of days from admission to registration; 'unknown' when NULL."""
+    expr = F.when(days.isNull(), F.lit("unknown")).when(days < 0, F.lit(REGISTRATION_LAG_BUCKETS[0][0]))
+    for name, first in reversed(REGISTRATION_LAG_BUCKETS[1:]):
+        expr = expr.when(days >= first, F.lit(name))
+    return expr
+
+
+def registration_lag_profile(enriched: DataFrame) -> DataFrame:
+    """Vehicles per bucket of days between first admission and first NL registration.
+
+    Shows how the import rule's 60-day threshold splits the register; also
+    counts the vehicles flagged as imports in each bucket.
+    """
+    days = F.datediff("first_nl_registration_date", "first_admission_date")
+    bucketed = enriched.select(registration_lag_bucket(days).alias("lag_bucket"), "is_import")
+    grouped = bucketed.groupBy("lag_bucket").agg(
+        F.count(F.lit(1)).alias("vehicles"),
+        conditional_count(F.col("is_import")).alias("imports"),
+    )
+    total = F.sum("vehicles").over(Window.partitionBy())
+    return grouped.withColumn("share_pct", safe_pct(F.col("vehicles"), total))
+
+
 # Reference SQL (DuckDB dialect) for the reports.
 def _distribution_sql(source: str, col: str, count_name: str) -> str:
     return f"""
@@ -316,3 +368,23 @@ BRAND_RANKING_SQL = f"""
 select row_number() over (order by total_vehicles desc, brand)::bigint as position, brand, total_vehicles, brand_tier
 from ({DIM_BRAND_SQL})
 """
+
+INSPECTION_DUE_BY_MONTH_SQL = f"""
+select date_trunc('month', apk_expiry_date)::date as expiry_month, powertrain_class, count(*)::bigint as vehicles
+from ({INT_VEHICLE_ENRICHED_SQL})
+where apk_expiry_date >= DATE '2026-07-31' and apk_expiry_date < DATE '2027-07-31'
+group by all
+"""
+
+REGISTRATION_LAG_PROFILE_SQL = f"""
+with b as (
+  select case when d is null then 'unknown' when d < 0 then 'before admission' when d = 0 then 'same day'
+              when d <= 60 then '1-60 days' when d <= 365 then '61-365 days' when d <= 1095 then '1-3 years'
+              else 'over 3 years' end as lag_bucket, is_import
+  from (select date_diff('day', first_admission_date, first_nl_registration_date) as d, is_import
+        from ({INT_VEHICLE_ENRICHED_SQL}))
+)
+select lag_bucket, count(*)::bigint as vehicles, count(*) filter (where is_import)::bigint as imports,
+  round(100.0::double * count(*) / sum(count(*)) over (), 2) as share_pct
+from b group by lag_bucket
+"""

@@ -89,6 +89,28 @@ def scd2_hard_deletes(state: DataFrame, runs: DataFrame | None = None) -> DataFr
     return leaving.select(KEY, F.col("_version_start").alias(VALID_FROM))
 
 
+def brand_rename_audit(state: DataFrame, runs: DataFrame | None = None) -> DataFrame:
+    """Plates whose cleaned brand changed from the run before while no tracked field did.
+
+    The history keeps the brand a version opened with, so these renames never
+    show in it; this report lists them per run with the old and new brand.
+    """
+    run_table = numbered_runs(runs if runs is not None else state, RUN_COL)
+    rows = snapshots(state).join(run_table, RUN_COL)
+    w = Window.partitionBy(KEY).orderBy("_seq")
+    cols = [*TRACKED, "brand"]
+    paired = rows.select(
+        KEY, RUN_COL, "_seq", *cols,
+        F.lag("_seq").over(w).alias("_prev_seq"),
+        *[F.lag(c).over(w).alias(f"_prev_{c}") for c in cols],
+    )
+    same_tracked = F.lit(True)
+    for c in TRACKED:
+        same_tracked = same_tracked & F.col(c).eqNullSafe(F.col(f"_prev_{c}"))
+    renamed = (F.col("_prev_seq") == F.col("_seq") - 1) & same_tracked & ~F.col("brand").eqNullSafe(F.col("_prev_brand"))
+    return paired.where(renamed).select(RUN_COL, KEY, F.col("_prev_brand").alias("previous_brand"), "brand")
+
+
 def history_as_of(history: DataFrame, at: dt.datetime) -> DataFrame:
     """The version of each plate valid at instant ``at``."""
     ts = F.lit(at).cast("timestamp")
@@ -274,3 +296,18 @@ select r._extracted_at,
   (select count(*) from m where m.seq = r.seq and prev_seq < seq - 1)::bigint as returned_plates
 from r
 """
+
+BRAND_RENAME_AUDIT_SQL = f"""
+with st as (select distinct * from ({VEHICLE_STATE_SQL})),
+r as (select _extracted_at, row_number() over (order by _extracted_at) as seq from (select distinct _extracted_at from st)),
+m as (
+  select st.*, r.seq, lag(r.seq) over w as prev_seq, lag(brand) over w as previous_brand,
+    lag(current_registration_date) over w as p1, lag(apk_expiry_date) over w as p2,
+    lag(insured_indicator) over w as p3, lag(export_indicator) over w as p4
+  from st join r using (_extracted_at) window w as (partition by licence_plate order by r.seq)
+)
+select _extracted_at, licence_plate, previous_brand, brand from m
+where prev_seq = seq - 1 and current_registration_date is not distinct from p1 and apk_expiry_date is not distinct from p2
+  and insured_indicator is not distinct from p3 and export_indicator is not distinct from p4
+  and brand is distinct from previous_brand
+"""
