@@ -86,8 +86,11 @@ class Register:
     def state_runs(self) -> DataFrame:
         return staging.vehicle_state_runs(self.vehicles)
 
+    def history_state(self) -> DataFrame:
+        return staging.vehicle_state(self.vehicles, dedupe=False)
+
     def history(self) -> DataFrame:
-        return history.snap_vehicle_state(self.vehicle_state(), self.state_runs())
+        return history.snap_vehicle_state(self.history_state(), self.state_runs())
 
 
 def stg_vehicles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -345,13 +348,13 @@ def snap_vehicle_state(spark: SparkSession, data_dir: str) -> DataFrame:
 def scd2_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Plates the newest run opens a history version for."""
     r = Register(spark, data_dir)
-    return history.scd2_check(r.vehicle_state(), r.state_runs())
+    return history.scd2_check(r.history_state(), r.state_runs())
 
 
 def scd2_hard_deletes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Open versions the newest run closes as missing."""
     r = Register(spark, data_dir)
-    return history.scd2_hard_deletes(r.vehicle_state(), r.state_runs())
+    return history.scd2_hard_deletes(r.history_state(), r.state_runs())
 
 
 def history_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -372,7 +375,7 @@ def check_single_open_version(spark: SparkSession, data_dir: str) -> DataFrame:
 def state_change_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per run, plates opened, changed, closed and reopened in the history."""
     r = Register(spark, data_dir)
-    return history.state_change_counts(r.vehicle_state(), r.state_runs())
+    return history.state_change_counts(r.history_state(), r.state_runs())
 
 
 def tracked_change_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -476,7 +479,7 @@ def stream_latest_vehicle_state(spark: SparkSession, data_dir: str) -> DataFrame
 def brand_rename_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Brand renames between runs that the vehicle history does not record."""
     r = Register(spark, data_dir)
-    return history.brand_rename_audit(r.vehicle_state(), r.state_runs())
+    return history.brand_rename_audit(r.history_state(), r.state_runs())
 
 
 def inspection_due_by_month(spark: SparkSession, data_dir: str) -> DataFrame:

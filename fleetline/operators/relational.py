@@ -15,20 +15,14 @@ from pyspark.sql import functions as F
 from fleetline.functions.expressions import rounded, safe_pct
 
 
-def dedupe_rows(df: DataFrame, cluster_by: str | None = None, subset: Sequence[str] | None = None) -> DataFrame:
+def dedupe_rows(df: DataFrame, subset: Sequence[str] | None = None) -> DataFrame:
     """Count exact repeated rows once.
 
-    With ``cluster_by`` the rows are first hash-partitioned on that column; the
-    de-duplication then needs no shuffle of its own, and later joins and
-    aggregations on the same key reuse the partitioning. ``subset`` names
-    columns that already fix the whole row (a cheaper grouping key).
+    The de-duplication is a hash aggregation with a map-side combine: copies
+    collapse inside each task before the shuffle, so even a group of copies
+    holding a large part of the input reaches the shuffle as one row per
+    task. ``subset`` names columns that already fix the whole row.
     """
-    if cluster_by is not None:
-        df = df.repartition(cluster_by)
-        keys = list(subset) if subset is not None else list(df.columns)
-        if cluster_by not in keys:
-            keys = [cluster_by, *keys]
-        return df.dropDuplicates(keys)
     return df.dropDuplicates(list(subset)) if subset is not None else df.dropDuplicates()
 
 

@@ -30,8 +30,8 @@ HISTORY_COLUMNS = (KEY, *TRACKED, *UNTRACKED, VALID_FROM, VALID_TO)
 
 
 def snapshots(state: DataFrame) -> DataFrame:
-    """Vehicle state rows with identical rows of a run counted once, clustered by plate."""
-    return dedupe_rows(state.select(KEY, *TRACKED, *UNTRACKED, RUN_COL), cluster_by=KEY)
+    """Vehicle state rows with identical rows of a run counted once."""
+    return dedupe_rows(state.select(KEY, *TRACKED, *UNTRACKED, RUN_COL))
 
 
 def snap_vehicle_state(state: DataFrame, runs: DataFrame | None = None) -> DataFrame:

@@ -3,8 +3,8 @@
 Each function takes raw DataFrames and returns a lazy DataFrame; nothing is
 materialised here, so Catalyst folds staging into the models that read it.
 Every staging input is one run, NULL plates dropped and exact repeats counted
-once. Rows are hash-partitioned on the plate before de-duplication, which is
-the partitioning every later join and aggregation on the plate reuses.
+once. Repeats are removed by a hash aggregation over the raw fields a model
+reads, combined map-side before the shuffle.
 """
 
 from __future__ import annotations
@@ -97,27 +97,27 @@ def body_columns() -> list:
 def vehicle_rows(raw_vehicles: DataFrame, scoped: bool = True, latest: bool = True) -> DataFrame:
     """The raw vehicle rows staging reads: newest run, scope, plate present, repeats once.
 
-    Rows equal in (``row_id``, ``_extracted_at``) are copies, so that pair is
-    the de-duplication key.
+    Rows equal in (``row_id``, ``_extracted_at``) are copies, so distinct rows
+    of the fields staging reads plus those two are the distinct raw rows.
     """
     df = last_run(raw_vehicles) if latest else raw_vehicles
     if scoped:
         df = scoped_scan(df)
     df = df.where(F.col(PLATE).isNotNull())
-    return dedupe_rows(df, cluster_by=PLATE, subset=["row_id", RUN_COL])
+    return dedupe_rows(df.select(*RAW_VEHICLE_FIELDS, "row_id", RUN_COL))
 
 
 def fuel_rows(raw_fuel: DataFrame, latest: bool = True) -> DataFrame:
     """Raw fuel rows of the newest run with a plate and a fuel name, repeats once."""
     df = last_run(raw_fuel) if latest else raw_fuel
     df = df.where(F.col(PLATE).isNotNull() & F.col("brandstof_omschrijving").isNotNull())
-    return dedupe_rows(df, cluster_by=PLATE)
+    return dedupe_rows(df)
 
 
 def body_rows(raw_body: DataFrame, latest: bool = True) -> DataFrame:
     """Raw body rows of the newest run with a plate, repeats once."""
     df = last_run(raw_body) if latest else raw_body
-    return dedupe_rows(df.where(F.col(PLATE).isNotNull()), cluster_by=PLATE)
+    return dedupe_rows(df.where(F.col(PLATE).isNotNull()))
 
 
 def stg_vehicles(raw_vehicles: DataFrame, scoped: bool = True, latest: bool = True) -> DataFrame:
@@ -140,14 +140,16 @@ def vehicle_state_runs(raw_vehicles: DataFrame) -> DataFrame:
     return scoped_scan(raw_vehicles).where(F.col(PLATE).isNotNull()).select(RUN_COL).distinct()
 
 
-def vehicle_state(raw_vehicles: DataFrame) -> DataFrame:
+def vehicle_state(raw_vehicles: DataFrame, dedupe: bool = True) -> DataFrame:
     """Tracked state of each scoped vehicle in every run, read straight from raw.
 
     Input of the vehicle history: the plate, the four tracked fields and the
-    untracked brand, per run.
+    untracked brand, per run. With ``dedupe`` False exact repeats are left for
+    a later distinct over the projected rows (the history does one).
     """
     df = scoped_scan(raw_vehicles).where(F.col(PLATE).isNotNull())
-    df = dedupe_rows(df, cluster_by=PLATE, subset=["row_id", RUN_COL])
+    if dedupe:
+        df = dedupe_rows(df.select(PLATE, "datum_tenaamstelling", "vervaldatum_apk", "wam_verzekerd", "export_indicator", "merk", "row_id", RUN_COL))
     return df.select(
         F.col(PLATE).alias("licence_plate"),
         compact_date("datum_tenaamstelling").alias("current_registration_date"),
