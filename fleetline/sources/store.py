@@ -122,3 +122,19 @@ class TableStore:
 
     def meta(self, key: str, default=None):
         return self.manifest().get("meta", {}).get(key, default)
+
+
+def materialize(store: TableStore | None, df: DataFrame, name: str, kind: str = "table") -> DataFrame:
+    """Publish a model for later models: a temporary view, or a rebuilt table in the store.
+
+    A view stays lazy and is folded into the plans that read it; a table is
+    written once and read back, cutting the lineage.
+    """
+    if kind == "view":
+        df.createOrReplaceTempView(name)
+        return df.sparkSession.table(name)
+    if kind != "table" or store is None:
+        raise ValueError("kind must be 'view', or 'table' with a store")
+    path = store.write(name, df, "current")
+    store.commit({name: {"current": path}}, replace=True)
+    return store.read(name)

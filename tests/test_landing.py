@@ -93,3 +93,31 @@ def api_records(pages, dataset):
     for r in sorted(rows, key=lambda r: (r["fetched_at"], r["page_id"])):
         first.setdefault(r["request_offset"], r)
     return sum(len(json.loads(r["payload"])) for r in first.values())
+
+
+def test_land_raw_modes(spark):
+    store = TableStore(spark, work_folder(spark, "test-land-modes"))
+    first = R.vehicles(spark, [{"kenteken": "A", "merk": "ONE"}, {"kenteken": "B", "merk": "ONE"}])
+    second = R.vehicles(spark, [{"kenteken": "B", "merk": "TWO"}, {"kenteken": "C", "merk": "TWO"}])
+    at2 = dt.datetime(2026, 8, 8, tzinfo=dt.timezone.utc)
+    landing.land_raw(store, "up", first, AT, "upsert")
+    landing.land_raw(store, "up", second, at2, "upsert")
+    assert sorted((r["kenteken"], r["merk"]) for r in store.read("up").collect()) == [("A", "ONE"), ("B", "TWO"), ("C", "TWO")]
+    landing.land_raw(store, "rep", first, AT, "replace")
+    landing.land_raw(store, "rep", second, at2, "replace")
+    assert store.read("rep").count() == 2
+    landing.land_raw(store, "app", first, AT, "append")
+    landing.land_raw(store, "app", second, at2, "append")
+    landing.land_raw(store, "app", second, at2, "append")
+    assert store.read("app").count() == 4
+    assert landing.land_raw(store, "app", second.where(F.lit(False)), at2) is None
+    assert store.read("app").count() == 4
+
+
+def test_materialize_as_view_or_table(spark):
+    from fleetline.sources.store import materialize
+
+    df = spark.range(3)
+    assert materialize(None, df, "three_ids", "view").count() == 3
+    store = TableStore(spark, work_folder(spark, "test-materialize"))
+    assert materialize(store, df, "three_ids", "table").count() == 3
