@@ -104,13 +104,14 @@ def weighted_avg(sum_col: str, count_col: str, n: int) -> Column:
     return rounded(F.sum(sum_col).cast("double") / F.sum(count_col).cast("double"), n)
 
 
-def primary_row(df: DataFrame, key: str, order: Sequence[Column]) -> DataFrame:
-    """The first row per ``key`` by ``order`` (give NULL placement in each order column).
+def primary_row(df: DataFrame, key: str | Sequence[str], order: Sequence[Column]) -> DataFrame:
+    """The first row per ``key`` (a column or several) by ``order`` (give NULL placement in each order column).
 
     Filtering on ``row_number() == 1`` lets Spark insert a partial top-1
     before the shuffle.
     """
-    w = Window.partitionBy(key).orderBy(*order)
+    keys = [key] if isinstance(key, str) else list(key)
+    w = Window.partitionBy(*keys).orderBy(*order)
     return df.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1).drop("_rn")
 
 

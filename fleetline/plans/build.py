@@ -58,21 +58,36 @@ def fact_batch(vehicles: DataFrame, fuel: DataFrame, body: DataFrame) -> DataFra
     return models.fct_vehicle_registration(enriched, as_of=None)
 
 
-def incremental_fact_step(store: TableStore, batch: DataFrame, key: str = "vehicle_sk") -> bool:
+def fact_batches(vehicles: DataFrame, fuel: DataFrame, body: DataFrame) -> DataFrame:
+    """Fact rows of every run in one pass: the models keyed by (plate, run), each run's UTC date as reference.
+
+    Fuel and body rows of a run carry that run's ``_extracted_at``, so they
+    match its vehicles on (plate, run) exactly as a run taken alone would.
+    """
+    stg_v = staging.stg_vehicles(vehicles, latest=False)
+    fuel_summary = models.int_fuel_by_vehicle(staging.stg_fuel(fuel, latest=False), by_run=True)
+    body_row = models.primary_body(staging.stg_body(body, latest=False), by_run=True)
+    enriched = models.int_vehicle_enriched(stg_v, fuel_summary, body_row, as_of=None, by_run=True)
+    return models.fct_vehicle_registration(enriched, as_of=None)
+
+
+def incremental_fact_step(store: TableStore, batch: DataFrame, key: str = "vehicle_sk", staged: bool = False) -> bool:
     """Merge a batch of fact rows into the stored fact; returns whether a new version was published.
 
     Only rows newer than the table's newest ``_extracted_at`` count; table
-    rows with their key are replaced; new columns are added. The newer rows
-    are written once and read back, so their plan runs a single time; with
-    none, nothing is published and a rerun changes nothing. Keys are checked
-    unique in the newer rows before the merge: the stored table is unique and
-    the merge removes every stored row with a batch key, so the new version
-    is unique exactly when the batch is.
+    rows with their key are replaced; new columns are added. Unless the batch
+    is already ``staged`` (read from files), the newer rows are written once
+    and read back, so their plan runs a single time; with none, nothing is
+    published and a rerun changes nothing. Keys are checked unique in the
+    newer rows before the merge: the stored table is unique and the merge
+    removes every stored row with a batch key, so the new version is unique
+    exactly when the batch is.
     """
     current = store.read(FACT)
     version = len(store.meta("fact_versions", [])) + 1
-    staged_path = store.write(f"{FACT}_batches", incremental_filter(batch, current), f"v{version}")
-    newer = store.spark.read.parquet(staged_path)
+    newer = incremental_filter(batch, current)
+    if not staged:
+        newer = store.spark.read.parquet(store.write(f"{FACT}_batches", newer, f"v{version}"))
     if newer.isEmpty():
         return False
     if not check_unique(newer, key).isEmpty():
@@ -85,10 +100,17 @@ def incremental_fact_step(store: TableStore, batch: DataFrame, key: str = "vehic
 
 
 def incremental_fact(store: TableStore, vehicles: DataFrame, fuel: DataFrame, body: DataFrame) -> DataFrame:
-    """Maintain the fact run by run in time order; returns the table after the newest run."""
+    """Maintain the fact run by run in time order; returns the table after the newest run.
+
+    The batches of all runs are computed in one pass and staged partitioned
+    by run; each step then reads only its run's partition and publishes a
+    new version of the fact.
+    """
+    batches = fact_batches(vehicles, fuel, body).withColumn("_run_us", F.unix_micros(RUN_COL))
+    staged = store.write(f"{FACT}_run_batches", batches, "all", partition_by="_run_us")
     for micros in run_instants(vehicles):
-        batch = fact_batch(rows_of_run(vehicles, micros), rows_of_run(fuel, micros), rows_of_run(body, micros))
-        incremental_fact_step(store, batch)
+        batch = store.spark.read.parquet(staged).where(F.col("_run_us") == F.lit(micros)).drop("_run_us")
+        incremental_fact_step(store, batch, staged=True)
     return store.read(FACT)
 
 
