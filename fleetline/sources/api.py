@@ -242,3 +242,18 @@ select dataset, sum(n)::bigint as responses, count(*)::bigint as offsets,
   sum(greatest(ok - 1, 0))::bigint as refetches, count(*) filter (where ok = 0)::bigint as unserved_offsets
 from o group by 1
 """
+
+APPEND_NEW_COLUMNS_SQL = f"""
+with t as (select * from register_vehicles where _extracted_at = (select max(_extracted_at) from register_vehicles)),
+tc as (select column_name from (describe register_vehicles)),
+tn as (select name as column_name, count(*) as n
+       from (unpivot (select columns(*)::varchar from t) on columns(*) into name name value v) group by 1),
+r as (select unnest(json_extract(payload, '$[*]')) as rec from ({_SERVED_SQL}) where dataset = 'vehicles'),
+bn as (select field as column_name, count(*) as n from (select unnest(json_keys(rec)) as field from r) group by 1),
+names as (select column_name from tc union select column_name from bn)
+select names.column_name,
+  names.column_name in (select column_name from tc) as in_table,
+  names.column_name in (select column_name from bn) as in_batch,
+  (coalesce(tn.n, 0) + coalesce(bn.n, 0))::bigint as non_null
+from names left join tn using (column_name) left join bn using (column_name)
+"""
