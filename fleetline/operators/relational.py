@@ -26,11 +26,6 @@ def dedupe_rows(df: DataFrame, subset: Sequence[str] | None = None) -> DataFrame
     return df.dropDuplicates(list(subset)) if subset is not None else df.dropDuplicates()
 
 
-def distinct_pairs(df: DataFrame, cols: Sequence[str]) -> DataFrame:
-    """Distinct combinations of ``cols`` with no NULL among them."""
-    return df.select(*cols).dropna(subset=list(cols)).distinct()
-
-
 def ordered_label(values: Column, sep: str = "+") -> tuple[Column, Column]:
     """Aggregate expressions: sorted distinct non-NULL values joined by ``sep``, and their number.
 
@@ -142,8 +137,3 @@ def value_distribution(df: DataFrame, cols: Sequence[str], count_name: str, shar
     grouped = df.groupBy(*cols).agg(F.count(F.lit(1)).alias(count_name))
     total = F.sum(count_name).over(Window.partitionBy())
     return grouped.withColumn(share_name, safe_pct(F.col(count_name), total))
-
-
-def ordered_output(df: DataFrame, keys: Sequence[Column]) -> DataFrame:
-    """Published row order; Spark keeps it through to the writer or collector."""
-    return df.orderBy(*keys)
