@@ -194,13 +194,20 @@ def _sql_decimal(c: str, p: int, s: int) -> str:
 
 SCOPE_SQL = "voertuigsoort = 'Personenauto' and datum_eerste_toelating >= '20100101'"
 
-VEHICLE_ROWS_SQL = f"""
+
+def _newest(table: str, all_runs: bool) -> str:
+    return "true" if all_runs else f"_extracted_at = (select max(_extracted_at) from {table})"
+
+
+def vehicle_rows_sql(all_runs: bool = False) -> str:
+    return f"""
 select distinct * from register_vehicles
-where _extracted_at = (select max(_extracted_at) from register_vehicles)
-  and {SCOPE_SQL} and kenteken is not null
+where {_newest('register_vehicles', all_runs)} and {SCOPE_SQL} and kenteken is not null
 """
 
-STG_VEHICLES_SQL = f"""
+
+def stg_vehicles_sql(all_runs: bool = False) -> str:
+    return f"""
 select
   kenteken as licence_plate,
   {_sql_clean('voertuigsoort')} as vehicle_type,
@@ -220,10 +227,12 @@ select
   {_sql_clean('export_indicator', 'upper')} as export_indicator,
   {_sql_clean('wam_verzekerd', 'upper')} as insured_indicator,
   _extracted_at
-from ({VEHICLE_ROWS_SQL})
+from ({vehicle_rows_sql(all_runs)})
 """
 
-STG_FUEL_SQL = f"""
+
+def stg_fuel_sql(all_runs: bool = False) -> str:
+    return f"""
 select
   kenteken as licence_plate,
   {_sql_int('brandstof_volgnummer')} as fuel_sequence,
@@ -240,12 +249,13 @@ select
   _extracted_at
 from (
   select distinct * from register_fuel
-  where _extracted_at = (select max(_extracted_at) from register_fuel)
-    and kenteken is not null and brandstof_omschrijving is not null
+  where {_newest('register_fuel', all_runs)} and kenteken is not null and brandstof_omschrijving is not null
 )
 """
 
-STG_BODY_SQL = f"""
+
+def stg_body_sql(all_runs: bool = False) -> str:
+    return f"""
 select
   kenteken as licence_plate,
   {_sql_int('carrosserie_volgnummer')} as body_sequence,
@@ -253,11 +263,16 @@ select
   {_sql_clean('carrosserietype')} as body_type_code,
   _extracted_at
 from (
-  select distinct * from register_body
-  where _extracted_at = (select max(_extracted_at) from register_body) and kenteken is not null
+  select distinct * from register_body where {_newest('register_body', all_runs)} and kenteken is not null
 )
 """
 
+
+VEHICLE_ROWS_SQL = vehicle_rows_sql()
+STG_VEHICLES_SQL = stg_vehicles_sql()
+STG_FUEL_SQL = stg_fuel_sql()
+STG_BODY_SQL = stg_body_sql()
+
 VEHICLE_STATE_SQL = f"""
 select
   kenteken as licence_plate,
