@@ -25,6 +25,11 @@ BRAND_TIER_FLOOR = "marginal"
 IMPORT_LAG_DAYS = 60
 
 
+def year_range(col: ColumnLike, as_of: dt.date, first: int = 2010) -> Column:
+    """Years from ``first`` to the year of ``as_of``, both included."""
+    return _col(col).between(first, as_of.year)
+
+
 def powertrain_class(hydrogen: ColumnLike, electric: ColumnLike, combustion: ColumnLike) -> Column:
     """First match wins: hydrogen FCEV; electric only BEV; both Hybrid / PHEV; combustion ICE."""
     h, e, c = _col(hydrogen), _col(electric), _col(combustion)

@@ -26,6 +26,11 @@ def dedupe_rows(df: DataFrame, subset: Sequence[str] | None = None) -> DataFrame
     return df.dropDuplicates(list(subset)) if subset is not None else df.dropDuplicates()
 
 
+def drop_null_keys(df: DataFrame, cols: Sequence[str]) -> DataFrame:
+    """Rows that have every key or grouping value in ``cols``."""
+    return df.dropna(subset=list(cols))
+
+
 def ordered_label(values: Column, sep: str = "+") -> tuple[Column, Column]:
     """Aggregate expressions: sorted distinct non-NULL values joined by ``sep``, and their number.
 

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetline.functions.expressions import clean_text, compact_date, lenient_decimal, lenient_int, sentence_case
-from fleetline.operators.relational import dedupe_rows
+from fleetline.operators.relational import dedupe_rows, drop_null_keys
 from fleetline.sources.register import PLATE, RUN_COL, last_run, scoped_scan
 
 # Raw fields each staging model reads; a landing adds any of them that no
@@ -103,21 +103,20 @@ def vehicle_rows(raw_vehicles: DataFrame, scoped: bool = True, latest: bool = Tr
     df = last_run(raw_vehicles) if latest else raw_vehicles
     if scoped:
         df = scoped_scan(df)
-    df = df.where(F.col(PLATE).isNotNull())
+    df = drop_null_keys(df, [PLATE])
     return dedupe_rows(df.select(*RAW_VEHICLE_FIELDS, "row_id", RUN_COL))
 
 
 def fuel_rows(raw_fuel: DataFrame, latest: bool = True) -> DataFrame:
     """Raw fuel rows of the newest run with a plate and a fuel name, repeats once."""
     df = last_run(raw_fuel) if latest else raw_fuel
-    df = df.where(F.col(PLATE).isNotNull() & F.col("brandstof_omschrijving").isNotNull())
-    return dedupe_rows(df)
+    return dedupe_rows(drop_null_keys(df, [PLATE, "brandstof_omschrijving"]))
 
 
 def body_rows(raw_body: DataFrame, latest: bool = True) -> DataFrame:
     """Raw body rows of the newest run with a plate, repeats once."""
     df = last_run(raw_body) if latest else raw_body
-    return dedupe_rows(df.where(F.col(PLATE).isNotNull()))
+    return dedupe_rows(drop_null_keys(df, [PLATE]))
 
 
 def stg_vehicles(raw_vehicles: DataFrame, scoped: bool = True, latest: bool = True) -> DataFrame:
