@@ -11,7 +11,7 @@ batch neither skips nor repeats it.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -38,21 +38,44 @@ def latest_rows(stream: DataFrame, columns=STATE_COLUMNS) -> DataFrame:
 
 
 class UpsertSink:
-    """``foreachBatch`` target: replace the stored rows of the batch's plates, once per batch id."""
+    """``foreachBatch`` target: replace the stored rows of the batch's plates, once per batch id.
 
-    def __init__(self, store: TableStore, table: str = TABLE, key: str = PLATE):
+    The table is kept in ``buckets`` hash buckets of the plate, one store part
+    each. A micro-batch is staged to files once, then only the buckets its
+    plates fall in are rewritten, in one write, and published with its batch
+    id in one commit.
+    """
+
+    def __init__(self, store: TableStore, table: str = TABLE, key: str = PLATE, buckets: int = 64):
         self.store = store
         self.table = table
         self.key = key
+        self.buckets = buckets
+
+    def bucket(self) -> Column:
+        return F.pmod(F.xxhash64(F.col(self.key)), F.lit(self.buckets)).cast("int")
+
+    @staticmethod
+    def part(bucket: int) -> str:
+        return f"bucket={bucket:05d}"
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         done = self.store.meta(f"{self.table}_batch", -1)
         if batch_id <= done:
             return
-        current = self.store.read(self.table)
+        staged = self.store.write(f"{self.table}_batches", batch, f"batch={batch_id}")
+        batch = self.store.spark.read.parquet(staged)
+        touched = sorted(r[0] for r in batch.select(self.bucket().alias("_b")).distinct().collect())
+        parts = self.store.parts(self.table)
+        paths = [parts[self.part(b)] for b in touched if self.part(b) in parts]
+        current = self.store.spark.read.parquet(*paths) if paths else None
         merged = batch if current is None else delete_insert(current, batch, [self.key])
-        path = self.store.write(self.table, merged, f"batch={batch_id}")
-        self.store.commit({self.table: {"current": path}}, replace=True, meta={f"{self.table}_batch": batch_id})
+        changes = {}
+        if touched:
+            bucketed = merged.withColumn("_bucket", self.bucket()).repartition("_bucket")
+            path = self.store.write(self.table, bucketed, f"batch={batch_id}", partition_by="_bucket")
+            changes = {self.table: {self.part(b): f"{path}/_bucket={b}" for b in touched}}
+        self.store.commit(changes, meta={f"{self.table}_batch": batch_id})
 
 
 def _is_file(spark: SparkSession, path: str) -> bool:
