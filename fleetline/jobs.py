@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetline.operators import incremental, validation
+from fleetline.operators import quality as operators_quality
 from fleetline.plans import analyses, build, checks, history, ingest, landing, models, staging
 from fleetline.session import work_folder
 from fleetline.sources import api
@@ -119,28 +120,41 @@ def primary_body(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def int_fuel_by_vehicle(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One classified fuel summary per vehicle."""
-    return Register(spark, data_dir).fuel_summary()
+    """One classified fuel summary per vehicle, written and checked."""
+    table = Register(spark, data_dir).fuel_summary()
+    return build.publish_checked(new_store(spark, "int_fuel_by_vehicle"), "int_fuel_by_vehicle", table)
 
 
 def int_vehicle_enriched(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Vehicles joined to fuel summary and primary body, with years and flags."""
-    return Register(spark, data_dir).enriched()
+    """Vehicles joined to fuel summary and primary body, with years and flags; written and checked."""
+    table = Register(spark, data_dir).enriched()
+    return build.publish_checked(new_store(spark, "int_vehicle_enriched"), "int_vehicle_enriched", table)
 
 
 def fct_vehicle_registration(spark: SparkSession, data_dir: str) -> DataFrame:
-    """First build of the registration fact."""
-    return Register(spark, data_dir).fact()
+    """First build of the registration fact, written as the first version of the incremental table and checked."""
+    store = new_store(spark, "fct_vehicle_registration")
+    first = Register(spark, data_dir).fact()
+    if not build.incremental_fact_step(store, first):
+        return first
+    return build.check_table(build.FACT, store.read(build.FACT))
 
 
 def dim_brand(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Brand dimension."""
-    return Register(spark, data_dir).dim_brand()
+    """Brand dimension, written and checked."""
+    return build.publish_checked(new_store(spark, "dim_brand"), "dim_brand", Register(spark, data_dir).dim_brand())
 
 
 def mart_fleet_electrification(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Yearly powertrain mix of first NL registrations: the headline electrification view."""
-    return Register(spark, data_dir).mart()
+    """Yearly powertrain mix of first NL registrations: the headline electrification view.
+
+    Written and checked, including that each year's shares sum to 100.
+    """
+    def shares(table: DataFrame) -> list:
+        return [checks.shares_rule(table)]
+
+    store = new_store(spark, "mart_fleet_electrification")
+    return build.publish_checked(store, "mart_fleet_electrification", Register(spark, data_dir).mart(), shares)
 
 
 FRESHNESS_NOW = dt.datetime(2026, 8, 2, 12, 0, tzinfo=dt.timezone.utc)
@@ -279,9 +293,11 @@ def raw_duplicate_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def parse_failure_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Raw values lost in typing, per table and field."""
+    """Raw values lost in typing, per table and field, counted from the written quarantine table."""
     r = Register(spark, data_dir)
-    return checks.parse_failure_audit(checks.typing_failures(r.vehicles, r.fuel, r.body))
+    store = new_store(spark, "parse_failure_audit")
+    quarantine = build.publish_checked(store, "typing_quarantine", checks.typing_failures(r.vehicles, r.fuel, r.body))
+    return checks.parse_failure_audit(quarantine)
 
 
 def brand_spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -326,13 +342,18 @@ def incremental_filter(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def delete_insert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The first run merged with the newest by plate."""
-    return ingest.merge_last_run_into_first(Register(spark, data_dir).vehicles)
+    """The first run merged with the newest by plate, written as a new table version."""
+    merged = ingest.merge_last_run_into_first(Register(spark, data_dir).vehicles)
+    return build.publish_checked(new_store(spark, "delete_insert"), "merged_vehicles", merged)
 
 
 def land_raw_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All runs folded into one row per plate."""
-    return ingest.land_raw_upsert(Register(spark, data_dir).vehicles)
+    """All runs folded into one row per plate, written as a new table version with the plate checked unique."""
+    def unique_plate(table: DataFrame) -> list:
+        return [operators_quality.unique("landed_vehicles", reg.PLATE)]
+
+    folded = ingest.land_raw_upsert(Register(spark, data_dir).vehicles)
+    return build.publish_checked(new_store(spark, "land_raw_upsert"), "landed_vehicles", folded, unique_plate)
 
 
 def run_over_run_changes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -341,8 +362,15 @@ def run_over_run_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def snap_vehicle_state(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Type 2 history of the tracked vehicle state after every run."""
-    return Register(spark, data_dir).history()
+    """Type 2 history of the tracked vehicle state after every run, kept as a table and checked.
+
+    Checks: plate and version start present, and at most one open version per plate.
+    """
+    def single_open(table: DataFrame) -> list:
+        return [operators_quality.custom("snap_vehicle_state.single_open_version", build.HISTORY, history.check_single_open_version(table))]
+
+    store = new_store(spark, "snap_vehicle_state")
+    return build.publish_checked(store, build.HISTORY, Register(spark, data_dir).history(), single_open)
 
 
 def scd2_check(spark: SparkSession, data_dir: str) -> DataFrame:

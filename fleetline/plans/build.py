@@ -33,6 +33,28 @@ def _publish(store: TableStore, name: str, df: DataFrame, part: str = "current")
     return store.read(name)
 
 
+def check_table(name: str, table: DataFrame, extra_rules=None) -> DataFrame:
+    """Run a written table's declared checks; error-level failures raise ``BuildFailed``.
+
+    ``extra_rules`` is a function of the table giving further rules (such as
+    the mart's shares check). Returns the table.
+    """
+    rules = [r for r in checks.declared_rules(history_declared=True) if r.table == name]
+    if extra_rules is not None:
+        rules += list(extra_rules(table))
+    if rules:
+        report = quality_report({name: table}, rules)
+        failed = report.where(F.col("status") == ERROR).select("rule", "failures").collect()
+        if failed:
+            raise BuildFailed("; ".join(f"{r['rule']} failed on {r['failures']} rows" for r in failed))
+    return table
+
+
+def publish_checked(store: TableStore, name: str, df: DataFrame, extra_rules=None) -> DataFrame:
+    """Write a table, then run its declared checks on what was written; the table stays published either way."""
+    return check_table(name, _publish(store, name, df), extra_rules)
+
+
 def run_instants(raw_vehicles: DataFrame) -> list[int]:
     """The distinct run instants of a raw table as UTC microseconds, oldest first (one value per run)."""
     rows = raw_vehicles.select(F.unix_micros(RUN_COL).alias("us")).distinct().orderBy("us").collect()

@@ -10,7 +10,11 @@ from fleetline import jobs
 WRITING = {
     "api_pages_land", "extract_run", "fct_vehicle_registration_incremental", "fleet_build", "quality_report",
     "daily_refresh", "stream_latest_vehicle_state", "paged_scan", "append_new_columns",
+    "int_fuel_by_vehicle", "int_vehicle_enriched", "fct_vehicle_registration", "dim_brand",
+    "mart_fleet_electrification", "snap_vehicle_state", "delete_insert", "land_raw_upsert", "parse_failure_audit",
 }
+# The lazy plans behind the jobs that write their table.
+MODELS = ("fuel_summary", "enriched", "fact", "dim_brand", "mart", "history")
 FORBIDDEN = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython", "ArrowEvalPython", "PythonUDF")
 
 LAZY = sorted(
@@ -31,6 +35,13 @@ def test_plan_has_no_cartesian_product_or_python(spark, data_root, name):
         assert op not in plan, f"{name} plans {op}"
 
 
+@pytest.mark.parametrize("model", MODELS)
+def test_model_plan_has_no_cartesian_product_or_python(spark, data_root, model):
+    plan = physical_plan(getattr(jobs.Register(spark, str(data_root / "sf0.001")), model)())
+    for op in FORBIDDEN:
+        assert op not in plan, f"{model} plans {op}"
+
+
 def test_deduplication_combines_before_the_shuffle(spark, data_root):
     plan = physical_plan(jobs.stg_fuel(spark, str(data_root / "sf0.001")))
     before_shuffle = plan.split("Exchange hashpartitioning")[1]
