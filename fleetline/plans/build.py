@@ -136,6 +136,9 @@ def incremental_fact(store: TableStore, vehicles: DataFrame, fuel: DataFrame, bo
     return store.read(FACT)
 
 
+REPORT_SCHEMA = "rule string, table_name string, severity string, failures bigint, status string"
+
+
 def fleet_build(
     store: TableStore,
     raw_vehicles: DataFrame,
@@ -144,31 +147,44 @@ def fleet_build(
     as_of: dt.date = models.REFERENCE_DATE,
     fail_on_error: bool = True,
 ) -> tuple[DataFrame, DataFrame]:
-    """Build and check every table from the newest run, in dependency order.
+    """Build every table from the newest run in dependency order, checking each one right after it.
 
     Staging is written once and read back by the models and checks after it,
-    so its parsing runs a single time. Returns (rows per built table, quality
-    report). The fact is a first build
-    when the store has none, else an incremental step. With
-    ``fail_on_error`` an error-level failure raises ``BuildFailed`` after the
-    report is written; the two warning rules never fail the build.
+    so its parsing runs a single time. The fact is a first build when the
+    store has none, else an incremental step. With ``fail_on_error`` the first
+    table with an error-level failure stops the build with ``BuildFailed``
+    (the report so far is written); the two warning rules never stop it.
+    Returns (rows per built table, quality report).
     """
-    stg_v = _publish(store, "stg_vehicles", staging.stg_vehicles(raw_vehicles))
-    stg_f = _publish(store, "stg_fuel", staging.stg_fuel(raw_fuel))
-    stg_b = _publish(store, "stg_body", staging.stg_body(raw_body))
-    fuel_summary = _publish(store, "int_fuel_by_vehicle", models.int_fuel_by_vehicle(stg_f))
-    enriched = _publish(store, "int_vehicle_enriched", models.int_vehicle_enriched(stg_v, fuel_summary, models.primary_body(stg_b), as_of))
-    dim = _publish(store, "dim_brand", models.dim_brand(enriched))
+    spark = store.spark
+    declared = checks.declared_rules()
+    report_rows: list = []
+
+    def checked(name: str, table: DataFrame, extra=()) -> DataFrame:
+        rules = [r for r in declared if r.table == name] + list(extra)
+        rows = quality_report({name: table}, rules).collect() if rules else []
+        report_rows.extend(rows)
+        if fail_on_error and any(r["status"] == ERROR for r in rows):
+            _publish(store, "quality_report", spark.createDataFrame(report_rows, REPORT_SCHEMA))
+            failed = [r["rule"] for r in report_rows if r["status"] == ERROR]
+            raise BuildFailed("error-level checks failed: " + ", ".join(failed))
+        return table
+
+    checked("raw_vehicles", last_run(raw_vehicles))
+    stg_v = checked("stg_vehicles", _publish(store, "stg_vehicles", staging.stg_vehicles(raw_vehicles)))
+    stg_f = checked("stg_fuel", _publish(store, "stg_fuel", staging.stg_fuel(raw_fuel)))
+    stg_b = checked("stg_body", _publish(store, "stg_body", staging.stg_body(raw_body)))
+    fuel_summary = checked("int_fuel_by_vehicle", _publish(store, "int_fuel_by_vehicle", models.int_fuel_by_vehicle(stg_f)))
+    enriched = checked(
+        "int_vehicle_enriched",
+        _publish(store, "int_vehicle_enriched", models.int_vehicle_enriched(stg_v, fuel_summary, models.primary_body(stg_b), as_of)),
+    )
+    dim = checked("dim_brand", _publish(store, "dim_brand", models.dim_brand(enriched)))
     incremental_fact_step(store, models.fct_vehicle_registration(enriched, as_of))
-    fact = store.read(FACT)
-    mart = _publish(store, "mart_fleet_electrification", models.mart_fleet_electrification(fact, as_of))
-    tables = {
-        "raw_vehicles": last_run(raw_vehicles), "stg_vehicles": stg_v, "stg_fuel": stg_f, "stg_body": stg_b,
-        "int_fuel_by_vehicle": fuel_summary, "int_vehicle_enriched": enriched, "dim_brand": dim, FACT: fact,
-        "mart_fleet_electrification": mart,
-    }
-    rules = checks.declared_rules() + [checks.shares_rule(mart)]
-    report = _publish(store, "quality_report", quality_report(tables, rules))
+    fact = checked(FACT, store.read(FACT))
+    mart_table = _publish(store, "mart_fleet_electrification", models.mart_fleet_electrification(fact, as_of))
+    mart = checked("mart_fleet_electrification", mart_table, [checks.shares_rule(mart_table)])
+    report = _publish(store, "quality_report", spark.createDataFrame(report_rows, REPORT_SCHEMA))
     built = [
         ("stg_vehicles", stg_v), ("stg_fuel", stg_f), ("stg_body", stg_b), ("int_fuel_by_vehicle", fuel_summary),
         ("int_vehicle_enriched", enriched), ("dim_brand", dim), (FACT, fact), ("mart_fleet_electrification", mart),
@@ -177,10 +193,6 @@ def fleet_build(
     for name, df in built:
         part = df.agg(F.count(F.lit(1)).alias("rows")).select(F.lit(name).alias("table_name"), "rows")
         counts = part if counts is None else counts.unionByName(part)
-    if fail_on_error:
-        failed = report.where(F.col("status") == ERROR).select("rule").collect()
-        if failed:
-            raise BuildFailed("error-level checks failed: " + ", ".join(r["rule"] for r in failed))
     return counts, report
 
 
