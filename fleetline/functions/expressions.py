@@ -86,6 +86,11 @@ def month_start(d: ColumnLike) -> Column:
     return F.trunc(_col(d), "month")
 
 
+def utc_date(ts: ColumnLike) -> Column:
+    """The UTC calendar date of an instant, whatever the session time zone."""
+    return F.to_date(F.to_utc_timestamp(_col(ts), F.current_timezone()))
+
+
 def days_between(a: ColumnLike, b: ColumnLike) -> Column:
     """Signed number of days from ``a`` to ``b``."""
     return F.datediff(_col(b), _col(a))

@@ -119,3 +119,15 @@ def test_exported_compares_the_cleaned_indicator(spark):
 def test_brand_tiers(spark):
     got = evaluate(spark, [49, 50, 999, 1000, 9999, 10000], R.brand_tier, "bigint")
     assert got == ["marginal", "niche", "niche", "mainstream", "mainstream", "volume"]
+
+
+def test_utc_date_ignores_the_session_time_zone(spark):
+    instants = [(dt.datetime(2026, 7, 31, 2, 13, tzinfo=dt.timezone.utc),), (dt.datetime(2026, 7, 31, 23, 30, tzinfo=dt.timezone.utc),)]
+    df = spark.createDataFrame(instants, "t timestamp")
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        for tz in ("America/Los_Angeles", "Asia/Tokyo", "UTC"):
+            spark.conf.set("spark.sql.session.timeZone", tz)
+            assert [r[0] for r in df.select(X.utc_date("t")).collect()] == [dt.date(2026, 7, 31)] * 2
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
