@@ -121,3 +121,16 @@ def test_materialize_as_view_or_table(spark):
     assert materialize(None, df, "three_ids", "view").count() == 3
     store = TableStore(spark, work_folder(spark, "test-materialize"))
     assert materialize(store, df, "three_ids", "table").count() == 3
+
+
+def test_watermark_comes_from_the_recorded_runs(spark):
+    landed, source, fuel, body = sample(spark)
+    store = TableStore(spark, work_folder(spark, "test-marks"))
+    first = counts(landing.ingest_run(store, landed, fuel, body, AT))
+    assert first["vehicles"] == 1 and landing.stored_watermark(store, "other") == "20260101"
+    at2 = dt.datetime(2026, 8, 8, tzinfo=dt.timezone.utc)
+    second = counts(landing.ingest_run(store, source, fuel, body, at2))
+    assert second == {"vehicles": 2, "fuel": 2, "body": 1}
+    assert landing.stored_watermark(store, landing.run_part(at2)) == "20260101"
+    assert counts(landing.ingest_run(store, source, fuel, body, at2)) == second
+    assert store.read("raw_vehicles").count() == 3
