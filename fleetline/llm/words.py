@@ -23,7 +23,6 @@ NOT_ALPHANUMERIC = np.array([b < 128 and not chr(b).isalnum() for b in range(256
 _BASE = 0x9E3779B97F4A7C15 | 1
 _INVERSE = pow(_BASE, -1, 1 << 64)
 _VALUES = np.random.Generator(np.random.PCG64(7)).integers(1, 1 << 63, 256, dtype=np.uint64)
-_powers: dict[int, np.ndarray] = {}
 
 
 class Chunk(NamedTuple):
@@ -75,8 +74,8 @@ def split_words(chunk: Chunk, parting: np.ndarray, lower: bool) -> Words:
     if lower:
         values[65:91] = values[97:123]
     sums = np.zeros(len(data) + 1, np.uint64)
-    np.cumsum(values[data] * _powers_of(_BASE, len(data)), out=sums[1:])
-    hashes = mix((sums[ends] - sums[starts]) * _powers_of(_INVERSE, len(data))[starts] + (ends - starts).astype(np.uint64))
+    np.cumsum(values[data] * _powers_of(_BASE, np.arange(len(data))), out=sums[1:])
+    hashes = mix((sums[ends] - sums[starts]) * _powers_of(_INVERSE, starts) + (ends - starts).astype(np.uint64))
     return Words(hashes, starts, ends, np.searchsorted(starts, offsets))
 
 
@@ -104,12 +103,9 @@ def covered(starts: np.ndarray, stops: np.ndarray, length: int) -> int:
     return int(np.count_nonzero(np.cumsum(steps[:-1]) > 0))
 
 
-def _powers_of(base: int, count: int) -> np.ndarray:
-    known = _powers.get(base)
-    if known is None or len(known) < count:
-        known = np.full(max(count, CHUNK_BYTES + (1 << 16)), base, np.uint64)
-        known[0] = 1
-        known = np.multiply.accumulate(known)
-        if count <= CHUNK_BYTES + (1 << 16):
-            _powers[base] = known
-    return known[:count]
+def _powers_of(base: int, exponents: np.ndarray) -> np.ndarray:
+    """Powers of ``base`` modulo 2**64, each from a table of low and one of high digits of its exponent."""
+    low = np.multiply.accumulate(np.concatenate([np.ones(1, np.uint64), np.full(4095, base, np.uint64)]))
+    rows = int(exponents.max(initial=0)) // 4096
+    high = np.multiply.accumulate(np.concatenate([np.ones(1, np.uint64), np.full(rows, pow(base, 4096, 1 << 64), np.uint64)]))
+    return high[exponents >> 12] * low[exponents & 4095]
