@@ -14,7 +14,8 @@ texts hang together by links, exactly, without comparing all pairs:
    distance to it is measured. Points within 0.25 are linked to it.
 3. Regions whose points don't hang together yet are joined again, with further
    pivots. By the triangle inequality two points that are linked have distances
-   to any pivot that differ by at most 0.25, so only such pairs are measured.
+   to any pivot that differ by at most 0.25, so only such pairs are measured,
+   and only if their sizes and the shingles left from the region's on allow a link.
    A pivot that was measured against its region leaves it. This ends when every
    region is empty or hangs together.
 
@@ -30,7 +31,7 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fleetline.llm.tables import saved
@@ -42,7 +43,7 @@ PERCENT = 75
 CELLS = 1 << 20
 #: Texts of a region's part, and pivots of a region in each later round.
 PART_TEXTS = 10_000
-PIVOTS = 16
+PIVOTS = 32
 
 
 def shingle_table(documents: DataFrame) -> DataFrame:
@@ -51,7 +52,7 @@ def shingle_table(documents: DataFrame) -> DataFrame:
 
 
 def region_members(documents: DataFrame) -> DataFrame:
-    """Points of regions with more than one: region, point, pivot."""
+    """Points of regions with more than one: region, point, pivot, and size and room of both (see ``may_link``)."""
     cells = documents.select("text").mapInArrow(_cell_counts, "cell int, n long").groupBy("cell").agg(F.sum("n").alias("n"))
     counts = np.zeros(CELLS)
     for batch in cells.toArrow().to_batches():
@@ -59,15 +60,26 @@ def region_members(documents: DataFrame) -> DataFrame:
     common = counts / max(1.0, counts.mean())
     order = documents.sparkSession.sparkContext.broadcast(np.floor(np.log2(np.maximum(common, 1))).astype(np.uint8))
     parts = documents.sparkSession.sparkContext.broadcast((1 + np.maximum(counts - 2 * counts.mean(), 0) // PART_TEXTS).astype(np.int32))
-    members = documents.select("text").mapInArrow(partial(_region_rows, order, parts), "region long, point long, part int")
+    members = documents.select("text").mapInArrow(partial(_region_rows, order, parts), "region long, point long, size int, room int, part int")
 
     def with_pivot(rows: DataFrame, *keys: str) -> DataFrame:
         group = Window.partitionBy(*keys)
-        return rows.withColumn("pivot", F.min("point").over(group)).withColumn("last", F.max("point").over(group))
+        of_pivot = lambda c: F.max(F.when(F.col("point") == F.col("pivot"), F.col(c))).over(group).alias(f"pivot_{c}")
+        rows = rows.withColumn("pivot", F.min("point").over(group)).withColumn("last", F.max("point").over(group))
+        return rows.where("part > 0 or pivot != last").select("region", "part", "point", "size", "room", "pivot", of_pivot("size"), of_pivot("room"))
 
-    members = saved(with_pivot(members, "region", "part").where("part > 0 or pivot != last").select("region", "point", "part", "pivot"), "region-members")
-    of_parts = with_pivot(members.where("part > 0").select("region", F.col("pivot").alias("point")).distinct(), "region").where("pivot != last")
-    return members.select("region", "point", "pivot").unionByName(of_parts.select("region", "point", "pivot"))
+    members = saved(with_pivot(members, "region", "part"), "region-members")
+    of_parts = members.where("part > 0 and point = pivot").select("region", F.lit(0).alias("part"), "point", "size", "room").distinct()
+    return members.unionByName(with_pivot(of_parts, "region")).drop("part")
+
+
+def may_link(size: str, room: str, other_size: str, other_room: str) -> Column:
+    """Whether two points that first meet in a region can share enough shingles.
+
+    ``room`` is the number of a point's shingles from the region's on; the pair
+    shares none before it and at most the lesser room from it on.
+    """
+    return (100 + PERCENT) * F.least(room, other_room).cast("long") >= PERCENT * (F.col(size).cast("long") + F.col(other_size))
 
 
 def distances(pairs: DataFrame, texts: DataFrame) -> DataFrame:
@@ -102,14 +114,16 @@ def components(links: DataFrame) -> DataFrame:
 def join_alike(documents: DataFrame) -> DataFrame:
     """Links that join all alike texts: rows of (point, root), for points with any link."""
     members = saved(region_members(documents), "regions")
+    pairs = members.where(F.col("point") != F.col("pivot")).where(may_link("size", "room", "pivot_size", "pivot_room")).select("point", "pivot").distinct()
     points = members.select("point").distinct()
     texts = documents.select("text").mapInArrow(_texts, "point long, text string")
     texts = saved(texts.join(points, "point", "left_semi").dropDuplicates(["point"]), "texts")
-    found = saved(distances(members.select("point", "pivot").where("point != pivot").distinct(), texts), "distances")
+    found = saved(distances(pairs, texts), "distances")
     links = found.where(F.col("distance") <= 1 - PERCENT / 100)
     roots = components(links)
-    # The distance to the region's first pivot stays with each point.
-    open_members = members.join(found, ["point", "pivot"], "left").select("region", "point", F.coalesce("distance", F.lit(0.0)).alias("distance"), "pivot")
+    # The distance to the region's first pivot stays with each point, if it was measured.
+    distance = F.when(F.col("point") == F.col("pivot"), 0.0).otherwise(F.col("distance"))
+    open_members = members.join(found, ["point", "pivot"], "left").select("region", "point", "size", "room", "pivot", distance.alias("distance"))
     while True:
         labelled = open_members.join(roots, "point", "left").withColumn("root", F.coalesce("root", "point"))
         still = labelled.groupBy("region").agg(F.min("root").alias("a"), F.max("root").alias("b")).where("a != b").select("region")
@@ -118,15 +132,16 @@ def join_alike(documents: DataFrame) -> DataFrame:
             return roots
         number = F.row_number().over(Window.partitionBy("region").orderBy(F.xxhash64("point", "region"), "point"))
         chosen = labelled.withColumn("number", number).where(F.col("number") <= PIVOTS)
-        pivots = chosen.select("region", F.col("point").alias("next"), F.col("root").alias("next_root"), F.col("distance").alias("next_distance"), F.col("pivot").alias("next_pivot"))
-        near = (F.col("pivot") != F.col("next_pivot")) | (F.abs(F.col("distance") - F.col("next_distance")) <= 1 - PERCENT / 100 + 1e-9)
-        pairs = labelled.join(pivots, "region").where((F.col("root") != F.col("next_root")) & near)
-        pairs = pairs.select(F.greatest("point", "next").alias("point"), F.least("point", "next").alias("pivot")).distinct()
+        pivots = chosen.select("region", *(F.col(c).alias(f"next_{c}") for c in ("point", "root", "size", "room", "pivot", "distance")))
+        apart = (F.col("pivot") == F.col("next_pivot")) & (F.abs(F.col("distance") - F.col("next_distance")) > 1 - PERCENT / 100 + 1e-9)
+        pairs = labelled.join(pivots, "region").where((F.col("root") != F.col("next_root")) & ~F.coalesce(apart, F.lit(False)))
+        pairs = pairs.where(may_link("size", "room", "next_size", "next_room"))
+        pairs = pairs.select(F.greatest("point", "next_point").alias("point"), F.least("point", "next_point").alias("pivot")).distinct()
         more = saved(distances(pairs, texts).where(F.col("distance") <= 1 - PERCENT / 100), "distances")
         if not more.isEmpty():
             links = links.unionByName(more)
             roots = components(links)
-        open_members = labelled.select("region", "point", "distance", "pivot").join(pivots.select("region", F.col("next").alias("point")), ["region", "point"], "left_anti")
+        open_members = labelled.drop("root").join(pivots.select("region", F.col("next_point").alias("point")), ["region", "point"], "left_anti")
 
 
 def near_duplicate_groups(documents: DataFrame) -> DataFrame:
@@ -203,10 +218,11 @@ def _region_rows(order: Broadcast, parts: Broadcast, batches: Iterator[pa.Record
                 first = np.argsort(order.value[cell], kind="stable")[: missing + 1]
                 split = parts.value[cell[first]]
                 part = np.where(split > 1, 1 + np.uint64(point & (1 << 62) - 1) % split.astype(np.uint64), 0).astype(np.int32)
-                rows.append((shingles[first].view(np.int64), np.full(len(first), point), part))
+                size = np.full(len(first), len(shingles), np.int32)
+                rows.append((shingles[first].view(np.int64), np.full(len(first), point), size, size - np.arange(len(first), dtype=np.int32), part))
                 waiting += len(first)
             if rows and (waiting > 200_000 or k == batch.num_rows - 1):
-                yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(c)) for c in zip(*rows, strict=True)], ["region", "point", "part"])
+                yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(c)) for c in zip(*rows, strict=True)], ["region", "point", "size", "room", "part"])
                 rows, waiting = [], 0
 
 
