@@ -29,18 +29,20 @@ from collections.abc import Iterator
 from functools import partial
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from fleetline.llm.tables import saved
+from fleetline.llm.tables import bucketed, saved
 from fleetline.llm.words import WHITE_SPACE, mix, split_words, text_chunks, windows
 
 SHINGLE_WORDS = 5
 PERCENT = 75
 #: Cells of the shingle counts by which shingles are ordered; it bounds what is sent to the workers.
 CELLS = 1 << 20
+FILTER_BYTES = 8 << 20
 #: Texts of a region's part, and pivots of a region in each later round.
 PART_TEXTS = 10_000
 PIVOTS = 32
@@ -53,13 +55,13 @@ def shingle_table(documents: DataFrame) -> DataFrame:
 
 def region_members(documents: DataFrame) -> DataFrame:
     """Points of regions with more than one: region, point, pivot, and size and room of both (see ``may_link``)."""
-    cells = documents.select("text").mapInArrow(_cell_counts, "cell int, n long").groupBy("cell").agg(F.sum("n").alias("n"))
+    cells = documents.select("text").mapInArrow(_common_cells, "cell int, n long").groupBy("cell").agg(F.sum("n").alias("n")).toArrow()
+    cell, n = cells.column("cell").to_numpy(), cells.column("n").to_numpy()
+    usual = n[cell < 0].sum() / CELLS
     counts = np.zeros(CELLS)
-    for batch in cells.toArrow().to_batches():
-        counts[batch.column(0).to_numpy()] = batch.column(1).to_numpy()
-    common = counts / max(1.0, counts.mean())
-    order = documents.sparkSession.sparkContext.broadcast(np.floor(np.log2(np.maximum(common, 1))).astype(np.uint8))
-    parts = documents.sparkSession.sparkContext.broadcast((1 + np.maximum(counts - 2 * counts.mean(), 0) // PART_TEXTS).astype(np.int32))
+    counts[cell[cell >= 0]] = n[cell >= 0]
+    order = documents.sparkSession.sparkContext.broadcast(np.floor(np.log2(np.maximum(counts / max(1.0, usual), 1))).astype(np.uint8))
+    parts = documents.sparkSession.sparkContext.broadcast((1 + np.maximum(counts - 2 * usual, 0) // PART_TEXTS).astype(np.int32))
     members = documents.select("text").mapInArrow(partial(_region_rows, order, parts), "region long, point long, size int, room int, part int")
 
     def with_pivot(rows: DataFrame, *keys: str) -> DataFrame:
@@ -113,11 +115,29 @@ def components(links: DataFrame) -> DataFrame:
 
 def join_alike(documents: DataFrame) -> DataFrame:
     """Links that join all alike texts: rows of (point, root), for points with any link."""
-    members = saved(region_members(documents), "regions")
+    members = region_members(documents)
+    with bucketed(texts_of(documents, members), "point") as texts:
+        return _join_regions(members, texts)
+
+
+def texts_of(documents: DataFrame, members: DataFrame) -> DataFrame:
+    """point and a text of it, for all points of ``members``.
+
+    A filter of fixed size tells most other texts apart before any is shuffled.
+    """
+    place = F.pmod("point", F.lit(8 * FILTER_BYTES))
+    chunk = 1 << 16
+    places = members.select(F.floor(place / (8 * chunk)).alias("chunk"), (place % (8 * chunk)).alias("bit")).distinct()
+    bits = np.zeros((-(-FILTER_BYTES // chunk), chunk), np.uint8)
+    for part in places.groupBy("chunk").applyInPandas(lambda own: _bits(chunk, own), "chunk long, bits binary").toLocalIterator():
+        bits[part.chunk] = np.frombuffer(part.bits, np.uint8)
+    wanted = documents.sparkSession.sparkContext.broadcast(bits.ravel())
+    texts = documents.select("text").mapInArrow(partial(_texts, wanted), "point long, text string")
+    return texts.groupBy("point").agg(F.first("text").alias("text")).join(members.select("point").distinct(), "point", "left_semi")
+
+
+def _join_regions(members: DataFrame, texts: DataFrame) -> DataFrame:
     pairs = members.where(F.col("point") != F.col("pivot")).where(may_link("size", "room", "pivot_size", "pivot_room")).select("point", "pivot").distinct()
-    points = members.select("point").distinct()
-    texts = documents.select("text").mapInArrow(_texts, "point long, text string")
-    texts = saved(texts.join(points, "point", "left_semi").dropDuplicates(["point"]), "texts")
     found = saved(distances(pairs, texts), "distances")
     links = found.where(F.col("distance") <= 1 - PERCENT / 100)
     roots = components(links)
@@ -195,14 +215,14 @@ def _points(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([batch.column("doc_id"), *(pa.array([r[k] for r in rows], pa.int64()) for k in (0, 1))], ["doc_id", "n_shingles", "point"])
 
 
-def _cell_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _common_cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Cells that a task's texts use clearly more than others, and under -1 all uses of cells."""
     counts = np.zeros(CELLS, np.int64)
     for batch in batches:
         for _, shingles in _sets(batch):
             np.add.at(counts, (shingles % np.uint64(CELLS)).astype(np.int64), 1)
-    used = np.flatnonzero(counts)
-    for part in np.array_split(used, -(-len(used) // 100_000)) if len(used) else ():
-        yield pa.RecordBatch.from_arrays([pa.array(part, pa.int32()), pa.array(counts[part], pa.int64())], ["cell", "n"])
+    used = np.flatnonzero(counts > 1 + counts.mean() + 4 * np.sqrt(counts.mean()))
+    yield pa.RecordBatch.from_arrays([pa.array(np.append(used, -1), pa.int32()), pa.array(np.append(counts[used], counts.sum()), pa.int64())], ["cell", "n"])
 
 
 def _region_rows(order: Broadcast, parts: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -226,14 +246,20 @@ def _region_rows(order: Broadcast, parts: Broadcast, batches: Iterator[pa.Record
                 rows, waiting = [], 0
 
 
-def _texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _bits(size: int, rows: pd.DataFrame) -> pd.DataFrame:
+    bits = np.zeros(8 * size, bool)
+    bits[rows["bit"]] = True
+    return pd.DataFrame({"chunk": rows["chunk"].iloc[:1], "bits": [np.packbits(bits, bitorder="little").tobytes()]})
+
+
+def _texts(wanted: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Texts whose point passes the filter, each point once in a batch."""
     for batch in batches:
-        points, rows = [], []
+        found: dict[int, int] = {}
         for k, shingles in _sets(batch):
-            if len(shingles):
-                points.append(_point(shingles))
-                rows.append(k)
-        yield pa.RecordBatch.from_arrays([pa.array(points, pa.int64()), batch.column("text").take(pa.array(rows, pa.int64()))], ["point", "text"])
+            if len(shingles) and wanted.value[(place := (point := _point(shingles)) % (8 * FILTER_BYTES)) >> 3] >> (place & 7) & 1:
+                found.setdefault(point, k)
+        yield pa.RecordBatch.from_arrays([pa.array(found, pa.int64()), batch.column("text").take(pa.array(found.values(), pa.int64()))], ["point", "text"])
 
 
 def _measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
