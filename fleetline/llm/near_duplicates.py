@@ -41,7 +41,7 @@ from fleetline.llm.words import WHITE_SPACE, mix, split_words, text_chunks, wind
 SHINGLE_WORDS = 5
 PERCENT = 75
 #: Cells of the shingle counts by which shingles are ordered; it bounds what is sent to the workers.
-CELLS = 1 << 20
+CELLS = 1 << 25
 FILTER_BYTES = 8 << 20
 #: Texts of a region's part, and pivots of a region in each later round.
 PART_TEXTS = 10_000
@@ -56,13 +56,11 @@ def shingle_table(documents: DataFrame) -> DataFrame:
 def region_members(documents: DataFrame) -> DataFrame:
     """Points of regions with more than one: region, point, pivot, and size and room of both (see ``may_link``)."""
     cells = documents.select("text").mapInArrow(_common_cells, "cell int, n long").groupBy("cell").agg(F.sum("n").alias("n")).toArrow()
+    cells = cells.sort_by("cell")
     cell, n = cells.column("cell").to_numpy(), cells.column("n").to_numpy()
     usual = n[cell < 0].sum() / CELLS
-    counts = np.zeros(CELLS)
-    counts[cell[cell >= 0]] = n[cell >= 0]
-    order = documents.sparkSession.sparkContext.broadcast(np.floor(np.log2(np.maximum(counts / max(1.0, usual), 1))).astype(np.uint8))
-    parts = documents.sparkSession.sparkContext.broadcast((1 + np.maximum(counts - 2 * usual, 0) // PART_TEXTS).astype(np.int32))
-    members = documents.select("text").mapInArrow(partial(_region_rows, order, parts), "region long, point long, size int, room int, part int")
+    common = documents.sparkSession.sparkContext.broadcast((cell[cell >= 0], n[cell >= 0], usual))
+    members = documents.select("text").mapInArrow(partial(_region_rows, common, PART_TEXTS), "region long, point long, size int, room int, part int")
 
     def with_pivot(rows: DataFrame, *keys: str) -> DataFrame:
         group = Window.partitionBy(*keys)
@@ -70,6 +68,11 @@ def region_members(documents: DataFrame) -> DataFrame:
         rows = rows.withColumn("pivot", F.min("point").over(group)).withColumn("last", F.max("point").over(group))
         return rows.where("part > 0 or pivot != last").select("region", "part", "point", "size", "room", "pivot", of_pivot("size"), of_pivot("room"))
 
+    by_size = Window.partitionBy("region", "part").orderBy("size")
+    most = F.floor((100 + PERCENT) * F.col("room") / PERCENT) - F.col("size")
+    # The largest partner that a member can have; one without any in its region is left out at once.
+    members = members.withColumns({"next": F.lead("size").over(by_size), "reach": F.max(most).over(by_size.rowsBetween(Window.unboundedPreceding, -1))})
+    members = members.where((F.col("part") > 0) | (F.col("next") <= most) | (F.col("reach") >= F.col("size"))).drop("next", "reach")
     members = saved(with_pivot(members, "region", "part"), "region-members")
     of_parts = members.where("part > 0 and point = pivot").select("region", F.lit(0).alias("part"), "point", "size", "room").distinct()
     return members.unionByName(with_pivot(of_parts, "region")).drop("part")
@@ -216,27 +219,35 @@ def _points(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _common_cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Cells that a task's texts use clearly more than others, and under -1 all uses of cells."""
-    counts = np.zeros(CELLS, np.int64)
+    """Cells that several different texts of a task use, and under -1 all uses of cells."""
+    counts, total, seen = np.zeros(CELLS, np.uint16), 0, set()
     for batch in batches:
         for _, shingles in _sets(batch):
-            np.add.at(counts, (shingles % np.uint64(CELLS)).astype(np.int64), 1)
-    used = np.flatnonzero(counts > 1 + counts.mean() + 4 * np.sqrt(counts.mean()))
-    yield pa.RecordBatch.from_arrays([pa.array(np.append(used, -1), pa.int32()), pa.array(np.append(counts[used], counts.sum()), pa.int64())], ["cell", "n"])
+            if len(shingles) and (point := _point(shingles)) not in seen:
+                seen.add(point)
+                cell = np.unique((shingles % np.uint64(CELLS)).astype(np.int64))
+                counts[cell] += counts[cell] < 65535
+                total += len(cell)
+    used = np.flatnonzero(counts > 1 + total / CELLS)
+    yield pa.RecordBatch.from_arrays([pa.array(np.append(used, -1), pa.int32()), pa.array(np.append(counts[used], total), pa.int64())], ["cell", "n"])
 
 
-def _region_rows(order: Broadcast, parts: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _region_rows(common: Broadcast, part_texts: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """A row for each region that a text's point is copied to; equal sets of a batch count once."""
+    cells, uses, usual = common.value
     for batch in batches:
         seen, rows, waiting = set(), [], 0
         for k, shingles in _sets(batch):
             if len(shingles) and (point := _point(shingles)) not in seen:
                 seen.add(point)
                 cell = (shingles % np.uint64(CELLS)).astype(np.int64)
+                at = np.minimum(np.searchsorted(cells, cell), max(0, len(cells) - 1))
+                count = np.where(cells[at] == cell, uses[at], 0) if len(cells) else np.zeros(len(cell))
                 missing = len(shingles) - -(-PERCENT * len(shingles) // 100)
                 # Sets are sorted by hash, and so are shingles that are equally common.
-                first = np.argsort(order.value[cell], kind="stable")[: missing + 1]
-                split = parts.value[cell[first]]
+                level = np.floor(np.log2(np.maximum(count / max(1.0, usual), 1)))
+                first = np.argsort(level, kind="stable")[: missing + 1]
+                split = (1 + np.maximum(count[first] - 2 * usual, 0) // part_texts).astype(np.int64)
                 part = np.where(split > 1, 1 + np.uint64(point & (1 << 62) - 1) % split.astype(np.uint64), 0).astype(np.int32)
                 size = np.full(len(first), len(shingles), np.int32)
                 rows.append((shingles[first].view(np.int64), np.full(len(first), point), size, size - np.arange(len(first), dtype=np.int32), part))
