@@ -55,11 +55,12 @@ def shingle_table(documents: DataFrame) -> DataFrame:
 
 def region_members(documents: DataFrame) -> DataFrame:
     """Points of regions with more than one: region, point, pivot, and size and room of both (see ``may_link``)."""
-    cells = documents.select("text").mapInArrow(_common_cells, "cell int, n long").groupBy("cell").agg(F.sum("n").alias("n")).toArrow()
+    cells = documents.select("text").mapInArrow(_common_cells, "cell int, n long").groupBy("cell").agg(F.sum("n").alias("n")).where("cell < 0 or n > 3").toArrow()
     cells = cells.sort_by("cell")
     cell, n = cells.column("cell").to_numpy(), cells.column("n").to_numpy()
     usual = n[cell < 0].sum() / CELLS
-    common = documents.sparkSession.sparkContext.broadcast((cell[cell >= 0], n[cell >= 0], usual))
+    above = (cell >= 0) & (n >= 2 * usual)
+    common = documents.sparkSession.sparkContext.broadcast((cell[above].astype(np.int64), n[above], usual))
     members = documents.select("text").mapInArrow(partial(_region_rows, common, PART_TEXTS), "region long, point long, size int, room int, part int")
 
     def with_pivot(rows: DataFrame, *keys: str) -> DataFrame:
