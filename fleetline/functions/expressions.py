@@ -16,12 +16,12 @@ ColumnLike = Column | str
 
 # Leading or trailing Unicode space separators (U+0020, no-break space and the
 # other Zs characters). Tabs are not space separators and are kept.
-_EDGE_SPACES = r"^\p{Zs}+|\p{Zs}+$"
+_EDGE_SPACES = r"^\p{Zs}+|\p{Zs}+\z"
 
 # Plain decimal numbers, optionally signed, with an optional exponent.
-_NUMBER = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+_NUMBER = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 
-_EIGHT_DIGITS = r"^[0-9]{8}$"
+_EIGHT_DIGITS = r"^[0-9]{8}\z"
 
 
 def _col(c: ColumnLike) -> Column:

@@ -185,6 +185,6 @@ def apply_snapshot(
     return closed.unionByName(touched)
 
 
-def newest_valid_from(history: DataFrame) -> Column:
-    """Scalar subquery: the latest version start in a history."""
-    return history.select(F.max(VALID_FROM)).scalar()
+def newest_change(history: DataFrame) -> Column:
+    """Scalar subquery: the latest start or end of a version in a history."""
+    return history.select(F.greatest(F.max(VALID_FROM), F.max(VALID_TO))).scalar()

@@ -13,13 +13,7 @@ from pyspark.sql import functions as F
 from fleetline.functions.expressions import rounded, safe_pct
 from fleetline.functions.rules import brand_tier
 from fleetline.operators.relational import conditional_count, rounded_avg, value_distribution
-from fleetline.plans.models import (
-    DIM_BRAND_SQL,
-    FCT_VEHICLE_REGISTRATION_SQL,
-    FIRST_REGISTRATION_YEAR,
-    INT_VEHICLE_ENRICHED_SQL,
-    REFERENCE_DATE,
-)
+from fleetline.plans.models import (FIRST_REGISTRATION_YEAR, REFERENCE_DATE)
 from fleetline.plans.staging import STG_BODY_SQL, STG_FUEL_SQL, STG_VEHICLES_SQL
 
 BEV_SHARE_METRIC = "bev_share_new_registrations"
@@ -262,13 +256,7 @@ from ({source}) group by {col}
 
 
 FUEL_TYPE_DISTRIBUTION_SQL = _distribution_sql(STG_FUEL_SQL, "fuel_type", "rows")
-POWERTRAIN_DISTRIBUTION_SQL = _distribution_sql(INT_VEHICLE_ENRICHED_SQL, "powertrain_class", "vehicles")
-REGISTRATION_YEAR_DISTRIBUTION_SQL = _distribution_sql(INT_VEHICLE_ENRICHED_SQL, "nl_registration_year", "vehicles")
 
-HYBRID_CLASS_CROSSCHECK_SQL = f"""
-select powertrain_class, hybrid_class, count(*)::bigint as vehicles
-from ({INT_VEHICLE_ENRICHED_SQL}) group by all
-"""
 
 FANOUT_PROFILE_SQL = f"""
 with v as ({STG_VEHICLES_SQL}), f as ({STG_FUEL_SQL}),
@@ -294,97 +282,3 @@ t as (
 )
 select *, round(100.0::double * without_body / nullif(vehicles, 0), 2) as gap_pct from t
 """
-
-RECONCILE_POWERTRAIN_SQL = f"""
-with e as ({INT_VEHICLE_ENRICHED_SQL}),
-f as (select * from ({STG_FUEL_SQL}) where licence_plate in (select licence_plate from e))
-select
-  (select count(*) from e where powertrain_class = 'FCEV')::bigint as fcev_vehicles,
-  (select count(*) from f where fuel_type = 'Waterstof')::bigint as hydrogen_rows,
-  (select count(distinct licence_plate) from f where fuel_type = 'Waterstof')::bigint as hydrogen_vehicles,
-  (select count(*) from e where powertrain_class in ('BEV', 'Hybrid / PHEV', 'FCEV'))::bigint as electric_class_vehicles,
-  (select count(*) from f where fuel_type = 'Elektriciteit')::bigint as electric_rows,
-  (select count(distinct licence_plate) from f where fuel_type = 'Elektriciteit')::bigint as electric_vehicles
-"""
-
-SCOPE_MATCHED_SHARE_SQL = f"""
-with f as (select * from ({FCT_VEHICLE_REGISTRATION_SQL}) where nl_registration_year between 2010 and 2026),
-y as (
-  select nl_registration_year as registration_year, count(*)::bigint as vehicles,
-    count(*) filter (where powertrain_class = 'BEV') as bev,
-    count(*) filter (where is_import = false)::bigint as domestic_vehicles,
-    count(*) filter (where is_import = false and powertrain_class = 'BEV') as bev_domestic
-  from f group by 1
-),
-p as (select distinct registration_year::bigint as registration_year, value_pct
-      from published_shares where metric = 'bev_share_new_registrations')
-select y.registration_year, vehicles, round(100.0::double * bev / nullif(vehicles, 0), 2) as bev_share_pct,
-  domestic_vehicles, round(100.0::double * bev_domestic / nullif(domestic_vehicles, 0), 2) as bev_share_domestic_pct,
-  p.value_pct as published_pct,
-  round(p.value_pct - round(100.0::double * bev_domestic / nullif(domestic_vehicles, 0), 2), 2) as gap_pp
-from y left join p using (registration_year)
-"""
-
-MONTHLY_REGISTRATIONS_SQL = f"""
-select nl_registration_month, powertrain_class, count(*)::bigint as vehicles
-from ({FCT_VEHICLE_REGISTRATION_SQL}) group by all
-"""
-
-BRAND_YEAR_BEV_SHARE_SQL = f"""
-select brand, nl_registration_year, count(*)::bigint as vehicles,
-  count(*) filter (where powertrain_class = 'BEV')::bigint as bev_vehicles,
-  round(100.0::double * count(*) filter (where powertrain_class = 'BEV') / count(*), 2) as bev_share_pct
-from ({FCT_VEHICLE_REGISTRATION_SQL}) where brand is not null group by all
-"""
-
-BRAND_TIER_YEAR_MIX_SQL = f"""
-select d.brand_tier, f.nl_registration_year, f.powertrain_class, count(*)::bigint as vehicles,
-  count(distinct f.brand)::bigint as brands
-from ({FCT_VEHICLE_REGISTRATION_SQL}) f join ({DIM_BRAND_SQL}) d on f.brand = d.brand
-group by all
-"""
-
-APK_EXPIRED_BY_BRAND_SQL = f"""
-select brand, count(*)::bigint as vehicles, count(*) filter (where apk_expired)::bigint as expired,
-  count(*) filter (where apk_expired is null)::bigint as unknown,
-  round(100.0::double * count(*) filter (where apk_expired) / count(*), 2) as expired_pct
-from ({INT_VEHICLE_ENRICHED_SQL}) where brand is not null group by brand
-"""
-
-IMPORT_SHARE_BY_YEAR_SQL = f"""
-select nl_registration_year, count(*)::bigint as vehicles, count(*) filter (where is_import)::bigint as imports,
-  count(*) filter (where is_import is null)::bigint as unknown,
-  round(100.0::double * count(*) filter (where is_import) / count(*), 2) as import_share_pct
-from ({FCT_VEHICLE_REGISTRATION_SQL}) group by 1
-"""
-
-VEHICLE_AGE_PROFILE_SQL = f"""
-select vehicle_age_years, powertrain_class, count(*)::bigint as vehicles,
-  round(sum(catalogue_price_eur)::double / count(catalogue_price_eur), 0) as avg_catalogue_price_eur
-from ({FCT_VEHICLE_REGISTRATION_SQL}) group by all
-"""
-
-BRAND_RANKING_SQL = f"""
-select row_number() over (order by total_vehicles desc, brand)::bigint as position, brand, total_vehicles, brand_tier
-from ({DIM_BRAND_SQL})
-"""
-
-INSPECTION_DUE_BY_MONTH_SQL = f"""
-select date_trunc('month', apk_expiry_date)::date as expiry_month, powertrain_class, count(*)::bigint as vehicles
-from ({INT_VEHICLE_ENRICHED_SQL})
-where apk_expiry_date >= DATE '2026-07-31' and apk_expiry_date < DATE '2027-07-31'
-group by all
-"""
-
-REGISTRATION_LAG_PROFILE_SQL = f"""
-with b as (
-  select case when d is null then 'unknown' when d < 0 then 'before admission' when d = 0 then 'same day'
-              when d <= 60 then '1-60 days' when d <= 365 then '61-365 days' when d <= 1095 then '1-3 years'
-              else 'over 3 years' end as lag_bucket, is_import
-  from (select date_diff('day', first_admission_date, first_nl_registration_date) as d, is_import
-        from ({INT_VEHICLE_ENRICHED_SQL}))
-)
-select lag_bucket, count(*)::bigint as vehicles, count(*) filter (where is_import)::bigint as imports,
-  round(100.0::double * count(*) / sum(count(*)) over (), 2) as share_pct
-from b group by lag_bucket
-"""

@@ -250,14 +250,3 @@ def daily_refresh(
 
 
 # Reference SQL (DuckDB dialect): rows of each table a fresh build writes.
-def _fleet_build_sql() -> str:
-    tables = [
-        ("stg_vehicles", staging.STG_VEHICLES_SQL), ("stg_fuel", staging.STG_FUEL_SQL), ("stg_body", staging.STG_BODY_SQL),
-        ("int_fuel_by_vehicle", models.INT_FUEL_BY_VEHICLE_SQL), ("int_vehicle_enriched", models.INT_VEHICLE_ENRICHED_SQL),
-        ("dim_brand", models.DIM_BRAND_SQL), (FACT, models.FCT_VEHICLE_REGISTRATION_SQL),
-        ("mart_fleet_electrification", models.MART_FLEET_ELECTRIFICATION_SQL),
-    ]
-    return "\nunion all\n".join(f"select '{name}' as table_name, count(*)::bigint as rows from ({sql})" for name, sql in tables)
-
-
-FLEET_BUILD_SQL = _fleet_build_sql()

@@ -24,7 +24,6 @@ from fleetline.operators.quality import (
     source_freshness,
 )
 from fleetline.plans import staging
-from fleetline.plans.models import FCT_VEHICLE_REGISTRATION_SQL, MART_FLEET_ELECTRIFICATION_SQL
 from fleetline.plans.staging import STG_FUEL_SQL, _sql_clean, _sql_date, _sql_decimal, _sql_int, _sql_trim
 from fleetline.sources.register import PLATE, RUN_COL, last_run
 
@@ -232,16 +231,6 @@ where fuel_type is not null
 group by fuel_type
 """
 
-CHECK_REGISTRATION_YEAR_RANGE_SQL = f"""
-select licence_plate, nl_registration_year from ({FCT_VEHICLE_REGISTRATION_SQL})
-where nl_registration_year is null or nl_registration_year not between 1900 and 2100
-"""
-
-SHARES_SUM_CHECK_SQL = f"""
-select registration_year, round(sum(share_of_year_pct), 2) as total_share_pct
-from ({MART_FLEET_ELECTRIFICATION_SQL}) group by registration_year
-having abs(sum(share_of_year_pct) - 100) > 0.1
-"""
 
 SOURCE_FRESHNESS_SQL = """
 with t as (

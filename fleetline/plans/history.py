@@ -14,7 +14,7 @@ from fleetline.operators.history import (
     VALID_TO,
     apply_snapshot,
     build_history,
-    newest_valid_from,
+    newest_change,
     numbered_runs,
     state_transitions,
 )
@@ -46,13 +46,13 @@ def snap_vehicle_state(state: DataFrame, runs: DataFrame | None = None) -> DataF
 def history_step(history: DataFrame, state_of_run: DataFrame, run_ts: dt.datetime) -> DataFrame:
     """The history after one more run, for a scheduled refresh.
 
-    A run older than the newest version start, or a snapshot with two
+    A run older than the newest start or end of a version, or a snapshot with two
     different rows for one plate, fails the job while it runs.
     """
     current = snapshots(state_of_run).drop(RUN_COL)
     stepped = apply_snapshot(history, current, run_ts, KEY, TRACKED, UNTRACKED)
-    too_old = F.lit(run_ts).cast("timestamp") < newest_valid_from(history)
-    guard = F.when(too_old, F.raise_error(F.lit("run is older than the newest history version"))).otherwise(F.lit(True))
+    too_old = F.lit(run_ts).cast("timestamp") < newest_change(history)
+    guard = F.when(too_old, F.raise_error(F.lit("run is older than the newest change in the history"))).otherwise(F.lit(True))
     return stepped.where(guard).select(*HISTORY_COLUMNS)
 
 

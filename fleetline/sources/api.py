@@ -99,8 +99,8 @@ class PageFetchError(RuntimeError):
     """A page inside a paged read could not be fetched."""
 
 
-def paged_scan(pages: DataFrame, dataset: str, max_rows: int | None = 300000, max_attempts: int = MAX_ATTEMPTS) -> DataFrame:
-    """Records of one dataset in reading order, up to ``max_rows``.
+def paged_scan(pages: DataFrame, dataset: str, max_rows: int | None = None, max_attempts: int = MAX_ATTEMPTS) -> DataFrame:
+    """Records of one dataset in reading order, all of them or the first ``max_rows``.
 
     Before the records are returned, the offsets the read reaches are checked:
     one whose fetches ended in a final error, or that stayed unserved after

@@ -89,24 +89,39 @@ class PagedApiReader(DataSourceReader):
         self.url = options["url"]
         self.dataset = options.get("dataset", "records")
         self.page_size = int(options.get("page_size", 5000))
-        self.max_rows = int(options.get("max_rows", 300000))
+        self.max_rows = int(options["max_rows"]) if "max_rows" in options else None
+        self.readers = int(options.get("readers", 32))
         self.where = options.get("where")
         self.order = options.get("order", ":id")
         self.transport = options.get("transport", "fleetline.sources.paged_api:http_get")
         self.wait_cap = float(options.get("wait_cap_seconds", 60))
 
     def partitions(self):
+        if self.max_rows is None:
+            return [PagePartition(i, i * self.page_size) for i in range(self.readers)]
         pages = max(1, -(-self.max_rows // self.page_size))
         return [PagePartition(i, i * self.page_size) for i in range(pages)]
 
     def read(self, partition: PagePartition) -> Iterator[tuple]:
+        """The partition's page; without ``max_rows``, every page at its distance until one is short."""
+        if self.max_rows is not None:
+            yield from self.read_page(partition.offset, min(self.page_size, self.max_rows - partition.offset))
+            return
+        offset, full = partition.offset, True
+        while full:
+            for row in self.read_page(offset, self.page_size):
+                full = row[5] == 200 and len(json.loads(row[6])) == self.page_size
+                yield row
+            offset += self.readers * self.page_size
+
+    def read_page(self, offset: int, limit: int) -> Iterator[tuple]:
         transport = load_transport(self.transport)
-        params = {"$limit": min(self.page_size, self.max_rows - partition.offset), "$offset": partition.offset, "$order": self.order}
+        params = {"$limit": limit, "$offset": offset, "$order": self.order}
         if self.where:
             params["$where"] = self.where
         for attempt, (status, body, fetched_at) in enumerate(fetch_page(transport, self.url, params, self.wait_cap)):
-            page_id = partition.offset * MAX_ATTEMPTS + attempt
-            yield (page_id, self.dataset, partition.offset, params["$limit"], fetched_at, status, body)
+            page_id = offset * MAX_ATTEMPTS + attempt
+            yield (page_id, self.dataset, offset, params["$limit"], fetched_at, status, body)
 
 
 class PagedApiSource(DataSource):

@@ -129,7 +129,7 @@ def late_rows(scoped: DataFrame, all_rows: DataFrame, col: str = "datum_tenaamst
     return candidates.where(missed).select(run_col, PLATE, col, "watermark")
 
 
-def bounded_scan(df: DataFrame, order: str = "row_id", max_rows: int = 300000, offset: int = 0) -> DataFrame:
+def bounded_scan(df: DataFrame, order: str, max_rows: int, offset: int = 0) -> DataFrame:
     """Up to ``max_rows`` rows in stable ``order`` after skipping ``offset``, with a 0-based ``position``.
 
     Spark plans the sort with offset and limit as a top-k, so each task keeps

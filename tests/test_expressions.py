@@ -131,3 +131,10 @@ def test_utc_date_ignores_the_session_time_zone(spark):
             assert [r[0] for r in df.select(X.utc_date("t")).collect()] == [dt.date(2026, 7, 31)] * 2
     finally:
         spark.conf.set("spark.sql.session.timeZone", zone)
+
+
+def test_a_final_newline_is_text(spark):
+    row = spark.createDataFrame([("AUDI \n", "12\n", "20230101\n")], "a string, b string, c string").select(
+        X.clean_text("a").alias("a"), X.lenient_int("b").alias("b"), X.compact_date("c").alias("c")
+    )
+    assert tuple(row.first()) == ("AUDI \n", None, None)

@@ -119,3 +119,11 @@ def test_newest_run_reports_equal_a_join_with_the_earlier_history(spark):
     want_deletes = {(r["licence_plate"], r["h_valid_from"]) for r in joined.where(F.col("change") == "missing").collect()}
     got_deletes = {(r["licence_plate"], r["valid_from"]) for r in history.scd2_hard_deletes(st).collect()}
     assert got_deletes == want_deletes == {("E", R.RUN2.replace(tzinfo=None))}
+
+
+def test_step_refuses_a_run_before_the_last_closing(spark):
+    # Run 3 only closes B, so no version starts in it.
+    rows = [{"kenteken": p, "row_id": k, "_extracted_at": run} for run, plates in ((R.RUN1, "AB"), (R.RUN3, "A")) for k, p in enumerate(plates)]
+    built = history.snap_vehicle_state(state(spark, rows))
+    with pytest.raises((Py4JJavaError, PySparkException)):
+        history.history_step(built, state(spark, [{**rows[0], "_extracted_at": R.RUN2}]), R.RUN2).collect()

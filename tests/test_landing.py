@@ -127,10 +127,22 @@ def test_watermark_comes_from_the_recorded_runs(spark):
     landed, source, fuel, body = sample(spark)
     store = TableStore(spark, work_folder(spark, "test-marks"))
     first = counts(landing.ingest_run(store, landed, fuel, body, AT))
-    assert first["vehicles"] == 1 and landing.stored_watermark(store, "other") == "20260101"
+    assert first["vehicles"] == 1 and landing.stored_watermark(store, "run=9999") == "20260101"
     at2 = dt.datetime(2026, 8, 8, tzinfo=dt.timezone.utc)
     second = counts(landing.ingest_run(store, source, fuel, body, at2))
     assert second == {"vehicles": 2, "fuel": 2, "body": 1}
     assert landing.stored_watermark(store, landing.run_part(at2)) == "20260101"
     assert counts(landing.ingest_run(store, source, fuel, body, at2)) == second
     assert store.read("raw_vehicles").count() == 3
+
+
+def test_rerun_of_an_older_run_keeps_every_landed_row(spark):
+    car = lambda plate, day, row: {**R.CAR, "kenteken": plate, "datum_tenaamstelling": day, "row_id": row, "_extracted_at": R.RUN1}
+    store = TableStore(spark, work_folder(spark, "test-older-rerun"))
+    none = R.fuel(spark, []), R.body(spark, [])
+    rows = [car("A", "20260701", 1), car("B", "20260708", 2), car("C", "20260715", 3)]
+    for k, run in enumerate((R.RUN1, R.RUN2, R.RUN3)):
+        assert counts(landing.ingest_run(store, R.vehicles(spark, rows[: k + 1]), *none, run))["vehicles"] == 1
+    more = [*rows[:2], car("B2", "20260709", 4)]
+    assert counts(landing.ingest_run(store, R.vehicles(spark, more), *none, R.RUN2))["vehicles"] == 2
+    assert sorted(r.kenteken for r in store.read("raw_vehicles").collect()) == ["A", "B", "B2", "C"]

@@ -65,3 +65,12 @@ def test_retries_stop_after_five_attempts(spark):
     answers = iter([(429, None), (503, None), (200, "[]")])
     paged_api.fetch_page(lambda u, p: next(answers), "u", {"$offset": 0}, sleep=waits.append)
     assert waits == [2.0, 4.0]
+
+
+def test_every_page_is_read_without_a_limit(spark):
+    folder = work_folder(spark, "test-paged-all").removeprefix("file:")
+    save_pages(folder, {2 * k: [page(f"A{k}", f"B{k}")] for k in range(6)} | {12: [page("Z")], 14: [page()]})
+    paged_api.register(spark)
+    options = {"url": folder, "dataset": "vehicles", "page_size": "2", "readers": "2", "wait_cap_seconds": "0", "transport": "fleetline.sources.paged_api:replay_transport"}
+    fetched = spark.read.format("paged_json_api").options(**options).load()
+    assert api.paged_records(api.served_pages(fetched)).count() == 13
