@@ -31,11 +31,16 @@ SAMPLE_NODES = 200
 NODES_AT_ONCE = 5000
 
 #: Elements whose text never shows as running text.
-UNSEEN = frozenset("head script style template noscript iframe svg math object audio video canvas select textarea button".split())
+UNSEEN = frozenset("head title script style template noscript iframe svg object audio video canvas select textarea button".split())
+#: Elements that can stand in a head; any other one ends it, as its end tag may be left out.
+IN_HEAD = frozenset("base basefont bgsound head html link meta noframes noscript script style template title".split())
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 INLINE = frozenset(
     "a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd label mark meter nobr output progress q rp rt ruby s "
-    "samp small span strike strong sub sup time tt u var wbr".split()
+    "samp small span strike strong sub sup time tt u var wbr "
+    # Parts of a formula, which runs on in its sentence.
+    "math maction menclose merror mfenced mfrac mi mmultiscripts mn mo mover mpadded mphantom mprescripts mroot mrow ms mspace msqrt mstyle "
+    "msub msubsup msup mtable mtd mtext mtr munder munderover none semantics annotation annotation-xml".split()
 )
 #: What an opening tag closes if it is still open, and the elements that shield it.
 CLOSES = {"li": ({"li"}, {"ul", "ol"}), "dt": ({"dt", "dd"}, {"dl"}), "dd": ({"dt", "dd"}, {"dl"}), "option": ({"option"}, set())}
@@ -65,6 +70,8 @@ class Page(HTMLParser):
         self.close()
 
     def handle_starttag(self, tag, attrs):
+        if self.unseen and tag not in IN_HEAD:
+            self._end_head(tag == "body")
         if tag not in INLINE:
             self.block = None
             closes, shields = CLOSES.get(tag, ({"p"}, {"button", "table"}))
@@ -95,6 +102,8 @@ class Page(HTMLParser):
             self.block = None
 
     def handle_data(self, data):
+        if self.unseen and not data.isspace():
+            self._end_head(False)
         if self.unseen or not data:
             return
         if self.block is None:
@@ -114,6 +123,14 @@ class Page(HTMLParser):
         self.parents.append(parent)
         self.texts.append(text)
 
+    def _end_head(self, whole):
+        """Leave an open head, if nothing is open in it or if it ends as a whole."""
+        for k, x in enumerate(self.open):
+            if self.tags[x] == "head":
+                if whole or k == len(self.open) - 1:
+                    self._leave(k)
+                break
+
     def _leave(self, k):
         self.unseen -= sum(self.tags[x] in UNSEEN for x in self.open[k:])
         del self.open[k:]
