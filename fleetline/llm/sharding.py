@@ -6,7 +6,8 @@ old shard to each new one. In an old shard the rows are put in order of falling
 size, and each transfer takes the next stretch of that order, so a stretch ends
 between small rows and the new sizes come out near their capacities. The order
 is kept as a short table of first rows, which is enough to tell every row's new
-shard; only rows that change shard are rewritten.
+shard. Files that keep all their rows stay as they are; the rows of the others
+are written anew by shard, and a list names the files that make up each shard.
 """
 
 from __future__ import annotations
@@ -131,12 +132,21 @@ def with_slots(rows: DataFrame, n_rows: int) -> DataFrame:
     return rows.withColumn("number", number).join(starts, block).withColumn("slot", F.col("start") + F.col("number") - 1).drop("block", "start", "number")
 
 
-def rewrite_moved(documents: DataFrame, moves: DataFrame, n_rows: int, folder: str) -> None:
-    """Write the rows that change shard, with their columns, to ``shard=N`` folders; ``documents`` has old_shard."""
-    columns = row_columns()
-    extra = documents.select(F.struct(*(c for c in documents.columns if c != "old_shard")).alias("row"), "old_shard", "doc_id", "text")
-    moved = with_new_shard(extra.withColumns(columns).drop("text"), moves, n_rows).where("shard != old_shard")
-    moved.select("row.*", F.col("shard").alias("_shard")).write.partitionBy("_shard").parquet(folder)
+def write_shards(documents: DataFrame, moves: DataFrame, n_rows: int, folder: str) -> DataFrame:
+    """Write the rows of old shards that lose any, those that stay too, and list the files of each new shard: shard and path.
+
+    ``documents`` is read from files and has old_shard. Written rows keep their
+    columns; files of an old shard that loses none are listed where they lie.
+    """
+    losing = F.col("old_shard").isin([r.old_shard for r in moves.where("shard != old_shard").select("old_shard").distinct().collect()])
+    columns = [c for c in documents.columns if c != "old_shard"]
+    rows = documents.where(losing).select(F.struct(*columns).alias("row"), "old_shard", "doc_id", "text").withColumns(row_columns()).drop("text")
+    rows = with_new_shard(rows, moves, n_rows).select("row.*", F.col("shard").alias("_shard"))
+    rows.write.partitionBy("_shard").parquet(folder)
+    written = documents.sparkSession.read.schema(rows.schema).parquet(folder)
+    # Spark gives paths in URL form, in which a plus sign stands for itself.
+    path = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B"))).alias("path")
+    return written.select(F.col("_shard").alias("shard"), path).union(documents.where(~losing).select("old_shard", path)).distinct()
 
 
 def by_file(documents: DataFrame) -> DataFrame:
@@ -150,12 +160,15 @@ def by_file(documents: DataFrame) -> DataFrame:
 
 
 def balanced_shards(spark: SparkSession, data_dir: str, shards: int = SHARDS) -> DataFrame:
-    """Deal the documents table, from its present files, to shards of nearly equal bytes, and write the rows that move."""
+    """Deal the documents table, from its present files, to shards of nearly equal bytes, and write the shards.
+
+    The list of each shard's files is saved as ``shard-files`` in the work folder.
+    """
     documents = by_file(spark.read.parquet(f"{data_dir}/documents.parquet"))
     rows = saved(documents.withColumns(row_columns()).select("doc_id", "size", "text_crc32", "old_shard"), "document-sizes")
     n_rows, total = rows.agg(F.count("*"), F.coalesce(F.sum("size"), F.lit(0))).first()
     moves = saved(plan_moves(rows, [(total + k) // shards for k in range(shards)]), "shard-moves")
-    rewrite_moved(documents, moves, n_rows, work_folder(spark, "moved-documents"))
+    saved(write_shards(documents, moves, n_rows, work_folder(spark, "sharded-documents")), "shard-files")
     return with_slots(with_new_shard(rows, moves, n_rows), n_rows).select(
         "doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"), "old_shard"
     )
