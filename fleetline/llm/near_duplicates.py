@@ -32,6 +32,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 from pyspark import Broadcast
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -190,9 +191,26 @@ def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def keep_one_of_each(documents: DataFrame) -> DataFrame:
-    """Documents with one kept of each group, the one of least doc_id; documents without words all stay."""
-    groups = near_duplicate_groups(documents).where("doc_id != component_id").select(F.col("doc_id").alias("_copy")).distinct()
-    return documents.join(groups, F.col("doc_id") == F.col("_copy"), "left_anti")
+    """Documents with one row kept of each group, the first by doc_id (NULL last); documents without words all stay.
+
+    Rows are told apart by their place in the files they are read from, so that
+    repeated ids don't matter. Documents that don't come from files are saved first.
+    """
+    try:
+        rows = _with_places(documents)
+    except AnalysisException:
+        rows = _with_places(saved(documents, "documents"))
+    points = rows.select("_file", "_row", "doc_id", "text").mapInArrow(_points, "_file string, _row long, doc_id long, n_shingles long, point long")
+    points = saved(points.where("point is not null").drop("n_shingles"), "document-points")
+    order = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "_file", "_row")
+    firsts = points.groupBy("point").agg(F.min(order).alias("first")).join(join_alike(documents), "point", "left")
+    firsts = firsts.groupBy(F.coalesce("root", "point").alias("root")).agg(F.min("first").alias("first")).select("first._file", "first._row")
+    copies = points.select("_file", "_row").join(firsts, ["_file", "_row"], "left_anti")
+    return rows.join(copies, ["_file", "_row"], "left_anti").select(*documents.columns)
+
+
+def _with_places(documents: DataFrame) -> DataFrame:
+    return documents.select("*", F.col("_metadata.file_path").alias("_file"), F.col("_metadata.row_index").alias("_row"))
 
 
 def _sets(batch: pa.RecordBatch) -> Iterator[tuple[int, np.ndarray]]:
@@ -214,9 +232,11 @@ def _point(shingles: np.ndarray) -> int:
 
 
 def _points(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """n_shingles and point of each text, after the other columns."""
     for batch in batches:
         rows = [(len(s), _point(s) if len(s) else None) for _, s in _sets(batch)]
-        yield pa.RecordBatch.from_arrays([batch.column("doc_id"), *(pa.array([r[k] for r in rows], pa.int64()) for k in (0, 1))], ["doc_id", "n_shingles", "point"])
+        others = [c for c in batch.schema.names if c != "text"]
+        yield pa.RecordBatch.from_arrays([*map(batch.column, others), *(pa.array([r[k] for r in rows], pa.int64()) for k in (0, 1))], [*others, "n_shingles", "point"])
 
 
 def _common_cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

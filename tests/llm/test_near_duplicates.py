@@ -65,3 +65,11 @@ def test_one_of_each_group_stays(spark):
     kept = nd.keep_one_of_each(documents)
     assert kept.columns == documents.columns and sorted(str(r.doc_id) for r in kept.collect()) == ["1", "2", "4", "None"]
     assert nd.near_duplicate_groups(documents.limit(0)).count() == 0
+
+
+def test_one_row_stays_whatever_the_ids(spark, tmp_path):
+    # Made-up texts: a row landed twice, copies without an id, and one id on two texts of which one is a copy.
+    rows = [(1, "a b c d e f"), (1, "a b c d e f"), (None, "g h"), (None, "g h"), (5, "i j k"), (3, "i j k"), (5, "l m n"), (None, "l m n"), (6, None), (6, None)]
+    spark.createDataFrame(rows, "doc_id long, text string").write.parquet(f"{tmp_path}/documents")
+    kept = nd.keep_one_of_each(spark.read.parquet(f"{tmp_path}/documents")).collect()
+    assert sorted(map(str, map(tuple, kept))) == sorted(map(str, [(1, "a b c d e f"), (None, "g h"), (3, "i j k"), (5, "l m n"), (6, None), (6, None)]))
