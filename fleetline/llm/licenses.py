@@ -1,15 +1,17 @@
 """License notices in texts.
 
 Two searches share one reading of the words. Fixed phrases that name a license
-are located by word. And every sentence is compared with the notices that
-licenses ask to be kept, as sets of words: a notice is found where a sentence
-holds at least nine tenths of its words.
+are located by word. And the text is compared with the notices that licenses ask
+to be kept, as sets of words: a notice is found where a window, a run of words
+little longer than the notice, holds at least nine tenths of its words. Line
+ends and punctuation don't matter.
 
 The comparison is an exact set-similarity join. Words of the notices are ordered
-by how often the documents use them, rarest first. A sentence can only hold
-enough of a notice if it has one of the notice's first few words in that order,
-enough words in all, and enough words after the first shared one on both sides.
-Only pairs that pass are compared in full.
+by how often the documents use them, rarest first. Texts are cut into blocks that
+overlap by the longest window, so each window lies whole in one. A block can only
+hold enough of a notice if it has one of the notice's first few words in that
+order, enough words in all, and enough words after the first shared one on both
+sides. Only in pairs that pass is every window compared.
 """
 
 from __future__ import annotations
@@ -22,6 +24,8 @@ from pyspark.sql import functions as F
 from fleetline.llm.tables import let, saved
 
 CONTAINMENT = 0.9
+#: Words that a window has beyond the notice's own number, for others that stand between them.
+SPARE_WORDS = 20
 
 PHRASES = {"gnu general public license": "gpl", "apache license": "apache", "cc by": "cc-by", "mit license": "mit"}
 
@@ -43,7 +47,6 @@ NOTICES = {
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 _WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 _BETWEEN = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
-_SENTENCE_END = r"\n|(?<=[.;!?])[\x20\x09-\x0D]"
 
 
 def words_of(text: Column) -> Column:
@@ -67,9 +70,11 @@ def phrase_places(text: Column, phrases: dict[str, str] = PHRASES) -> Column:
 
 
 def find_notices(documents: DataFrame, notices: dict[str, str] = NOTICES, containment: float = CONTAINMENT) -> DataFrame:
-    """Notices held by a sentence: doc_id, text_key (hash of the text), label and the share of the notice's words."""
+    """Notices held by a window: doc_id, text_key (hash of the text), label and the share of the notice's words."""
     spark = documents.sparkSession
     sets = {label: sorted(set(_plain_words(text))) for label, text in notices.items()}
+    windows = {label: len(_plain_words(text)) + SPARE_WORDS for label, text in notices.items()}
+    longest = max(windows.values())
     known = sorted({w for s in sets.values() for w in s})
     uses = documents.select(F.explode(words_of(F.col("text"))).alias("word")).where(F.col("word").isin(*known)).groupBy("word").count()
     counts = dict(uses.collect())
@@ -77,22 +82,25 @@ def find_notices(documents: DataFrame, notices: dict[str, str] = NOTICES, contai
     index = []
     for label, own in sets.items():
         ranked, needed = sorted(own, key=order.index), math.ceil(containment * len(own) - 1e-9)
-        index += [(w, label, k, len(own), needed, own) for k, w in enumerate(ranked[: len(own) - needed + 1])]
-    table = spark.createDataFrame(index, "word string, label string, rank int, n_notice int, needed int, notice array<string>")
+        index += [(w, label, k, len(own), needed, own, windows[label]) for k, w in enumerate(ranked[: len(own) - needed + 1])]
+    table = spark.createDataFrame(index, "word string, label string, rank int, n_notice int, needed int, notice array<string>, window int")
     first_words = F.array(*map(F.lit, sorted({w for w, *_ in index})))
 
-    sentences = documents.select("doc_id", F.xxhash64("text").alias("text_key"), F.posexplode(F.split("text", _SENTENCE_END)).alias("sentence", "part"))
-    sentences = sentences.select("doc_id", "text_key", "sentence", words_of(F.col("part")).alias("words")).where(F.arrays_overlap("words", first_words))
+    starts = lambda words: F.sequence(F.lit(0), F.floor(F.size(words) / longest).cast("int"))
+    cut = lambda words: F.transform(starts(words), lambda k: F.slice(words, k * longest + 1, 2 * longest))
+    blocks = documents.select("doc_id", F.xxhash64("text").alias("text_key"), F.explode(let(words_of(F.col("text")), cut)).alias("words"))
+    blocks = blocks.where(F.arrays_overlap("words", first_words))
     # The intersection keeps the order of its first side: rarest first.
-    ranked = sentences.select("doc_id", "text_key", "sentence", F.array_intersect(F.array(*map(F.lit, order)), "words").alias("ranked"))
+    ranked = blocks.select("doc_id", "text_key", "words", F.array_intersect(F.array(*map(F.lit, order)), "words").alias("ranked"))
     pairs = (
         ranked.select("*", F.posexplode("ranked").alias("place", "word"))
         .join(F.broadcast(table), "word")
         .where((F.size("ranked") >= F.col("needed")) & (F.least(F.size("ranked") - F.col("place"), F.col("n_notice") - F.col("rank")) >= F.col("needed")))
     )
-    shared = F.size(F.array_intersect("ranked", "notice"))
+    held = lambda start: F.size(F.array_intersect("notice", F.slice("words", start, F.col("window"))))
     return (
-        pairs.withColumn("shared", shared)
+        pairs.where(F.size(F.array_intersect("ranked", "notice")) >= F.col("needed"))
+        .withColumn("shared", F.array_max(F.transform(F.sequence(F.lit(1), F.size("words")), held)))
         .where("shared >= needed")
         .groupBy("doc_id", "text_key", "label")
         .agg(F.max(F.col("shared") / F.col("n_notice")).alias("share"))

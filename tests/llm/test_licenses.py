@@ -1,8 +1,9 @@
 """License search against a plain search word by word."""
 
 import re
+import textwrap
 
-from fleetline.llm.licenses import CONTAINMENT, NOTICES, PHRASES, find_licenses
+from fleetline.llm.licenses import CONTAINMENT, NOTICES, PHRASES, SPARE_WORDS, find_licenses, find_notices
 
 SCHEMA = "doc_id long, text string, labels string"
 
@@ -16,9 +17,9 @@ def plain_search(text):
     own = words(text)
     places = [(k, label) for p, label in PHRASES.items() for k in range(len(own)) if own[k : k + len(p.split())] == p.split()]
     shares = {}
-    for part in re.split(r"\n|(?<=[.;!?])[\x20\x09-\x0D]", text or ""):
-        for label, notice in NOTICES.items():
-            share = len(set(words(part)) & set(words(notice))) / len(set(words(notice)))
+    for label, notice in NOTICES.items():
+        for k in range(len(own)):
+            share = len(set(own[k : k + len(words(notice)) + SPARE_WORDS]) & set(words(notice))) / len(set(words(notice)))
             if share >= CONTAINMENT - 1e-9:
                 shares[label] = max(share, shares.get(label, 0))
     starts, base = [k for k, _ in places], {label for _, label in places}
@@ -37,5 +38,12 @@ def test_matches_a_plain_search(spark):
     assert sorted([(r[0], *r[1:-1], round(r[-1], 6)) for r in got], key=order) == sorted([(k, *plain_search(t)) for k, t, _ in rows], key=order)
 
 
+def test_every_notice_is_found_in_its_own_wording(spark):
+    # Made-up files: each notice on one line, and wrapped as a comment after other text.
+    texts = [(label, f(n)) for label, n in NOTICES.items() for f in (str, lambda n: "code " * 70 + "\n" + textwrap.fill(n, 40, initial_indent=" * ", subsequent_indent=" * "))]
+    found = find_notices(spark.createDataFrame([(k, t) for k, (_, t) in enumerate(texts)], "doc_id long, text string")).collect()
+    assert {(k, label, 1.0) for k, (label, _) in enumerate(texts)} <= {(r.doc_id, r.label, r.share) for r in found}
+
+
 def test_empty_table(spark):
     assert find_licenses(spark.createDataFrame([], SCHEMA)).count() == 0
