@@ -43,7 +43,7 @@ def text_counts(documents: DataFrame) -> DataFrame:
 
 def style_failure() -> Column:
     """True for a document whose symbols, line repeats or word lengths are unusual for prose."""
-    mean = F.col("word_chars") / F.col("n_words")
+    mean = F.try_divide("word_chars", "n_words")
     return F.coalesce((F.col("n_symbols") > 0.1 * F.col("n_words")) | (F.col("n_dup_lines") > 0) | ~mean.between(3, 12), F.lit(False))
 
 

@@ -46,5 +46,12 @@ def test_only_failing_documents_of_bad_hosts_go(spark):
     assert all(kept[r[0]] for r in rows[200:700]) and kept[9000] and kept[9001] and not kept[9002]
 
 
+def test_documents_without_words_are_judged(spark):
+    good = " ".join(f"word{k}" for k in range(30))
+    texts = [None, "", " \n", good]
+    kept = {r.doc_id: r.kept for r in judge(text_counts(spark.createDataFrame([(k, t, None, "") for k, t in enumerate(texts)], SCHEMA))).collect()}
+    assert kept == {0: False, 1: False, 2: False, 3: True}
+
+
 def test_empty_table(spark):
     assert judge(text_counts(spark.createDataFrame([], SCHEMA))).count() == 0
