@@ -14,9 +14,9 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetline.operators import incremental, validation
+from fleetline.operators import changes, incremental, validation
 from fleetline.operators import quality as operators_quality
-from fleetline.plans import analyses, build, checks, history, ingest, landing, models, staging
+from fleetline.plans import analyses, build, checks, history, history_store, ingest, landing, models, quarantine, scope_drift, staging
 from fleetline.session import work_folder
 from fleetline.sources import api
 from fleetline.sources.store import TableStore
@@ -157,6 +157,7 @@ def mart_fleet_electrification(spark: SparkSession, data_dir: str) -> DataFrame:
     return build.publish_checked(store, "mart_fleet_electrification", Register(spark, data_dir).mart(), shares)
 
 
+REFRESH_DATE = dt.date(2027, 1, 1)
 FRESHNESS_NOW = dt.datetime(2026, 8, 2, 12, 0, tzinfo=dt.timezone.utc)
 HISTORY_INSTANT = dt.datetime(2026, 7, 12, 0, 0, tzinfo=dt.timezone.utc)
 
@@ -361,16 +362,35 @@ def run_over_run_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     return ingest.run_over_run_changes(Register(spark, data_dir).vehicles)
 
 
-def snap_vehicle_state(spark: SparkSession, data_dir: str) -> DataFrame:
+def checked_history(table: DataFrame) -> DataFrame:
+    """The history after its checks: plate and version start present, and at most one open version per plate."""
+    def single_open(table: DataFrame) -> list:
+        return [operators_quality.custom("snap_vehicle_state.single_open_version", history_store.HISTORY, history.check_single_open_version(table))]
+
+    return build.check_table(history_store.HISTORY, table, single_open)
+
+
+def snap_vehicle_state(spark: SparkSession, data_dir: str, store: TableStore | None = None) -> DataFrame:
     """Type 2 history of the tracked vehicle state after every run, kept as a table and checked.
 
-    Checks: plate and version start present, and at most one open version per plate.
+    With a ``store`` that lasts between calls, only runs newer than the last one applied are added to its history.
     """
-    def single_open(table: DataFrame) -> list:
-        return [operators_quality.custom("snap_vehicle_state.single_open_version", build.HISTORY, history.check_single_open_version(table))]
+    store = store or new_store(spark, "snap_vehicle_state")
+    return checked_history(history_store.keep_history(store, Register(spark, data_dir).vehicles))
 
-    store = new_store(spark, "snap_vehicle_state")
-    return build.publish_checked(store, build.HISTORY, Register(spark, data_dir).history(), single_open)
+
+def history_late_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The second-newest run taken into a history that was built without it: the versions this removes and adds.
+
+    The corrected history is written as the table's next version and checked.
+    """
+    vehicles = Register(spark, data_dir).vehicles
+    runs, store = reg.run_instants(vehicles), new_store(spark, "history_late_run")
+    late = reg.instant(runs[-2] if len(runs) > 1 else 0)
+    history_store.keep_history(store, vehicles.where(F.col(reg.RUN_COL) != F.lit(late)))
+    changes = history_store.take_late_run(store, staging.vehicle_state(vehicles, dedupe=False), late)
+    checked_history(store.read(history_store.HISTORY))
+    return changes
 
 
 def scd2_check(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -518,3 +538,31 @@ def inspection_due_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
 def registration_lag_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Vehicles per bucket of days from first admission to first NL registration."""
     return analyses.registration_lag_profile(Register(spark, data_dir).enriched())
+
+
+def register_change_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each register run inserts, updates and deletes against the run before, written with the full new rows."""
+    feed = changes.change_feed(Register(spark, data_dir).vehicles, "row_id")
+    return build.publish(new_store(spark, "register_change_feed"), "register_changes", feed).drop("row")
+
+
+def run_scope_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Plates that a correction moves into or out of the extract's scope, per run."""
+    r = Register(spark, data_dir)
+    return scope_drift.run_scope_drift(r.vehicles, r.table(reg.CORRECTIONS))
+
+
+def quarantine_split(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The newest run split into clean and quarantined rows, both written; quarantined rows per table, reason and plate.
+
+    The clean vehicle and fuel rows pass their key checks, or the job fails.
+    """
+    r = Register(spark, data_dir)
+    return quarantine.split_newest_run(new_store(spark, "quarantine_split"), r.vehicles, r.fuel, r.body)
+
+
+def fact_full_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The incrementally kept fact replaced by one rebuilt for 2027-01-01; what that changes per registration year."""
+    r, store = Register(spark, data_dir), new_store(spark, "fact_full_refresh")
+    before = build.incremental_fact(store, r.vehicles, r.fuel, r.body)
+    return analyses.refresh_effect(before, build.refresh_fact(store, r.fact(REFRESH_DATE)))

@@ -9,6 +9,11 @@ Two ways to the same history:
   outer join of the open versions with the snapshot closes changed and
   missing keys and opens new versions at the run's instant.
 
+A snapshot that arrives late belongs between two that were applied before.
+``late_snapshot_changes`` finds the versions it removes and adds, and
+``replace_versions`` puts them into the history; only keys whose state the late
+snapshot contradicts are touched.
+
 Comparison of tracked columns is NULL-safe; untracked columns (the brand)
 keep the value the version opened with.
 """
@@ -185,6 +190,91 @@ def apply_snapshot(
     return closed.unionByName(touched)
 
 
+def late_snapshot_changes(
+    history: DataFrame,
+    current: DataFrame,
+    run_ts,
+    key: str,
+    tracked: Sequence[str],
+    untracked: Sequence[str] = (),
+    before=None,
+    after=None,
+    next_snapshot: DataFrame | None = None,
+) -> DataFrame:
+    """Versions that a snapshot taken at ``run_ts`` removes from and adds to a history of the other runs.
+
+    ``before`` and ``after`` are the nearest applied runs around it, None where
+    there is none. Each result row is a version with ``action`` 'remove' or 'add'.
+
+    A key has at most one version at ``before`` and one at ``after``, often the
+    same. The late state either goes on with the first, or is taken over by the
+    second, which then starts earlier, or gets a version of its own between them. A
+    version cut in two goes on after the gap with the untracked columns of the run
+    it resumes in, so ``next_snapshot``, the one of ``after``, is needed for them.
+    """
+    if after is not None and next_snapshot is None:
+        raise ValueError("a snapshot between two runs needs the later one's rows")
+    cols = [*tracked, *untracked]
+    ts, never = F.lit(run_ts).cast("timestamp"), F.lit(None).cast("timestamp")
+    prev_ts, next_ts = (never if t is None else F.lit(t).cast("timestamp") for t in (before, after))
+    ends_after = lambda t: F.col(VALID_TO).isNull() | (F.col(VALID_TO) > t)
+    at_prev = F.coalesce((F.col(VALID_FROM) <= prev_ts) & ends_after(prev_ts), F.lit(False))
+    at_next = F.coalesce((F.col(VALID_FROM) <= next_ts) & ends_after(next_ts), F.lit(False))
+    at_run = (F.col(VALID_FROM) <= ts) & ends_after(ts)
+
+    version = F.struct(key, *cols, VALID_FROM, VALID_TO)
+    near = history.where(at_prev | at_next | at_run).groupBy(key).agg(
+        F.max(F.when(at_prev, version)).alias("_prev"), F.max(F.when(at_next, version)).alias("_next"), F.collect_set(version).alias("_old")
+    )
+    late = check_snapshot(current, key, cols).select(key, _state(cols).alias("_late"))
+    joined = near.join(late, key, "full_outer")
+    if next_snapshot is None:
+        joined = joined.withColumn("_resumed", F.lit(None).cast(joined.schema["_late"].dataType))
+    else:
+        joined = joined.join(check_snapshot(next_snapshot, key, cols).select(key, _state(cols).alias("_resumed")), key, "left")
+
+    def same_state(a: str, b: str) -> Column:
+        fields = lambda x: [F.col(f"{x}.{c}") for c in tracked]
+        return F.col(a).isNotNull() & F.col(b).isNotNull() & _same(fields(a), fields(b))
+
+    def versioned(state: str, start: Column, end: Column, carried: Sequence[Column] | None = None) -> Column:
+        carried = carried or [F.col(f"{state}.{c}") for c in untracked]
+        fields = [F.col(f"{state}.{c}").alias(c) for c in tracked] + [v.alias(c) for v, c in zip(carried, untracked)]
+        return F.struct(F.col(key).alias(key), *fields, start.alias(VALID_FROM), end.alias(VALID_TO))
+
+    goes_on, taken_over = same_state("_prev", "_late"), same_state("_late", "_next")
+    late_end = F.when(taken_over, F.col(f"_next.{VALID_TO}")).otherwise(next_ts)
+    first = versioned("_prev", F.col(f"_prev.{VALID_FROM}"), F.when(goes_on, late_end).otherwise(ts))
+    own = versioned("_late", ts, late_end)
+    cut = F.col(f"_next.{VALID_FROM}") < next_ts
+    carried = [F.when(cut, F.col(f"_resumed.{c}")).otherwise(F.col(f"_next.{c}")) for c in untracked]
+    last = versioned("_next", next_ts, F.col(f"_next.{VALID_TO}"), carried)
+    new = F.array_compact(
+        F.array(
+            F.when(F.col("_prev").isNotNull(), first),
+            F.when(F.col("_late").isNotNull() & ~goes_on, own),
+            F.when(F.col("_next").isNotNull() & ~taken_over, last),
+        )
+    )
+    old = F.coalesce("_old", F.array().cast(joined.schema["_old"].dataType))
+    changes = joined.select(old.alias("_old"), new.alias("_new")).select(
+        F.explode(
+            F.concat(
+                F.transform(F.array_except("_old", "_new"), lambda v: F.struct(F.lit("remove").alias("action"), v.alias("v"))),
+                F.transform(F.array_except("_new", "_old"), lambda v: F.struct(F.lit("add").alias("action"), v.alias("v"))),
+            )
+        ).alias("_c")
+    )
+    return changes.select("_c.action", "_c.v.*")
+
+
+def replace_versions(history: DataFrame, changes: DataFrame, key: str) -> DataFrame:
+    """The history without the versions that ``changes`` removes and with those it adds."""
+    removed = changes.where(F.col("action") == "remove").select(key, VALID_FROM)
+    added = changes.where(F.col("action") == "add").select(*history.columns)
+    return history.join(removed, [key, VALID_FROM], "left_anti").select(*history.columns).unionByName(added)
+
+
 def newest_change(history: DataFrame) -> Column:
     """Scalar subquery: the latest start or end of a version in a history."""
     return history.select(F.greatest(F.max(VALID_FROM), F.max(VALID_TO))).scalar()

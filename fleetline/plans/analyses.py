@@ -246,6 +246,28 @@ def registration_lag_profile(enriched: DataFrame) -> DataFrame:
     return grouped.withColumn("share_pct", safe_pct(F.col("vehicles"), total))
 
 
+def refresh_effect(before: DataFrame, after: DataFrame) -> DataFrame:
+    """What a full refresh of the fact changes, per registration year in either table.
+
+    Rows before and after, those removed (their vehicle is nowhere in the new
+    table), expired inspections before and after, and the age in years that all new
+    rows of the year share (NULL if there are none).
+    """
+    year, one = F.col("nl_registration_year"), F.lit(1).cast("bigint")
+    kept = after.select("vehicle_sk", F.lit(True).alias("_kept"))
+    zero = F.lit(0).cast("bigint")
+    old = before.select("vehicle_sk", year, "apk_expired").join(kept, "vehicle_sk", "left").select(
+        year, one.alias("rows_before"), zero.alias("rows_after"), F.when(F.col("_kept"), zero).otherwise(one).alias("removed"),
+        F.coalesce(F.col("apk_expired").cast("bigint"), zero).alias("expired_before"), zero.alias("expired_after"), F.lit(None).cast("bigint").alias("age_years"),
+    )
+    new = after.select(
+        year, zero.alias("rows_before"), one.alias("rows_after"), zero.alias("removed"), zero.alias("expired_before"),
+        F.coalesce(F.col("apk_expired").cast("bigint"), zero).alias("expired_after"), F.col("vehicle_age_years").cast("bigint").alias("age_years"),
+    )
+    counts = ("rows_before", "rows_after", "removed", "expired_before", "expired_after")
+    return old.unionByName(new).groupBy("nl_registration_year").agg(*(F.sum(c).alias(c) for c in counts), F.max("age_years").alias("age_years"))
+
+
 # Reference SQL (DuckDB dialect) for the reports.
 def _distribution_sql(source: str, col: str, count_name: str) -> str:
     return f"""

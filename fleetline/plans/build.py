@@ -15,19 +15,20 @@ from pyspark.sql import functions as F
 
 from fleetline.operators.incremental import delete_insert, incremental_filter
 from fleetline.operators.quality import ERROR, check_unique, quality_report
-from fleetline.plans import checks, history, landing, models, staging
-from fleetline.sources.register import RUN_COL, last_run
+from fleetline.plans import checks, landing, models, staging
+from fleetline.plans.history_store import HISTORY, extend_history
+from fleetline.sources.register import RUN_COL, instant, last_run, rows_of_run, run_instants
 from fleetline.sources.store import TableStore
 
 FACT = "fct_vehicle_registration"
-HISTORY = "snap_vehicle_state"
 
 
 class BuildFailed(RuntimeError):
     """Error-level checks failed; the report names them."""
 
 
-def _publish(store: TableStore, name: str, df: DataFrame, part: str = "current") -> DataFrame:
+def publish(store: TableStore, name: str, df: DataFrame, part: str = "current") -> DataFrame:
+    """Write a table's next version and read it back."""
     path = store.write(name, df, part)
     store.commit({name: {part: path}}, replace=True)
     return store.read(name)
@@ -43,32 +44,20 @@ def check_table(name: str, table: DataFrame, extra_rules=None) -> DataFrame:
     if extra_rules is not None:
         rules += list(extra_rules(table))
     if rules:
-        report = quality_report({name: table}, rules)
-        failed = report.where(F.col("status") == ERROR).select("rule", "failures").collect()
-        if failed:
-            raise BuildFailed("; ".join(f"{r['rule']} failed on {r['failures']} rows" for r in failed))
+        check_rules({name: table}, rules)
     return table
 
 
-def publish_checked(store: TableStore, name: str, df: DataFrame, extra_rules=None) -> DataFrame:
-    """Write a table, then run its declared checks on what was written; the table stays published either way."""
-    return check_table(name, _publish(store, name, df), extra_rules)
-
-
-def run_instants(raw_vehicles: DataFrame) -> list[int]:
-    """The distinct run instants of a raw table as UTC microseconds, oldest first (one value per run)."""
-    rows = raw_vehicles.select(F.unix_micros(RUN_COL).alias("us")).distinct().orderBy("us").collect()
-    return [r["us"] for r in rows if r["us"] is not None]
+def check_rules(tables: dict[str, DataFrame], rules) -> None:
+    """Raise ``BuildFailed`` if an error-level rule fails on its table."""
+    failed = quality_report(tables, rules).where(F.col("status") == ERROR).select("rule", "failures").collect()
+    if failed:
+        raise BuildFailed("; ".join(f"{r['rule']} failed on {r['failures']} rows" for r in failed))
 
 
-def instant(micros: int) -> dt.datetime:
-    """A UTC datetime from microseconds since the epoch, exactly."""
-    return dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc) + dt.timedelta(microseconds=micros)
-
-
-def rows_of_run(df: DataFrame, micros: int) -> DataFrame:
-    """Rows of one run; the equality on the run instant is pushed to the Parquet scan."""
-    return df.where(F.col(RUN_COL) == F.lit(instant(micros)))
+def publish_checked(store: TableStore, name: str, df: DataFrame, extra_rules=None) -> DataFrame:
+    """Write a table, then run its declared checks on what was written; the table stays published either way."""
+    return check_table(name, publish(store, name, df), extra_rules)
 
 
 def fact_batch(vehicles: DataFrame, fuel: DataFrame, body: DataFrame) -> DataFrame:
@@ -136,6 +125,20 @@ def incremental_fact(store: TableStore, vehicles: DataFrame, fuel: DataFrame, bo
     return store.read(FACT)
 
 
+def refresh_fact(store: TableStore, fact: DataFrame) -> DataFrame:
+    """Replace the stored fact as a whole by one built in full; later incremental steps continue from it.
+
+    Rows of vehicles that the new build lacks go. The table stays as it is if a key repeats in the new rows.
+    """
+    versions = store.meta("fact_versions", [])
+    path = store.write(FACT, fact, f"v{len(versions) + 1}")
+    rebuilt = store.spark.read.parquet(path)
+    if not check_unique(rebuilt, "vehicle_sk").isEmpty():
+        raise BuildFailed(f"{FACT}.vehicle_sk repeats in the rebuilt fact; it was not published")
+    store.commit({FACT: {"current": path}}, replace=True, meta={"fact_versions": [*versions, path]})
+    return rebuilt
+
+
 REPORT_SCHEMA = "rule string, table_name string, severity string, failures bigint, status string"
 
 
@@ -165,26 +168,26 @@ def fleet_build(
         rows = quality_report({name: table}, rules).collect() if rules else []
         report_rows.extend(rows)
         if fail_on_error and any(r["status"] == ERROR for r in rows):
-            _publish(store, "quality_report", spark.createDataFrame(report_rows, REPORT_SCHEMA))
+            publish(store, "quality_report", spark.createDataFrame(report_rows, REPORT_SCHEMA))
             failed = [r["rule"] for r in report_rows if r["status"] == ERROR]
             raise BuildFailed("error-level checks failed: " + ", ".join(failed))
         return table
 
     checked("raw_vehicles", last_run(raw_vehicles))
-    stg_v = checked("stg_vehicles", _publish(store, "stg_vehicles", staging.stg_vehicles(raw_vehicles)))
-    stg_f = checked("stg_fuel", _publish(store, "stg_fuel", staging.stg_fuel(raw_fuel)))
-    stg_b = checked("stg_body", _publish(store, "stg_body", staging.stg_body(raw_body)))
-    fuel_summary = checked("int_fuel_by_vehicle", _publish(store, "int_fuel_by_vehicle", models.int_fuel_by_vehicle(stg_f)))
+    stg_v = checked("stg_vehicles", publish(store, "stg_vehicles", staging.stg_vehicles(raw_vehicles)))
+    stg_f = checked("stg_fuel", publish(store, "stg_fuel", staging.stg_fuel(raw_fuel)))
+    stg_b = checked("stg_body", publish(store, "stg_body", staging.stg_body(raw_body)))
+    fuel_summary = checked("int_fuel_by_vehicle", publish(store, "int_fuel_by_vehicle", models.int_fuel_by_vehicle(stg_f)))
     enriched = checked(
         "int_vehicle_enriched",
-        _publish(store, "int_vehicle_enriched", models.int_vehicle_enriched(stg_v, fuel_summary, models.primary_body(stg_b), as_of)),
+        publish(store, "int_vehicle_enriched", models.int_vehicle_enriched(stg_v, fuel_summary, models.primary_body(stg_b), as_of)),
     )
-    dim = checked("dim_brand", _publish(store, "dim_brand", models.dim_brand(enriched)))
+    dim = checked("dim_brand", publish(store, "dim_brand", models.dim_brand(enriched)))
     incremental_fact_step(store, models.fct_vehicle_registration(enriched, as_of))
     fact = checked(FACT, store.read(FACT))
-    mart_table = _publish(store, "mart_fleet_electrification", models.mart_fleet_electrification(fact, as_of))
+    mart_table = publish(store, "mart_fleet_electrification", models.mart_fleet_electrification(fact, as_of))
     mart = checked("mart_fleet_electrification", mart_table, [checks.shares_rule(mart_table)])
-    report = _publish(store, "quality_report", spark.createDataFrame(report_rows, REPORT_SCHEMA))
+    report = publish(store, "quality_report", spark.createDataFrame(report_rows, REPORT_SCHEMA))
     built = [
         ("stg_vehicles", stg_v), ("stg_fuel", stg_f), ("stg_body", stg_b), ("int_fuel_by_vehicle", fuel_summary),
         ("int_vehicle_enriched", enriched), ("dim_brand", dim), (FACT, fact), ("mart_fleet_electrification", mart),
@@ -196,18 +199,6 @@ def fleet_build(
     return counts, report
 
 
-def extend_history(store: TableStore, state_of_run: DataFrame, run_ts: dt.datetime, earlier_state: DataFrame | None = None) -> DataFrame:
-    """Apply one run to the stored vehicle history (built from ``earlier_state`` on first use)."""
-    current = store.read(HISTORY)
-    if current is None and earlier_state is not None:
-        current = _publish(store, HISTORY, history.snap_vehicle_state(earlier_state))
-    if current is None:
-        stepped = history.snap_vehicle_state(state_of_run)
-    else:
-        stepped = history.history_step(current, state_of_run, run_ts)
-    return _publish(store, HISTORY, stepped)
-
-
 def daily_refresh(
     store: TableStore,
     raw_vehicles: DataFrame,
@@ -247,6 +238,3 @@ def daily_refresh(
     for s in steps[1:]:
         out = out.unionByName(s)
     return out
-
-
-# Reference SQL (DuckDB dialect): rows of each table a fresh build writes.

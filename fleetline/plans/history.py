@@ -14,6 +14,7 @@ from fleetline.operators.history import (
     VALID_TO,
     apply_snapshot,
     build_history,
+    late_snapshot_changes,
     newest_change,
     numbered_runs,
     state_transitions,
@@ -43,19 +44,34 @@ def snap_vehicle_state(state: DataFrame, runs: DataFrame | None = None) -> DataF
     return build_history(snapshots(state), KEY, TRACKED, UNTRACKED, RUN_COL, runs).select(*HISTORY_COLUMNS)
 
 
-def history_step(history: DataFrame, state_of_run: DataFrame, run_ts: dt.datetime) -> DataFrame:
+def history_step(history: DataFrame, state_of_run: DataFrame, run_ts: dt.datetime, complete: bool = True) -> DataFrame:
     """The history after one more run, for a scheduled refresh.
 
+    A run that isn't ``complete`` closes no version of a plate that it lacks.
     A run older than the newest start or end of a version, or a snapshot with two
     different rows for one plate, fails the job while it runs.
     """
     current = snapshots(state_of_run).drop(RUN_COL)
-    stepped = apply_snapshot(history, current, run_ts, KEY, TRACKED, UNTRACKED)
+    stepped = apply_snapshot(history, current, run_ts, KEY, TRACKED, UNTRACKED, hard_deletes=complete)
     too_old = F.lit(run_ts).cast("timestamp") < newest_change(history)
     guard = F.when(too_old, F.raise_error(F.lit("run is older than the newest change in the history"))).otherwise(F.lit(True))
     return stepped.where(guard).select(*HISTORY_COLUMNS)
 
 
+def late_run_changes(
+    history: DataFrame, state: DataFrame, run_ts: dt.datetime, before: dt.datetime | None, after: dt.datetime | None
+) -> DataFrame:
+    """Versions that a run arriving late removes from the history of the other runs, and those it adds.
+
+    ``before`` and ``after`` are the nearest applied runs; ``state`` holds at least
+    the rows of the late run and of ``after``.
+    """
+    of_run = lambda run: snapshots(state.where(F.col(RUN_COL) == F.lit(run))).drop(RUN_COL)
+    following = None if after is None else of_run(after)
+    changes = late_snapshot_changes(history, of_run(run_ts), run_ts, KEY, TRACKED, UNTRACKED, before, after, following)
+    return changes.select("action", *HISTORY_COLUMNS)
+
+
 def _latest_run_transitions(state: DataFrame, runs: DataFrame | None) -> tuple[DataFrame, Column]:
     """Transitions of every run, with the start of each row's version, and the newest run number."""
     run_table = numbered_runs(runs if runs is not None else state, RUN_COL)

@@ -7,6 +7,7 @@ import rows as R
 from fleetline.operators.incremental import append_new_columns, column_presence, delete_insert, incremental_filter
 from fleetline.plans import build, ingest
 from fleetline.session import work_folder
+from fleetline.sources import register
 from fleetline.sources.store import TableStore
 
 
@@ -48,15 +49,15 @@ def test_incremental_fact_equals_latest_row_per_key(spark, data_root):
     got = build.incremental_fact(store, r.vehicles, r.fuel, r.body)
     versions = store.meta("fact_versions")
     batches = None
-    for micros in build.run_instants(r.vehicles):
-        b = build.fact_batch(build.rows_of_run(r.vehicles, micros), build.rows_of_run(r.fuel, micros), build.rows_of_run(r.body, micros))
+    for micros in register.run_instants(r.vehicles):
+        b = build.fact_batch(register.rows_of_run(r.vehicles, micros), register.rows_of_run(r.fuel, micros), register.rows_of_run(r.body, micros))
         batches = b if batches is None else batches.unionByName(b)
     w = Window.partitionBy("vehicle_sk").orderBy(F.col("_extracted_at").desc())
     want = batches.withColumn("_rn", F.row_number().over(w)).where("_rn = 1").drop("_rn")
     cols = list(want.columns)
     assert rows_of(got, cols) == rows_of(want, cols)
     assert got.groupBy("vehicle_sk").count().where("count > 1").count() == 0
-    last = build.rows_of_run(r.vehicles, build.run_instants(r.vehicles)[-1])
+    last = register.rows_of_run(r.vehicles, register.run_instants(r.vehicles)[-1])
     assert not build.incremental_fact_step(store, build.fact_batch(last, r.fuel.where("false"), r.body.where("false")))
     assert store.meta("fact_versions") == versions
 
