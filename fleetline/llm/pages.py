@@ -164,7 +164,7 @@ class Page(HTMLParser):
                 depth, order, [children[k] for k in within], [chars[k] / max(elements[k], 1) for k in within], [links[k] / max(chars[k], 1) for k in within],
                 [longest[k] for k in within], own_side, own_main, side, main,
             ], float,
-        ).T
+        ).T
         labels = np.array([int(m and not s) for m, s in zip(main, side, strict=True)])
         if not labels.any():
             # No part is named as the main one: take the element with most text of its own outside links.
