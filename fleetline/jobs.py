@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from fleetline.operators import changes, incremental, validation
 from fleetline.operators import quality as operators_quality
-from fleetline.plans import analyses, build, checks, history, history_store, ingest, landing, models, quarantine, scope_drift, staging
+from fleetline.plans import analyses, build, checks, exits, history, history_store, ingest, landing, models, quarantine, refresh, scope_drift, staging
 from fleetline.session import work_folder
 from fleetline.sources import api
 from fleetline.sources.store import TableStore
@@ -566,3 +566,29 @@ def fact_full_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     r, store = Register(spark, data_dir), new_store(spark, "fact_full_refresh")
     before = build.incremental_fact(store, r.vehicles, r.fuel, r.body)
     return analyses.refresh_effect(before, build.refresh_fact(store, r.fact(REFRESH_DATE)))
+
+
+def scheduled_refresh_series(spark: SparkSession, data_dir: str, store: TableStore | None = None) -> DataFrame:
+    """One refresh per extraction run on one store; rows per table after each.
+
+    With a ``store`` that lasts between calls, only runs it has not seen are refreshed.
+    """
+    r = Register(spark, data_dir)
+    log = refresh.refresh_series(store or new_store(spark, "scheduled_refresh_series"), r.vehicles, r.fuel, r.body)
+    return log.where(F.col("table_name").isin(*refresh.RAW, *refresh.BUILT)).select(reg.RUN_COL, "table_name", "rows")
+
+
+def electrification_from_api(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Yearly powertrain shares built from nothing but saved API responses, which are landed first."""
+    store = new_store(spark, "electrification_from_api")
+    landing.land_api_pages(store, Register(spark, data_dir).api_pages, API_LANDED_AT)
+    landed = [landing.landed_pages_table(store, name) for name in landing.RAW_TABLES]
+    build.fleet_build(store, *landed, as_of=API_LANDED_AT.date(), fail_on_error=False)
+    mart = store.read("mart_fleet_electrification")
+    return mart.select("registration_year", "powertrain_class", "vehicles", "year_total_vehicles", "share_of_year_pct", "share_change_pp")
+
+
+def register_exit_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Vehicles that left the register per registration year and powertrain class, and why."""
+    r = Register(spark, data_dir)
+    return exits.register_exit_rates(r.vehicles, r.fuel, r.table(reg.DEPARTURES))

@@ -98,13 +98,14 @@ def vehicle_rows(raw_vehicles: DataFrame, scoped: bool = True, latest: bool = Tr
     """The raw vehicle rows staging reads: newest run, scope, plate present, repeats once.
 
     Rows equal in (``row_id``, ``_extracted_at``) are copies, so distinct rows
-    of the fields staging reads plus those two are the distinct raw rows.
+    of the fields staging reads plus those two are the distinct raw rows. A table
+    landed without row ids is compared in all its columns.
     """
     df = last_run(raw_vehicles) if latest else raw_vehicles
     if scoped:
         df = scoped_scan(df)
     df = drop_null_keys(df, [PLATE])
-    return dedupe_rows(df.select(*RAW_VEHICLE_FIELDS, "row_id", RUN_COL))
+    return dedupe_rows(df.select(*RAW_VEHICLE_FIELDS, "row_id", RUN_COL) if "row_id" in df.columns else df)
 
 
 def fuel_rows(raw_fuel: DataFrame, latest: bool = True) -> DataFrame:
