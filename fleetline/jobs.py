@@ -362,21 +362,13 @@ def run_over_run_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     return ingest.run_over_run_changes(Register(spark, data_dir).vehicles)
 
 
-def checked_history(table: DataFrame) -> DataFrame:
-    """The history after its checks: plate and version start present, and at most one open version per plate."""
-    def single_open(table: DataFrame) -> list:
-        return [operators_quality.custom("snap_vehicle_state.single_open_version", history_store.HISTORY, history.check_single_open_version(table))]
-
-    return build.check_table(history_store.HISTORY, table, single_open)
-
-
 def snap_vehicle_state(spark: SparkSession, data_dir: str, store: TableStore | None = None) -> DataFrame:
     """Type 2 history of the tracked vehicle state after every run, kept as a table and checked.
 
     With a ``store`` that lasts between calls, only runs newer than the last one applied are added to its history.
     """
     store = store or new_store(spark, "snap_vehicle_state")
-    return checked_history(history_store.keep_history(store, Register(spark, data_dir).vehicles))
+    return build.check_history(history_store.keep_history(store, Register(spark, data_dir).vehicles))
 
 
 def history_late_run(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -389,7 +381,7 @@ def history_late_run(spark: SparkSession, data_dir: str) -> DataFrame:
     late = reg.instant(runs[-2] if len(runs) > 1 else 0)
     history_store.keep_history(store, vehicles.where(F.col(reg.RUN_COL) != F.lit(late)))
     changes = history_store.take_late_run(store, staging.vehicle_state(vehicles, dedupe=False), late)
-    checked_history(store.read(history_store.HISTORY))
+    build.check_history(store.read(history_store.HISTORY))
     return changes
 
 

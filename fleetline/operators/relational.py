@@ -62,41 +62,33 @@ def rounded_avg(col: str | Column, n: int) -> Column:
     return rounded(mean, n)
 
 
-def exact_median(df: DataFrame, keys: Sequence[str], col: str, out: str = "median", weight: str | None = None) -> DataFrame:
-    """Exact median of ``col`` per group: the mean of the two middle values for an even count.
-
-    Instead of holding each group's values in memory, values are counted per
-    (group, value) with a map-side combine, cumulated in value order, and the
-    middle positions are picked from the counts. A hot group costs only its
-    number of distinct values. With ``weight``, ``df`` already holds a row
-    count per (group, value) row. Groups without values are absent.
+def with_middle_values(counts: DataFrame, keys: Sequence[str], col: str, weight: str) -> DataFrame:
+    """Mark the rows that hold the middle values of each group, for ``median_of_middle``.
+
+    ``counts`` holds ``weight`` rows of its group for each of its rows; any number
+    of its rows may share a value. Weights are cumulated in value order, so a group
+    costs its number of counted rows, however many rows they stand for. All rows
+    stay, so that one aggregate of them gives the median beside other statistics.
     """
-    keys = list(keys)
-    valued = df.where(F.col(col).isNotNull())
-    if weight is None:
-        counts = valued.groupBy(*keys, col).agg(F.count(F.lit(1)).alias("_n"))
-    else:
-        counts = valued.groupBy(*keys, col).agg(F.sum(weight).alias("_n"))
-    upto = Window.partitionBy(*keys).orderBy(col).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    n = F.when(F.col(col).isNotNull(), F.col(weight)).otherwise(0)
     whole = Window.partitionBy(*keys)
-    cum = counts.select(
-        *keys,
-        col,
-        F.sum("_n").over(upto).alias("_cum"),
-        (F.sum("_n").over(upto) - F.col("_n")).alias("_before"),
-        F.sum("_n").over(whole).alias("_total"),
-    )
-    lo = F.floor((F.col("_total") + 1) / 2)
-    hi = F.floor(F.col("_total") / 2) + 1
-
-    def covers(pos: Column) -> Column:
-        return (F.col("_before") < pos) & (pos <= F.col("_cum"))
-
-    picked = cum.groupBy(*keys).agg(
-        F.max(F.when(covers(lo), F.col(col))).alias("_lo"),
-        F.max(F.when(covers(hi), F.col(col))).alias("_hi"),
-    )
-    return picked.select(*keys, ((F.col("_lo") + F.col("_hi")) / F.lit(2)).alias(out))
+    upto = whole.orderBy(F.col(col).asc_nulls_last()).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    placed = counts.select("*", n.alias("_n"), F.sum(n).over(upto).alias("_upto"), F.sum(n).over(whole).alias("_of"))
+    covers = lambda place: (F.col("_upto") - F.col("_n") < place) & (place <= F.col("_upto"))
+    low, high = F.floor((F.col("_of") + 1) / 2), F.floor(F.col("_of") / 2) + 1
+    marked = placed.withColumns({"_low": F.when(covers(low), F.col(col)), "_high": F.when(covers(high), F.col(col))})
+    return marked.drop("_n", "_upto", "_of")
+
+
+def median_of_middle() -> Column:
+    """Aggregate over ``with_middle_values``: the exact median, the mean of the two middle values for an even count."""
+    return (F.max("_low") + F.max("_high")) / F.lit(2)
+
+
+def exact_median(df: DataFrame, keys: Sequence[str], col: str, out: str = "median") -> DataFrame:
+    """Exact median of ``col`` per group, from the number of rows per value. Groups without values are absent."""
+    counts = df.where(F.col(col).isNotNull()).groupBy(*keys, col).agg(F.count(F.lit(1)).alias("_rows"))
+    return with_middle_values(counts, keys, col, "_rows").groupBy(*keys).agg(median_of_middle().alias(out))
 
 
 def weighted_avg(sum_col: str, count_col: str, n: int) -> Column:
@@ -104,15 +96,14 @@ def weighted_avg(sum_col: str, count_col: str, n: int) -> Column:
     return rounded(F.sum(sum_col).cast("double") / F.sum(count_col).cast("double"), n)
 
 
-def primary_row(df: DataFrame, key: str | Sequence[str], order: Sequence[Column]) -> DataFrame:
-    """The first row per ``key`` (a column or several) by ``order`` (give NULL placement in each order column).
+def primary_row(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """The ``order`` columns of the first row per key, compared one after the other, each with NULL last.
 
-    Filtering on ``row_number() == 1`` lets Spark insert a partial top-1
-    before the shuffle.
+    An aggregate, not a window: it combines map-side and shows Spark that a key has
+    one row, so a query that joins the result but uses none of its columns skips it.
     """
-    keys = [key] if isinstance(key, str) else list(key)
-    w = Window.partitionBy(*keys).orderBy(*order)
-    return df.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1).drop("_rn")
+    place = F.struct(*(c for f in order for c in (F.col(f).isNull().alias(f"no_{f}"), F.col(f))))
+    return df.groupBy(*keys).agg(F.min(place).alias("_first")).select(*keys, *(f"_first.{f}" for f in order))
 
 
 def share_of_total(df: DataFrame, partition: Sequence[str], measure: str, total: str, share: str, n: int = 2) -> DataFrame:

@@ -118,16 +118,15 @@ def brand_tier_year_mix(fact: DataFrame, dim: DataFrame) -> DataFrame:
 def brand_tier_year_mix_from_enriched(enriched: DataFrame) -> DataFrame:
     """The same mix in one pass over the enriched vehicles.
 
-    Vehicles are counted per (brand, year, class) first; the brand tiers come
-    from those counts (all of a brand's vehicles, undated ones included, as
-    in the dimension), and the dated counts are joined to their tier. Both
-    uses share one aggregate of the enriched rows.
+    Vehicles are counted per (brand, year, class) first; a brand's tier comes from
+    the sum of its counts (all of its vehicles, undated ones included, as in the
+    dimension), beside which the dated counts stay.
     """
     counts = enriched.where(F.col("brand").isNotNull()).groupBy("brand", "nl_registration_year", "powertrain_class").agg(
         F.count(F.lit(1)).alias("_n")
     )
-    tiers = counts.groupBy("brand").agg(F.sum("_n").alias("_total")).select("brand", brand_tier(F.col("_total")).alias("brand_tier"))
-    dated = counts.where(F.col("nl_registration_year").isNotNull()).join(tiers, "brand")
+    tier = brand_tier(F.sum("_n").over(Window.partitionBy("brand")))
+    dated = counts.withColumn("brand_tier", tier).where(F.col("nl_registration_year").isNotNull())
     return dated.groupBy("brand_tier", "nl_registration_year", "powertrain_class").agg(
         F.sum("_n").cast("bigint").alias("vehicles"),
         F.count_distinct("brand").alias("brands"),

@@ -14,8 +14,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetline.operators.incremental import delete_insert, incremental_filter
-from fleetline.operators.quality import ERROR, check_unique, quality_report
+from fleetline.operators.quality import ERROR, check_unique, custom, quality_report
 from fleetline.plans import checks, landing, models, staging
+from fleetline.plans.history import check_single_open_version
 from fleetline.plans.history_store import HISTORY, extend_history
 from fleetline.sources.register import RUN_COL, instant, last_run, rows_of_run, run_instants
 from fleetline.sources.store import TableStore
@@ -48,6 +49,11 @@ def check_table(name: str, table: DataFrame, extra_rules=None) -> DataFrame:
     return table
 
 
+def check_history(table: DataFrame) -> DataFrame:
+    """The vehicle history after its checks: plate and version start present, and at most one open version per plate."""
+    return check_table(HISTORY, table, lambda t: [custom(f"{HISTORY}.single_open_version", HISTORY, check_single_open_version(t))])
+
+
 def check_rules(tables: dict[str, DataFrame], rules) -> None:
     """Raise ``BuildFailed`` if an error-level rule fails on its table."""
     failed = quality_report(tables, rules).where(F.col("status") == ERROR).select("rule", "failures").collect()
