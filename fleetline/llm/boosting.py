@@ -29,11 +29,11 @@ class Trees(NamedTuple):
 
 
 def fit(rows: np.ndarray, labels: np.ndarray, trees: int = 25, depth: int = 3, rate: float = 0.3, bins: int = 32) -> Trees:
-    """Fit trees to 0/1 labels by Newton steps on the logistic loss, splitting at feature quantiles."""
+    """Fit trees to 0/1 labels by Newton steps on the logistic loss, splitting at feature quantiles. Without rows there are no trees."""
     share = float(np.clip(labels.mean() if len(labels) else 0.5, 1e-3, 1 - 1e-3))
     start = float(np.log(share / (1 - share)))
-    cuts = [np.unique(np.quantile(c, np.linspace(0, 1, bins + 1)[:-1])) for c in rows.T] if len(rows) else []
-    codes = [np.searchsorted(c, x, "left") for c, x in zip(cuts, rows.T, strict=True)]
+    cuts = [np.unique(np.quantile(c, np.linspace(0, 1, bins + 1)[:-1])) for c in rows.T if len(rows)]
+    codes = [np.searchsorted(c, x, "left") for c, x in zip(cuts, rows.T, strict=False)]
     total, inner = np.full(len(rows), start), 2**depth - 1
     out = []
     for _ in range(trees if len(rows) else 0):

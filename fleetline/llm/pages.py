@@ -14,6 +14,7 @@ without those names, so that pages that lack them are judged by their shape.
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 from functools import partial
 from html.parser import HTMLParser
@@ -32,6 +33,8 @@ NODES_AT_ONCE = 5000
 
 #: Elements whose text never shows as running text.
 UNSEEN = frozenset("head title script style template noscript iframe svg object audio video canvas select textarea button".split())
+#: Elements whose content is drawn, not read; unlike others they can close themselves.
+DRAWN = frozenset("svg math".split())
 #: Elements that can stand in a head; any other one ends it, as its end tag may be left out.
 IN_HEAD = frozenset("base basefont bgsound head html link meta noframes noscript script style template title".split())
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
@@ -66,16 +69,29 @@ class Page(HTMLParser):
         super().__init__()
         self.tags, self.names, self.parents, self.texts = ["#page"], [frozenset()], [-1], [None]
         self.open, self.block, self.unseen, self.linked = [0], None, 0, {}
+        self.n_open, self.holders, self.ending = Counter(), [0], False
         self.feed(html)
+        self.ending = True
         self.close()
 
+    def parse_comment(self, i, report=1):
+        """A comment without an end goes on to the end of the page."""
+        end = super().parse_comment(i, report)
+        return len(self.rawdata) if end < 0 and self.ending else end
+
+    def parse_marked_section(self, i, report=1):
+        """Sections such as ``<![if IE]>`` are comments up to the next ``>``, whatever they say."""
+        end = self.rawdata.find(">", i)
+        return end + 1 or (len(self.rawdata) if self.ending else -1)
+
     def handle_starttag(self, tag, attrs):
         if self.unseen and tag not in IN_HEAD:
             self._end_head(tag == "body")
-        if tag not in INLINE:
+        # What isn't seen stands between the words of a block without parting them.
+        if not self.unseen and tag not in INLINE and tag not in UNSEEN:
             self.block = None
             closes, shields = CLOSES.get(tag, ({"p"}, {"button", "table"}))
-            for k in range(len(self.open) - 1, 0, -1):
+            for k in range(len(self.open) - 1, 0, -1) if any(self.n_open[t] for t in closes) else ():
                 if self.tags[self.open[k]] in closes:
                     self._leave(k)
                     break
@@ -88,17 +104,20 @@ class Page(HTMLParser):
         names = {w for k, v in attrs if k in ("class", "id", "role", "itemprop") and v for w in _WORD.findall(v.lower())}
         self._add(tag, frozenset(names), None)
         self.open.append(len(self.tags) - 1)
+        self.holders.append(self.holders[-1] if tag in INLINE else self.open[-1])
+        self.n_open[tag] += 1
         self.unseen += tag in UNSEEN
 
     def handle_startendtag(self, tag, attrs):
         self.handle_starttag(tag, attrs)
+        if tag not in VOID and any(self.n_open[t] for t in DRAWN):
+            self.handle_endtag(tag)
 
     def handle_endtag(self, tag):
-        for k in range(len(self.open) - 1, 0, -1):
-            if self.tags[self.open[k]] == tag:
-                self._leave(k)
-                break
-        if tag not in INLINE:
+        parts = not self.unseen and tag not in INLINE
+        if self.n_open[tag]:
+            self._leave(next(k for k in range(len(self.open) - 1, 0, -1) if self.tags[self.open[k]] == tag))
+        if parts:
             self.block = None
 
     def handle_data(self, data):
@@ -117,23 +136,23 @@ class Page(HTMLParser):
 
     def _add(self, tag, names, text):
         # Inline elements hold no blocks: text goes with the nearest block element.
-        parent = next(k for k in reversed(self.open) if self.tags[k] not in INLINE)
         self.tags.append(tag)
         self.names.append(names)
-        self.parents.append(parent)
+        self.parents.append(self.holders[-1])
         self.texts.append(text)
 
     def _end_head(self, whole):
         """Leave an open head, if nothing is open in it or if it ends as a whole."""
-        for k, x in enumerate(self.open):
+        for k, x in enumerate(self.open) if self.n_open["head"] else ():
             if self.tags[x] == "head":
                 if whole or k == len(self.open) - 1:
                     self._leave(k)
                 break
 
     def _leave(self, k):
+        self.n_open.subtract(self.tags[x] for x in self.open[k:])
         self.unseen -= sum(self.tags[x] in UNSEEN for x in self.open[k:])
-        del self.open[k:]
+        del self.open[k:], self.holders[k:]
 
     def features(self) -> tuple[np.ndarray, np.ndarray]:
         """A row of features for each node, and its label by the names of the page's parts."""
