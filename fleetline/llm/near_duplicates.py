@@ -10,10 +10,13 @@ texts hang together by links, exactly, without comparing all pairs:
    region of its first shingle, and because a partner within the distance lacks
    at most a quarter of its shingles, it is copied to the regions of that many
    more: partners always meet in the region of their first common shingle.
-2. In each region one point becomes the next pivot, and every other point's
-   distance to it is measured. Points within 0.25 are linked to it.
-3. Regions whose points don't hang together yet are joined again, with further
-   pivots. By the triangle inequality two points that are linked have distances
+2. In each region one point becomes the next pivot. At first every point is
+   measured against one pivot of its regions, which near copies have in common.
+   Points within 0.25 are linked to it.
+3. Regions whose points don't hang together yet are joined again. First the
+   points apart from a region's main group are measured against some of that
+   group; then further pivots are measured against all points of other groups.
+   By the triangle inequality two points that are linked have distances
    to any pivot that differ by at most 0.25, so only such pairs are measured,
    and only if their sizes and the shingles left from the region's on allow a link.
    A pivot that was measured against its region leaves it. This ends when every
@@ -41,28 +44,34 @@ from fleetline.llm.words import WHITE_SPACE, mix, split_words, text_chunks, wind
 
 SHINGLE_WORDS = 5
 PERCENT = 75
-#: Cells of the shingle counts by which shingles are ordered; it bounds what is sent to the workers.
-CELLS = 1 << 25
+#: Cells of the shingle counts by which shingles are ordered; it bounds what a task holds and what is sent to the workers.
+CELLS = 1 << 22
 FILTER_BYTES = 8 << 20
 #: Texts of a region's part, and pivots of a region in each later round.
 PART_TEXTS = 10_000
 PIVOTS = 32
+#: Rounds in which points apart from a region's main group are measured against some of it, and how many.
+PROBE_ROUNDS = 2
+PROBES = 8
+LINKED = f"distance <= {1 - PERCENT / 100}"
 
 
-def shingle_table(documents: DataFrame) -> DataFrame:
-    """Per document: doc_id, n_shingles and point (hash of its set; NULL for an empty one)."""
-    return documents.select("doc_id", "text").mapInArrow(_points, "doc_id long, n_shingles long, point long")
+def shingle_sets(documents: DataFrame) -> DataFrame:
+    """The columns of ``documents`` but its text, then n_shingles, point (hash of the set; NULL for an empty one) and shingles, the sorted set."""
+    kept = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in documents.schema if f.name != "text")
+    return documents.mapInArrow(_sets_of_texts, f"{kept}, n_shingles long, point long, shingles binary")
 
 
-def region_members(documents: DataFrame) -> DataFrame:
+def region_members(sets: DataFrame) -> DataFrame:
     """Points of regions with more than one: region, point, pivot, and size and room of both (see ``may_link``)."""
-    cells = documents.select("text").mapInArrow(_common_cells, "cell int, n long").groupBy("cell").agg(F.sum("n").alias("n")).where("cell < 0 or n > 3").toArrow()
+    sets = sets.where("point is not null").select("point", "shingles")
+    cells = sets.mapInArrow(_common_cells, "cell int, n long").groupBy("cell").agg(F.sum("n").alias("n")).where("cell < 0 or n > 3").toArrow()
     cells = cells.sort_by("cell")
     cell, n = cells.column("cell").to_numpy(), cells.column("n").to_numpy()
     usual = n[cell < 0].sum() / CELLS
     above = (cell >= 0) & (n >= 2 * usual)
-    common = documents.sparkSession.sparkContext.broadcast((cell[above].astype(np.int64), n[above], usual))
-    members = documents.select("text").mapInArrow(partial(_region_rows, common, PART_TEXTS), "region long, point long, size int, room int, part int")
+    common = sets.sparkSession.sparkContext.broadcast((cell[above].astype(np.int64), n[above], usual))
+    members = sets.mapInArrow(partial(_region_rows, common, PART_TEXTS), "region long, point long, size int, room int, part int")
 
     def with_pivot(rows: DataFrame, *keys: str) -> DataFrame:
         group = Window.partitionBy(*keys)
@@ -89,11 +98,11 @@ def may_link(size: str, room: str, other_size: str, other_room: str) -> Column:
     return (100 + PERCENT) * F.least(room, other_room).cast("long") >= PERCENT * (F.col(size).cast("long") + F.col(other_size))
 
 
-def distances(pairs: DataFrame, texts: DataFrame) -> DataFrame:
-    """Rows of (point, pivot) with alike: whether the two texts link."""
-    left = texts.select("point", F.col("text").alias("point_text"))
-    right = texts.select(F.col("point").alias("pivot"), F.col("text").alias("pivot_text"))
-    return pairs.join(left, "point").join(right, "pivot").select("point", "pivot", "point_text", "pivot_text").mapInArrow(_measure, "point long, pivot long, distance double")
+def distances(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+    """Rows of (point, pivot) with the Jaccard distance of their sets."""
+    left = sets.select("point", F.col("shingles").alias("point_set"))
+    right = sets.select(F.col("point").alias("pivot"), F.col("shingles").alias("pivot_set"))
+    return pairs.join(left, "point").join(right, "pivot").select("point", "pivot", "point_set", "pivot_set").mapInArrow(_measure, "point long, pivot long, distance double")
 
 
 def components(links: DataFrame) -> DataFrame:
@@ -118,17 +127,17 @@ def components(links: DataFrame) -> DataFrame:
         state = new
 
 
-def join_alike(documents: DataFrame) -> DataFrame:
-    """Links that join all alike texts: rows of (point, root), for points with any link."""
-    members = region_members(documents)
-    with bucketed(texts_of(documents, members), "point") as texts:
-        return _join_regions(members, texts)
+def join_alike(sets: DataFrame) -> DataFrame:
+    """Links that join all alike texts of saved ``shingle_sets``: rows of (point, root), for points with any link."""
+    members = region_members(sets)
+    with bucketed(sets_of(sets, members), "point") as own:
+        return _join_regions(members, own)
 
 
-def texts_of(documents: DataFrame, members: DataFrame) -> DataFrame:
-    """point and a text of it, for all points of ``members``.
+def sets_of(sets: DataFrame, members: DataFrame) -> DataFrame:
+    """point and shingles, once for all points of ``members``.
 
-    A filter of fixed size tells most other texts apart before any is shuffled.
+    A filter of fixed size tells most other sets apart before any is shuffled.
     """
     place = F.pmod("point", F.lit(8 * FILTER_BYTES))
     chunk = 1 << 16
@@ -136,37 +145,62 @@ def texts_of(documents: DataFrame, members: DataFrame) -> DataFrame:
     bits = np.zeros((-(-FILTER_BYTES // chunk), chunk), np.uint8)
     for part in places.groupBy("chunk").applyInPandas(lambda own: _bits(chunk, own), "chunk long, bits binary").toLocalIterator():
         bits[part.chunk] = np.frombuffer(part.bits, np.uint8)
-    wanted = documents.sparkSession.sparkContext.broadcast(bits.ravel())
-    texts = documents.select("text").mapInArrow(partial(_texts, wanted), "point long, text string")
-    return texts.groupBy("point").agg(F.first("text").alias("text")).join(members.select("point").distinct(), "point", "left_semi")
+    wanted = sets.sparkSession.sparkContext.broadcast(bits.ravel())
+    own = sets.where("point is not null").select("point", "shingles").mapInArrow(partial(_wanted, wanted), "point long, shingles binary")
+    return own.groupBy("point").agg(F.first("shingles").alias("shingles")).join(members.select("point").distinct(), "point", "left_semi")
 
 
-def _join_regions(members: DataFrame, texts: DataFrame) -> DataFrame:
-    pairs = members.where(F.col("point") != F.col("pivot")).where(may_link("size", "room", "pivot_size", "pivot_room")).select("point", "pivot").distinct()
-    found = saved(distances(pairs, texts), "distances")
-    links = found.where(F.col("distance") <= 1 - PERCENT / 100)
+def _join_regions(members: DataFrame, sets: DataFrame) -> DataFrame:
+    # A point is in many regions; at first it is measured against one pivot only, the least, which near copies have in common.
+    pairs = members.where(F.col("point") != F.col("pivot")).where(may_link("size", "room", "pivot_size", "pivot_room"))
+    found = saved(distances(pairs.groupBy("point").agg(F.min("pivot").alias("pivot")), sets), "distances")
+    links = found.where(LINKED).select("point", "pivot")
     roots = components(links)
     # The distance to the region's first pivot stays with each point, if it was measured.
     distance = F.when(F.col("point") == F.col("pivot"), 0.0).otherwise(F.col("distance"))
     open_members = members.join(found, ["point", "pivot"], "left").select("region", "point", "size", "room", "pivot", distance.alias("distance"))
+    turn = 0
     while True:
         labelled = open_members.join(roots, "point", "left").withColumn("root", F.coalesce("root", "point"))
         still = labelled.groupBy("region").agg(F.min("root").alias("a"), F.max("root").alias("b")).where("a != b").select("region")
-        labelled = saved(labelled.join(still, "region", "left_semi"), "open-regions")
+        number = F.row_number().over(Window.partitionBy("region").orderBy(F.xxhash64("point", "region"), "point"))
+        labelled = saved(labelled.join(still, "region", "left_semi").withColumn("number", number), "open-regions")
         if labelled.isEmpty():
             return roots
-        number = F.row_number().over(Window.partitionBy("region").orderBy(F.xxhash64("point", "region"), "point"))
-        chosen = labelled.withColumn("number", number).where(F.col("number") <= PIVOTS)
-        pivots = chosen.select("region", *(F.col(c).alias(f"next_{c}") for c in ("point", "root", "size", "room", "pivot", "distance")))
-        apart = (F.col("pivot") == F.col("next_pivot")) & (F.abs(F.col("distance") - F.col("next_distance")) > 1 - PERCENT / 100 + 1e-9)
-        pairs = labelled.join(pivots, "region").where((F.col("root") != F.col("next_root")) & ~F.coalesce(apart, F.lit(False)))
-        pairs = pairs.where(may_link("size", "room", "next_size", "next_room"))
-        pairs = pairs.select(F.greatest("point", "next_point").alias("point"), F.least("point", "next_point").alias("pivot")).distinct()
-        more = saved(distances(pairs, texts).where(F.col("distance") <= 1 - PERCENT / 100), "distances")
+        if turn < PROBE_ROUNDS:
+            pairs, open_members = _probes(labelled, turn), labelled.drop("root", "number")
+        else:
+            pairs, open_members = _pivot_pairs(labelled), labelled.where(F.col("number") > PIVOTS).drop("root", "number")
+        turn += 1
+        more = saved(distances(pairs, sets).where(LINKED).select("point", "pivot"), "distances")
         if not more.isEmpty():
             links = links.unionByName(more)
             roots = components(links)
-        open_members = labelled.drop("root").join(pivots.select("region", F.col("next_point").alias("point")), ["region", "point"], "left_anti")
+
+
+def _probes(labelled: DataFrame, turn: int) -> DataFrame:
+    """Pairs of points outside their region's main group with some points of it, each point in one region.
+
+    In regions of near copies this finds nearly all links at a small cost; what it misses is left to the pivots.
+    """
+    groups = labelled.groupBy("region", "root").agg(F.count("*").alias("n"))
+    main = groups.groupBy("region").agg(F.max_by("root", F.struct("n", "root")).alias("main"))
+    sided = labelled.join(main, "region")
+    by_hash = Window.partitionBy("region").orderBy(F.xxhash64("point", F.lit(turn)), "point")
+    probes = sided.where("root = main").withColumn("number", F.row_number().over(by_hash)).where(F.col("number") <= PROBES)
+    probes = probes.select("region", F.col("point").alias("pivot"), F.col("size").alias("pivot_size"), F.col("room").alias("pivot_room"))
+    apart = sided.where("root != main").groupBy("point").agg(F.min_by(F.struct("region", "size", "room"), F.xxhash64("region", F.lit(turn))).alias("m"))
+    pairs = apart.select("point", "m.*").join(probes, "region").where(may_link("size", "room", "pivot_size", "pivot_room"))
+    return pairs.select("point", "pivot").distinct()
+
+
+def _pivot_pairs(labelled: DataFrame) -> DataFrame:
+    """Pairs of each region's next pivots with all its points in other groups, without those that can't link."""
+    pivots = labelled.where(F.col("number") <= PIVOTS).select("region", *(F.col(c).alias(f"next_{c}") for c in ("point", "root", "size", "room", "pivot", "distance")))
+    apart = (F.col("pivot") == F.col("next_pivot")) & (F.abs(F.col("distance") - F.col("next_distance")) > 1 - PERCENT / 100 + 1e-9)
+    pairs = labelled.join(pivots, "region").where((F.col("root") != F.col("next_root")) & ~F.coalesce(apart, F.lit(False)))
+    pairs = pairs.where(may_link("size", "room", "next_size", "next_room"))
+    return pairs.select(F.greatest("point", "next_point").alias("point"), F.least("point", "next_point").alias("pivot")).distinct()
 
 
 def near_duplicate_groups(documents: DataFrame) -> DataFrame:
@@ -176,8 +210,8 @@ def near_duplicate_groups(documents: DataFrame) -> DataFrame:
     without words, NULL ones included, link with nothing, and neither do rows
     without a doc_id count for a component's id. Repeated documents each get a row.
     """
-    table = saved(shingle_table(documents), "shingle-table")
-    roots = join_alike(documents)
+    table = saved(shingle_sets(documents.select("doc_id", "text")), "shingle-sets")
+    roots = join_alike(table)
     points = table.where("point is not null").groupBy("point").agg(F.min("doc_id").alias("doc"))
     points = points.join(roots, "point", "left").withColumn("root", F.coalesce("root", "point"))
     least = points.groupBy("root").agg(F.min("doc").alias("component_id"))
@@ -196,27 +230,19 @@ def keep_one_of_each(documents: DataFrame) -> DataFrame:
     Rows are told apart by their place in the files they are read from, so that
     repeated ids don't matter. Documents that don't come from files are saved first.
     """
+    place = next(name for k in range(len(documents.columns) + 1) if (name := f"place_{k}") not in documents.columns)
+    of_file = F.struct(F.col("_metadata.file_path").alias("file"), F.col("_metadata.row_index").alias("row")).alias(place)
     try:
-        rows = _with_places(documents)
+        rows = documents.select("*", of_file)
     except AnalysisException:
-        rows = _with_places(saved(documents, "documents"))
-    points = rows.select("_file", "_row", "doc_id", "text").mapInArrow(_points, "_file string, _row long, doc_id long, n_shingles long, point long")
-    points = saved(points.where("point is not null").drop("n_shingles"), "document-points")
-    order = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "_file", "_row")
-    firsts = points.groupBy("point").agg(F.min(order).alias("first")).join(join_alike(documents), "point", "left")
-    firsts = firsts.groupBy(F.coalesce("root", "point").alias("root")).agg(F.min("first").alias("first")).select("first._file", "first._row")
-    copies = points.select("_file", "_row").join(firsts, ["_file", "_row"], "left_anti")
-    return rows.join(copies, ["_file", "_row"], "left_anti").select(*documents.columns)
-
-
-def _with_places(documents: DataFrame) -> DataFrame:
-    return documents.select("*", F.col("_metadata.file_path").alias("_file"), F.col("_metadata.row_index").alias("_row"))
-
-
-def _sets(batch: pa.RecordBatch) -> Iterator[tuple[int, np.ndarray]]:
-    """Row and sorted shingle set of each text of a batch."""
-    for chunk in text_chunks(batch.column("text")):
-        yield from zip(range(chunk.first, chunk.stop), _chunk_sets(chunk), strict=True)
+        rows = saved(documents, "documents").select("*", of_file)
+    sets = saved(shingle_sets(rows.select(F.col(f"{place}.file").alias("file"), F.col(f"{place}.row").alias("row"), "doc_id", "text")), "shingle-sets")
+    points = sets.where("point is not null").select("file", "row", "doc_id", "point")
+    order = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "file", "row")
+    firsts = points.groupBy("point").agg(F.min(order).alias("first")).join(join_alike(sets), "point", "left")
+    firsts = firsts.groupBy(F.coalesce("root", "point").alias("root")).agg(F.min("first").alias("first")).select("first.file", "first.row")
+    copies = points.select("file", "row").join(firsts, ["file", "row"], "left_anti").select(F.struct("file", "row").alias(place))
+    return rows.join(copies, place, "left_anti").select(*documents.columns)
 
 
 def _chunk_sets(chunk) -> Iterator[np.ndarray]:
@@ -231,24 +257,34 @@ def _point(shingles: np.ndarray) -> int:
     return int(mix(mix(shingles ^ np.uint64(0x5851F42D4C957F2D)).sum(keepdims=True))[0].view(np.int64))
 
 
-def _points(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """n_shingles and point of each text, after the other columns."""
+def _sets_of_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """n_shingles, point and shingles of each text, after the other columns."""
     for batch in batches:
-        rows = [(len(s), _point(s) if len(s) else None) for _, s in _sets(batch)]
         others = [c for c in batch.schema.names if c != "text"]
-        yield pa.RecordBatch.from_arrays([*map(batch.column, others), *(pa.array([r[k] for r in rows], pa.int64()) for k in (0, 1))], [*others, "n_shingles", "point"])
+        for chunk in text_chunks(batch.column("text")):
+            sets = list(_chunk_sets(chunk))
+            part = batch.slice(chunk.first, chunk.stop - chunk.first)
+            points = pa.array([_point(s) if len(s) else None for s in sets], pa.int64())
+            columns = [pa.array([len(s) for s in sets], pa.int64()), points, pa.array([s.tobytes() for s in sets], pa.binary())]
+            yield pa.RecordBatch.from_arrays([*map(part.column, others), *columns], [*others, "n_shingles", "point", "shingles"])
+
+
+def _distinct_sets(batch: pa.RecordBatch) -> Iterator[tuple[int, np.ndarray]]:
+    """Each different set of a batch once, after its point."""
+    first = {p: k for k, p in enumerate(batch.column("point").to_pylist())}
+    shingles = batch.column("shingles")
+    for point, k in first.items():
+        yield point, np.frombuffer(shingles[k].as_buffer(), np.uint64)
 
 
 def _common_cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Cells that several different texts of a task use, and under -1 all uses of cells."""
-    counts, total, seen = np.zeros(CELLS, np.uint16), 0, set()
+    """Cells that a task uses more than others, and under -1 all uses of cells. Copies in other batches count again."""
+    counts, total = np.zeros(CELLS, np.uint16), 0
     for batch in batches:
-        for _, shingles in _sets(batch):
-            if len(shingles) and (point := _point(shingles)) not in seen:
-                seen.add(point)
-                cell = np.unique((shingles % np.uint64(CELLS)).astype(np.int64))
-                counts[cell] += counts[cell] < 65535
-                total += len(cell)
+        for _, shingles in _distinct_sets(batch):
+            cell = np.unique((shingles % np.uint64(CELLS)).astype(np.int64))
+            counts[cell] += counts[cell] < 65535
+            total += len(cell)
     used = np.flatnonzero(counts > 1 + total / CELLS)
     yield pa.RecordBatch.from_arrays([pa.array(np.append(used, -1), pa.int32()), pa.array(np.append(counts[used], total), pa.int64())], ["cell", "n"])
 
@@ -256,26 +292,27 @@ def _common_cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
 def _region_rows(common: Broadcast, part_texts: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """A row for each region that a text's point is copied to; equal sets of a batch count once."""
     cells, uses, usual = common.value
+    names = ["region", "point", "size", "room", "part"]
     for batch in batches:
-        seen, rows, waiting = set(), [], 0
-        for k, shingles in _sets(batch):
-            if len(shingles) and (point := _point(shingles)) not in seen:
-                seen.add(point)
-                cell = (shingles % np.uint64(CELLS)).astype(np.int64)
-                at = np.minimum(np.searchsorted(cells, cell), max(0, len(cells) - 1))
-                count = np.where(cells[at] == cell, uses[at], 0) if len(cells) else np.zeros(len(cell))
-                missing = len(shingles) - -(-PERCENT * len(shingles) // 100)
-                # Sets are sorted by hash, and so are shingles that are equally common.
-                level = np.floor(np.log2(np.maximum(count / max(1.0, usual), 1)))
-                first = np.argsort(level, kind="stable")[: missing + 1]
-                split = (1 + np.maximum(count[first] - 2 * usual, 0) // part_texts).astype(np.int64)
-                part = np.where(split > 1, 1 + np.uint64(point & (1 << 62) - 1) % split.astype(np.uint64), 0).astype(np.int32)
-                size = np.full(len(first), len(shingles), np.int32)
-                rows.append((shingles[first].view(np.int64), np.full(len(first), point), size, size - np.arange(len(first), dtype=np.int32), part))
-                waiting += len(first)
-            if rows and (waiting > 200_000 or k == batch.num_rows - 1):
-                yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(c)) for c in zip(*rows, strict=True)], ["region", "point", "size", "room", "part"])
+        rows, waiting = [], 0
+        for point, shingles in _distinct_sets(batch):
+            cell = (shingles % np.uint64(CELLS)).astype(np.int64)
+            at = np.minimum(np.searchsorted(cells, cell), max(0, len(cells) - 1))
+            count = np.where(cells[at] == cell, uses[at], 0) if len(cells) else np.zeros(len(cell))
+            missing = len(shingles) - -(-PERCENT * len(shingles) // 100)
+            # Sets are sorted by hash, and so are shingles that are equally common.
+            level = np.floor(np.log2(np.maximum(count / max(1.0, usual), 1)))
+            first = np.argsort(level, kind="stable")[: missing + 1]
+            split = (1 + np.maximum(count[first] - 2 * usual, 0) // part_texts).astype(np.int64)
+            part = np.where(split > 1, 1 + np.uint64(point & (1 << 62) - 1) % split.astype(np.uint64), 0).astype(np.int32)
+            size = np.full(len(first), len(shingles), np.int32)
+            rows.append((shingles[first].view(np.int64), np.full(len(first), point), size, size - np.arange(len(first), dtype=np.int32), part))
+            waiting += len(first)
+            if waiting > 200_000:
+                yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(c)) for c in zip(*rows, strict=True)], names)
                 rows, waiting = [], 0
+        if rows:
+            yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(c)) for c in zip(*rows, strict=True)], names)
 
 
 def _bits(size: int, rows: pd.DataFrame) -> pd.DataFrame:
@@ -284,28 +321,24 @@ def _bits(size: int, rows: pd.DataFrame) -> pd.DataFrame:
     return pd.DataFrame({"chunk": rows["chunk"].iloc[:1], "bits": [np.packbits(bits, bitorder="little").tobytes()]})
 
 
-def _texts(wanted: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Texts whose point passes the filter, each point once in a batch."""
+def _wanted(wanted: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Sets whose point passes the filter, each point once in a batch."""
     for batch in batches:
-        found: dict[int, int] = {}
-        for k, shingles in _sets(batch):
-            if len(shingles) and wanted.value[(place := (point := _point(shingles)) % (8 * FILTER_BYTES)) >> 3] >> (place & 7) & 1:
-                found.setdefault(point, k)
-        yield pa.RecordBatch.from_arrays([pa.array(found, pa.int64()), batch.column("text").take(pa.array(found.values(), pa.int64()))], ["point", "text"])
+        points, first = np.unique(batch.column("point").to_numpy(), return_index=True)
+        places = points.view(np.uint64) % np.uint64(8 * FILTER_BYTES)
+        passes = wanted.value[(places >> np.uint64(3)).astype(np.int64)] >> (places & np.uint64(7)).astype(np.uint8) & 1
+        yield batch.take(pa.array(np.sort(first[passes.astype(bool)])))
 
 
 def _measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Jaccard distance of each pair, counted over the whole sets; equality with the limit counts as within it."""
     for batch in batches:
-        ids, last, mine = batch.column("pivot").to_pylist(), None, None
         out = np.zeros(batch.num_rows)
-        for chunk in text_chunks(batch.column("point_text")):
-            for k, own in zip(range(chunk.first, chunk.stop), _chunk_sets(chunk), strict=True):
-                if ids[k] != last:
-                    last, mine = ids[k], next(_chunk_sets(next(text_chunks(batch.column("pivot_text").slice(k, 1)))))
-                both = np.concatenate([own, mine])
-                both.sort()
-                shared = int(np.count_nonzero(both[1:] == both[:-1]))
-                union = len(both) - shared
-                out[k] = 1 - PERCENT / 100 if 100 * shared == PERCENT * union else 1 - shared / union
+        for k, pair in enumerate(zip(batch.column("point_set"), batch.column("pivot_set"), strict=True)):
+            both = np.concatenate([np.frombuffer(s.as_buffer(), np.uint64) for s in pair])
+            # Two sorted runs, which a stable sort merges.
+            both.sort(kind="stable")
+            shared = int(np.count_nonzero(both[1:] == both[:-1]))
+            union = len(both) - shared
+            out[k] = 1 - PERCENT / 100 if 100 * shared == PERCENT * union else 1 - shared / union
         yield pa.RecordBatch.from_arrays([batch.column("point"), batch.column("pivot"), pa.array(out)], ["point", "pivot", "distance"])

@@ -4,6 +4,7 @@ import random
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from fleetline.llm import near_duplicates as nd
 
@@ -49,11 +50,19 @@ def test_groups_match_all_pairs(spark, monkeypatch, seed):
     # Small bounds, so that hot regions are parted and open ones take several rounds.
     monkeypatch.setattr(nd, "PART_TEXTS", 5)
     monkeypatch.setattr(nd, "PIVOTS", 2)
+    monkeypatch.setattr(nd, "PROBES", 1)
     rows = made_up_rows(seed)
     documents = spark.createDataFrame([(*r, "clash") for r in rows], SCHEMA)
     assert sorted(map(tuple, nd.near_duplicate_groups(documents).collect())) == plain_groups(rows)
 
 
+def test_very_long_texts_link(spark):
+    long = " ".join(f"w{k}" for k in range(200_000))
+    rows = [(1, long), (2, long + " and more"), (3, long[: len(long) // 2]), (4, "w1 w2 w3 w4 w5"), (5, long)]
+    documents = spark.createDataFrame([(*r, "clash") for r in rows], SCHEMA)
+    assert sorted((r.doc_id, r.component_id) for r in nd.near_duplicate_groups(documents).collect()) == [(1, 1), (2, 1), (3, 3), (4, 4), (5, 1)]
+
+
 def test_chain_of_links_is_one_component(spark):
     links = spark.createDataFrame([(k, k + 1) for k in range(40)] + [(100, 103), (103, 101)], "point long, pivot long")
     assert {r.point: r.root for r in nd.components(links).collect()} == {**dict.fromkeys(range(41), 0), 100: 100, 101: 100, 103: 100}
@@ -61,7 +70,7 @@ def test_chain_of_links_is_one_component(spark):
 
 def test_one_of_each_group_stays(spark):
     # Made-up texts.
-    documents = spark.createDataFrame([(3, "a b c d e f", "x"), (1, "A b c d e f", None), (2, None, ""), (4, "", ""), (None, "g h", "")], SCHEMA)
+    documents = spark.createDataFrame([(3, "a b c d e f", "x"), (1, "A b c d e f", None), (2, None, ""), (4, "", ""), (None, "g h", "")], SCHEMA).withColumn("file", F.lit("clash"))
     kept = nd.keep_one_of_each(documents)
     assert kept.columns == documents.columns and sorted(str(r.doc_id) for r in kept.collect()) == ["1", "2", "4", "None"]
     assert nd.near_duplicate_groups(documents.limit(0)).count() == 0
