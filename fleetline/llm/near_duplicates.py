@@ -43,6 +43,7 @@ from fleetline.llm.tables import bucketed, saved
 from fleetline.llm.words import WHITE_SPACE, mix, split_words, text_chunks, windows
 
 SHINGLE_WORDS = 5
+SHINGLE_BYTES = 5
 PERCENT = 75
 #: Cells of the shingle counts by which shingles are ordered; it bounds what a task holds and what is sent to the workers.
 CELLS = 1 << 22
@@ -57,7 +58,7 @@ LINKED = f"distance <= {1 - PERCENT / 100}"
 
 
 def shingle_sets(documents: DataFrame) -> DataFrame:
-    """The columns of ``documents`` but its text, then n_shingles, point (hash of the set; NULL for an empty one) and shingles, the sorted set."""
+    """The columns of ``documents`` but its text, then n_shingles, point (hash of the set; NULL for an empty one) and shingles, the sorted set in packed form."""
     kept = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in documents.schema if f.name != "text")
     return documents.mapInArrow(_sets_of_texts, f"{kept}, n_shingles long, point long, shingles binary")
 
@@ -265,16 +266,27 @@ def _sets_of_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
             sets = list(_chunk_sets(chunk))
             part = batch.slice(chunk.first, chunk.stop - chunk.first)
             points = pa.array([_point(s) if len(s) else None for s in sets], pa.int64())
-            columns = [pa.array([len(s) for s in sets], pa.int64()), points, pa.array([s.tobytes() for s in sets], pa.binary())]
+            columns = [pa.array([len(s) for s in sets], pa.int64()), points, pa.array([_packed(s) for s in sets], pa.binary())]
             yield pa.RecordBatch.from_arrays([*map(part.column, others), *columns], [*others, "n_shingles", "point", "shingles"])
 
 
+def _packed(shingles: np.ndarray) -> bytes:
+    """The upper 40 bits of each hash, enough to tell the shingles of two texts apart."""
+    return (shingles >> np.uint64(24)).view(np.uint8).reshape(-1, 8)[:, :SHINGLE_BYTES].tobytes()
+
+
+def _unpacked(packed: pa.Buffer) -> np.ndarray:
+    shingles = np.zeros((packed.size // SHINGLE_BYTES, 8), np.uint8)
+    shingles[:, :SHINGLE_BYTES] = np.frombuffer(packed, np.uint8).reshape(-1, SHINGLE_BYTES)
+    return shingles.view(np.uint64).ravel()
+
+
 def _distinct_sets(batch: pa.RecordBatch) -> Iterator[tuple[int, np.ndarray]]:
     """Each different set of a batch once, after its point."""
     first = {p: k for k, p in enumerate(batch.column("point").to_pylist())}
     shingles = batch.column("shingles")
     for point, k in first.items():
-        yield point, np.frombuffer(shingles[k].as_buffer(), np.uint64)
+        yield point, _unpacked(shingles[k].as_buffer())
 
 
 def _common_cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -285,7 +297,7 @@ def _common_cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
             cell = np.unique((shingles % np.uint64(CELLS)).astype(np.int64))
             counts[cell] += counts[cell] < 65535
             total += len(cell)
-    used = np.flatnonzero(counts > 1 + total / CELLS)
+    used = np.flatnonzero(counts > 2 + 2 * total / CELLS)
     yield pa.RecordBatch.from_arrays([pa.array(np.append(used, -1), pa.int32()), pa.array(np.append(counts[used], total), pa.int64())], ["cell", "n"])
 
 
@@ -335,7 +347,7 @@ def _measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         out = np.zeros(batch.num_rows)
         for k, pair in enumerate(zip(batch.column("point_set"), batch.column("pivot_set"), strict=True)):
-            both = np.concatenate([np.frombuffer(s.as_buffer(), np.uint64) for s in pair])
+            both = np.concatenate([_unpacked(s.as_buffer()) for s in pair])
             # Two sorted runs, which a stable sort merges.
             both.sort(kind="stable")
             shared = int(np.count_nonzero(both[1:] == both[:-1]))
