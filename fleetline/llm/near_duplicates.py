@@ -46,7 +46,7 @@ SHINGLE_WORDS = 5
 SHINGLE_BYTES = 5
 PERCENT = 75
 #: Cells of the shingle counts by which shingles are ordered; it bounds what a task holds and what is sent to the workers.
-CELLS = 1 << 22
+CELLS = 1 << 24
 FILTER_BYTES = 8 << 20
 #: Texts of a region's part, and pivots of a region in each later round.
 PART_TEXTS = 10_000
@@ -297,7 +297,7 @@ def _common_cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
             cell = np.unique((shingles % np.uint64(CELLS)).astype(np.int64))
             counts[cell] += counts[cell] < 65535
             total += len(cell)
-    used = np.flatnonzero(counts > 2 + 2 * total / CELLS)
+    used = np.flatnonzero(counts > 1 + total / CELLS)
     yield pa.RecordBatch.from_arrays([pa.array(np.append(used, -1), pa.int32()), pa.array(np.append(counts[used], total), pa.int64())], ["cell", "n"])
 
 
