@@ -22,6 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fleetline.llm.tables import saved
 from fleetline.llm.words import WHITE_SPACE, split_words, text_chunks
 
 #: The filters, in the order of their bits in a mask; ``text_failures`` and ``masks`` say what they ask.
@@ -90,7 +91,7 @@ def audit(counts: DataFrame) -> DataFrame:
 def filter_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Audit of the five filters over all documents, with the labels table's marks."""
     documents, labels = (spark.read.parquet(f"{data_dir}/{name}.parquet") for name in ("documents", "labels"))
-    return audit(masks(text_failures(documents), labels))
+    return audit(masks(saved(text_failures(documents), "text-failures"), labels))
 
 
 def packed_outcomes() -> list[int]:
