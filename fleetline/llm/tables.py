@@ -12,14 +12,14 @@ from pyspark.sql import functions as F
 from fleetline.session import work_folder
 
 
-def saved(df: DataFrame, name: str) -> DataFrame:
-    """Write ``df`` once to the shared work folder and read it back.
+def saved(df: DataFrame, name: str, *parted_by: str) -> DataFrame:
+    """Write ``df`` once to the shared work folder, parted by the given columns if any, and read it back.
 
     Later steps then read files that every executor can reach instead of
     computing ``df`` again, also after an executor is lost.
     """
     folder = work_folder(df.sparkSession, name)
-    df.write.parquet(folder)
+    df.write.partitionBy(*parted_by).parquet(folder)
     return df.sparkSession.read.schema(df.schema).parquet(folder)
 
 
