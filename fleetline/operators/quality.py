@@ -183,6 +183,12 @@ def quality_report(tables: dict[str, DataFrame], rules: Sequence[Rule]) -> DataF
     return out.withColumn("status", status)
 
 
+def worst_status(found: DataFrame) -> DataFrame:
+    """Per table_name, the worst status of its rows."""
+    rank = F.when(F.col("status") == ERROR, 2).when(F.col("status") == WARN, 1).otherwise(0)
+    return found.groupBy("table_name").agg(F.max_by("status", rank).alias("status"))
+
+
 def _failure_row(rule: Rule, counted: DataFrame) -> DataFrame:
     return counted.select(
         F.lit(rule.name).alias("rule"),

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetline.operators.incremental import delete_insert, incremental_filter
-from fleetline.operators.quality import ERROR, check_unique, custom, quality_report
+from fleetline.operators.quality import ERROR, Rule, check_unique, custom, quality_report, worst_status
 from fleetline.plans import checks, landing, models, staging
 from fleetline.plans.history import check_single_open_version
 from fleetline.plans.history_store import HISTORY, extend_history
@@ -49,9 +49,14 @@ def check_table(name: str, table: DataFrame, extra_rules=None) -> DataFrame:
     return table
 
 
+def open_version_rule(table: DataFrame) -> Rule:
+    """At most one open version per plate."""
+    return custom(f"{HISTORY}.single_open_version", HISTORY, check_single_open_version(table))
+
+
 def check_history(table: DataFrame) -> DataFrame:
     """The vehicle history after its checks: plate and version start present, and at most one open version per plate."""
-    return check_table(HISTORY, table, lambda t: [custom(f"{HISTORY}.single_open_version", HISTORY, check_single_open_version(t))])
+    return check_table(HISTORY, table, lambda t: [open_version_rule(t)])
 
 
 def check_rules(tables: dict[str, DataFrame], rules) -> None:
@@ -216,7 +221,7 @@ def daily_refresh(
     """One scheduled run: ingest the newest run, extend the history, build everything, check freshness.
 
     Earlier runs count as already landed. Returns one row per step and table
-    with a row count or status.
+    with its row count and the worst status of the table's checks.
     """
     earlier_v, newest_v = landing.split_last_run(raw_vehicles)
     _, newest_f = landing.split_last_run(raw_fuel)
@@ -229,12 +234,19 @@ def daily_refresh(
     )
     counts, report = fleet_build(store, raw_vehicles, raw_fuel, raw_body, as_of, fail_on_error=False)
     fresh = checks.raw_freshness(raw_vehicles, raw_fuel, raw_body, now)
+    history_rules = [r for r in checks.declared_rules(history_declared=True) if r.table == HISTORY] + [open_version_rule(hist)]
+    found = report.select("table_name", "status").unionByName(quality_report({HISTORY: hist}, history_rules).select("table_name", "status"))
+    # The checks name the landed tables by their role in the build.
+    worst = worst_status(found.withColumn("table_name", F.regexp_replace("table_name", "^raw_", "")))
+
+    def checked_step(step: str, rows: DataFrame) -> DataFrame:
+        status = F.coalesce("status", F.lit("pass")).alias("status")
+        return rows.join(worst, "table_name", "left").select(F.lit(step).alias("step"), "table_name", "rows", status)
+
     steps = [
-        landed.select(F.lit("ingest").alias("step"), "table_name", F.col("rows_landed").alias("rows"), F.lit("pass").alias("status")),
-        hist.agg(F.count(F.lit(1)).alias("rows")).select(
-            F.lit("history").alias("step"), F.lit(HISTORY).alias("table_name"), "rows", F.lit("pass").alias("status")
-        ),
-        counts.select(F.lit("build").alias("step"), "table_name", "rows", F.lit("pass").alias("status")),
+        checked_step("ingest", landed.select("table_name", F.col("rows_landed").alias("rows"))),
+        checked_step("history", hist.agg(F.count(F.lit(1)).alias("rows")).select(F.lit(HISTORY).alias("table_name"), "rows")),
+        checked_step("build", counts),
         report.groupBy("status").agg(F.count(F.lit(1)).alias("rows")).select(
             F.lit("checks").alias("step"), F.lit("quality_report").alias("table_name"), "rows", "status"
         ),

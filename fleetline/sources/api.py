@@ -42,28 +42,26 @@ def page_chain(served: DataFrame, max_rows: int | None = None) -> DataFrame:
 
     Reading starts at offset 0 and goes up in offset order; it stops after
     the first short page, when the next offset has no page, or once
-    ``max_rows`` records are read. The window runs over page metadata only
-    (one small row per page); records stay with their pages.
+    ``max_rows`` records are read. A page follows another if that one ends
+    where it starts, so a join on the next offset finds the first gap and no
+    task sees all pages of a dataset.
     """
     meta = served.select(
-        "dataset", "request_offset", "request_limit", F.size("_records").cast("bigint").alias("_n")
+        "dataset", "request_offset", "request_limit",
+        F.coalesce(F.size("_records"), F.lit(0)).cast("bigint").alias("_n"),
+        F.col("request_offset").cast("bigint").alias("_start"),
     )
-    w = Window.partitionBy("dataset").orderBy("request_offset")
-    upto = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    before = w.rowsBetween(Window.unboundedPreceding, -1)
-    marked = meta.select(
-        "*",
-        F.coalesce(F.sum("_n").over(before), F.lit(0)).cast("bigint").alias("_start"),
-    )
-    marked = marked.select(
-        "*",
-        F.max((F.col("request_offset") != F.col("_start")).cast("int")).over(upto).alias("_broken"),
-        F.coalesce(F.max((F.col("_n") < F.col("request_limit")).cast("int")).over(before), F.lit(0)).alias("_ended"),
-    )
-    chain = marked.where((F.col("_broken") == 0) & (F.col("_ended") == 0))
+    ends = meta.where("_n > 0").select("dataset", (F.col("_start") + F.col("_n")).alias("_start"))
+    gaps = meta.where("_start != 0").join(ends, ["dataset", "_start"], "left_anti")
+    short = meta.where(F.col("_n") < F.col("request_limit"))
+    # Reading stops before the first gap and after the first short page.
+    stops = gaps.select("dataset", F.col("_start").alias("_stop")).unionByName(short.select("dataset", (F.col("_start") + 1).alias("_stop")))
+    first = stops.groupBy("dataset").agg(F.min("_stop").alias("_stop"))
+    # One row for each dataset, so it is small however many pages there are.
+    chain = meta.join(F.broadcast(first), "dataset", "left").where(F.col("_stop").isNull() | (F.col("_start") < F.col("_stop")))
     if max_rows is not None:
         chain = chain.where(F.col("_start") < F.lit(max_rows))
-    return chain.drop("_broken", "_ended")
+    return chain.drop("_stop")
 
 
 def paged_records(served: DataFrame, max_rows: int | None = None) -> DataFrame:
@@ -124,9 +122,29 @@ def record_keys(records: DataFrame) -> DataFrame:
     return records.select("dataset", F.explode(F.map_keys("record")).alias("field")).distinct()
 
 
+def column_names(fields: Sequence[str]) -> dict[str, str]:
+    """A column name for each field, such that no two differ only in case.
+
+    Of fields that do, the lower-case one, or else the first in order, keeps its
+    name; the others get ``_2``, ``_3`` and so on.
+    """
+    names: dict[str, str] = {}
+    taken = {f.lower() for f in fields}
+    seen = set()
+    for field in sorted(fields, key=lambda f: (f.lower(), f != f.lower(), f)):
+        name, k = field, 2
+        while field.lower() in seen and name.lower() in taken:
+            name, k = f"{field}_{k}", k + 1
+        seen.add(field.lower())
+        taken.add(name.lower())
+        names[field] = name
+    return names
+
+
 def land_records(records: DataFrame, fields: Sequence[str], extracted_at=None) -> DataFrame:
     """One all-string column per field (NULL where a record lacks it), optionally stamped with a run time."""
-    cols = [F.col("record").getItem(f).alias(f) for f in fields]
+    names = column_names(fields)
+    cols = [F.col("record").getItem(f).alias(names[f]) for f in fields]
     if extracted_at is not None:
         cols.append(F.lit(extracted_at).cast("timestamp").alias("_extracted_at"))
     return records.select(*cols)

@@ -141,27 +141,3 @@ class PagedApiSource(DataSource):
 def register(spark) -> None:
     """Make the ``paged_json_api`` format available to ``spark.read``."""
     spark.dataSource.register(PagedApiSource)
-
-
-_replay_cursor: dict[tuple[str, int], int] = {}
-
-
-def replay_transport(url: str, params: dict) -> tuple[int, str | None]:
-    """Replay saved responses: ``<folder>/<offset>.json`` holds the page's answers in order.
-
-    ``url`` is the folder. Each call returns the next saved answer for the
-    offset (the last one repeats); an offset without a file answers 404.
-    """
-    from pathlib import Path
-
-    folder = url.removeprefix("file://")
-    offset = int(params["$offset"])
-    path = Path(folder) / f"{offset}.json"
-    if not path.exists():
-        return 404, None
-    answers = json.loads(path.read_text())
-    key = (folder, offset)
-    i = _replay_cursor.get(key, 0)
-    _replay_cursor[key] = i + 1
-    answer = answers[min(i, len(answers) - 1)]
-    return int(answer["status"]), answer.get("body")

@@ -4,6 +4,7 @@ import json
 import pytest
 from pyspark.sql import functions as F
 
+from fleetline.session import work_folder
 from fleetline.sources import api
 
 T0 = dt.datetime(2026, 8, 4, 1, 0)
@@ -55,6 +56,35 @@ def test_scan_stops_at_short_page_gap_or_cap(spark):
     assert plates(api.paged_scan(gap, "vehicles", 100)) == ["A", "B"]
 
 
+def test_page_order_needs_no_window_over_a_dataset(spark):
+    pages = pages_df(spark, [
+        ("vehicles", 0, 200, recs("A", "B")),
+        ("vehicles", 2, 200, recs("C", "D")),
+        ("fuel", 2, 200, recs("Z", "Z")),
+        ("body", 0, 200, []),
+        ("body", 2, 200, recs("Z")),
+    ])
+    chain = api.page_chain(api.served_pages(pages))
+    assert sorted((r["dataset"], r["_start"], r["_n"]) for r in chain.collect()) == [("body", 0, 0), ("vehicles", 0, 2), ("vehicles", 2, 2)]
+    plan = chain._jdf.queryExecution().optimizedPlan().toString()
+    windows = [line for line in plan.splitlines() if "Window [" in line]
+    assert windows and all("request_offset" in line.split("windowspecdefinition(")[1].split("fetched_at")[0] for line in windows)
+
+
+def test_fields_that_differ_in_case_land_in_columns_of_their_own(spark):
+    # Field names made up for the test.
+    fields = ["Merk", "merk", "MERK", "merk_2", "Kleur"]
+    names = api.column_names(fields)
+    assert names["merk"] == "merk" and names["merk_2"] == "merk_2" and names["Kleur"] == "Kleur"
+    assert len({n.lower() for n in names.values()}) == len(fields)
+    pages = pages_df(spark, [("vehicles", 0, 200, [{"merk": "a", "Merk": "b"}, {"Merk": "c"}])])
+    records = api.served_pages(pages).select(F.explode("_records").alias("record"))
+    folder = work_folder(spark, "test-case")
+    api.land_records(records, ["Merk", "merk"]).write.parquet(folder)
+    got = spark.read.parquet(folder)
+    assert got.columns == ["Merk_2", "merk"] and sorted(map(tuple, got.collect()), key=str) == [("b", "a"), ("c", None)]
+
+
 def test_final_errors_and_exhausted_retries_fail(spark):
     not_found = pages_df(spark, [("vehicles", 0, 200, recs("A", "B")), ("vehicles", 2, 404, None)])
     with pytest.raises(api.PageFetchError):

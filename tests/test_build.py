@@ -53,4 +53,12 @@ def test_daily_refresh_runs_every_step(spark, small):
     steps = {(r["step"], r["table_name"]): r for r in build.daily_refresh(store, small.vehicles, small.fuel, small.body, now).collect()}
     assert {s for s, _ in steps} == {"ingest", "history", "build", "checks", "freshness"}
     assert steps[("freshness", "vehicles")]["status"] == "warn"
+    rank = ["pass", "warn", "error"].index
+    worst = {}
+    for r in store.read("quality_report").collect():
+        worst[r["table_name"]] = max(worst.get(r["table_name"], "pass"), r["status"], key=rank)
+    assert "error" in worst.values()
+    assert {t: r["status"] for (s, t), r in steps.items() if s == "build"} == {t: worst[t] for s, t in steps if s == "build"}
+    assert steps[("ingest", "vehicles")]["status"] == worst["raw_vehicles"]
+    assert steps[("history", build.HISTORY)]["status"] == "pass"
     assert store.read(build.HISTORY).count() == small.history().count()

@@ -1,4 +1,5 @@
 import json
+from pathlib import Path
 
 import pytest
 
@@ -6,6 +7,11 @@ from fleetline.session import work_folder
 from fleetline.sources import api, paged_api
 
 
+@pytest.fixture(scope="module", autouse=True)
+def transport_on_workers(spark):
+    spark.sparkContext.addPyFile(str(Path(__file__).with_name("saved_answers.py")))
+
+
 def save_pages(folder, answers_by_offset):
     """Saved API answers made up for the test."""
     import os
@@ -25,7 +31,7 @@ def read(spark, folder, max_rows):
     return (
         spark.read.format("paged_json_api")
         .option("url", folder).option("dataset", "vehicles").option("page_size", "2").option("max_rows", str(max_rows))
-        .option("transport", "fleetline.sources.paged_api:replay_transport").option("wait_cap_seconds", "0")
+        .option("transport", "saved_answers:replay").option("wait_cap_seconds", "0")
         .load()
     )
 
@@ -71,6 +77,6 @@ def test_every_page_is_read_without_a_limit(spark):
     folder = work_folder(spark, "test-paged-all").removeprefix("file:")
     save_pages(folder, {2 * k: [page(f"A{k}", f"B{k}")] for k in range(6)} | {12: [page("Z")], 14: [page()]})
     paged_api.register(spark)
-    options = {"url": folder, "dataset": "vehicles", "page_size": "2", "readers": "2", "wait_cap_seconds": "0", "transport": "fleetline.sources.paged_api:replay_transport"}
+    options = {"url": folder, "dataset": "vehicles", "page_size": "2", "readers": "2", "wait_cap_seconds": "0", "transport": "saved_answers:replay"}
     fetched = spark.read.format("paged_json_api").options(**options).load()
     assert api.paged_records(api.served_pages(fetched)).count() == 13
