@@ -13,14 +13,16 @@ texts hang together by links, exactly, without comparing all pairs:
 2. In each region one point becomes the next pivot. At first every point is
    measured against one pivot of its regions, which near copies have in common.
    Points within 0.25 are linked to it.
-3. Regions whose points don't hang together yet are joined again. First the
-   points apart from a region's main group are measured against some of that
-   group; then further pivots are measured against all points of other groups.
+3. Regions whose points don't hang together yet are joined again. The points apart
+   from a region's main group are its next pivots, measured against all points of
+   other groups. As many are taken at once as keep the pairs in proportion to the
+   points, most often all. If that isn't all, they are first measured against
+   some of the main group only, which joins most near copies.
    By the triangle inequality two points that are linked have distances
    to any pivot that differ by at most 0.25, so only such pairs are measured,
-   and only if their sizes and the shingles left from the region's on allow a link.
-   A pivot that was measured against its region leaves it. This ends when every
-   region is empty or hangs together.
+   and only if their sizes, the shingles left from the region's on and short
+   sketches of their sets allow a link. A pivot that was measured against its
+   region leaves it. This ends when every region hangs together.
 
 Regions of very common shingles are parted at first, and the parts' pivots meet
 in a region of their own, so no task gets a whole hot region.
@@ -48,9 +50,13 @@ PERCENT = 75
 #: Cells of the shingle counts by which shingles are ordered; it bounds what a task holds and what is sent to the workers.
 CELLS = 1 << 24
 FILTER_BYTES = 8 << 20
-#: Texts of a region's part, and pivots of a region in each later round.
+#: Texts of a region's part, and pivots that a region has at least in each later round.
 PART_TEXTS = 10_000
 PIVOTS = 32
+#: Pairs that a later round may look at for each point of the regions open at first; they bound the pivots beyond ``PIVOTS``.
+PAIRS_PER_POINT = 256
+#: Longs in the sketch of a set.
+SKETCH_LONGS = 8
 #: Rounds in which points apart from a region's main group are measured against some of it, and how many.
 PROBE_ROUNDS = 2
 PROBES = 8
@@ -106,6 +112,19 @@ def distances(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     return pairs.join(left, "point").join(right, "pivot").select("point", "pivot", "point_set", "pivot_set").mapInArrow(_measure, "point long, pivot long, distance double")
 
 
+def not_far_apart(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+    """Rows of (point, pivot) without those whose sketches rule out a link.
+
+    A bit of a sketch tells whether an odd number of the set's shingles fall on it,
+    so two sets differ in at least as many shingles as their sketches do in bits.
+    """
+    side = lambda key: sets.select(F.col("point").alias(key), F.col("size").alias(f"{key}_size"), F.col("sketch").alias(f"{key}_sketch"))
+    bits = lambda k: F.bit_count(F.col("point_sketch")[k].bitwiseXOR(F.col("pivot_sketch")[k]))
+    differing = sum((bits(k) for k in range(1, SKETCH_LONGS)), bits(0))
+    near = (100 + PERCENT) * differing <= (100 - PERCENT) * (F.col("point_size") + F.col("pivot_size"))
+    return pairs.join(side("point"), "point").join(side("pivot"), "pivot").where(near).select("point", "pivot")
+
+
 def components(links: DataFrame) -> DataFrame:
     """point and root (least point reachable) for every point with a link, from rows of (point, pivot).
 
@@ -136,7 +155,7 @@ def join_alike(sets: DataFrame) -> DataFrame:
 
 
 def sets_of(sets: DataFrame, members: DataFrame) -> DataFrame:
-    """point and shingles, once for all points of ``members``.
+    """point, shingles, size and sketch, once for all points of ``members``.
 
     A filter of fixed size tells most other sets apart before any is shuffled.
     """
@@ -148,7 +167,8 @@ def sets_of(sets: DataFrame, members: DataFrame) -> DataFrame:
         bits[part.chunk] = np.frombuffer(part.bits, np.uint8)
     wanted = sets.sparkSession.sparkContext.broadcast(bits.ravel())
     own = sets.where("point is not null").select("point", "shingles").mapInArrow(partial(_wanted, wanted), "point long, shingles binary")
-    return own.groupBy("point").agg(F.first("shingles").alias("shingles")).join(members.select("point").distinct(), "point", "left_semi")
+    own = own.groupBy("point").agg(F.first("shingles").alias("shingles")).join(members.select("point").distinct(), "point", "left_semi")
+    return own.mapInArrow(_with_sketches, "point long, shingles binary, size long, sketch array<long>")
 
 
 def _join_regions(members: DataFrame, sets: DataFrame) -> DataFrame:
@@ -160,23 +180,45 @@ def _join_regions(members: DataFrame, sets: DataFrame) -> DataFrame:
     # The distance to the region's first pivot stays with each point, if it was measured.
     distance = F.when(F.col("point") == F.col("pivot"), 0.0).otherwise(F.col("distance"))
     open_members = members.join(found, ["point", "pivot"], "left").select("region", "point", "size", "room", "pivot", distance.alias("distance"))
-    turn = 0
+    turn = most_pairs = 0
     while True:
-        labelled = open_members.join(roots, "point", "left").withColumn("root", F.coalesce("root", "point"))
-        still = labelled.groupBy("region").agg(F.min("root").alias("a"), F.max("root").alias("b")).where("a != b").select("region")
-        number = F.row_number().over(Window.partitionBy("region").orderBy(F.xxhash64("point", "region"), "point"))
-        labelled = saved(labelled.join(still, "region", "left_semi").withColumn("number", number), "open-regions")
-        if labelled.isEmpty():
+        labelled = _open_regions(open_members, roots)
+        most_pairs = most_pairs or PAIRS_PER_POINT * labelled.count()
+        pivots, left = _pivots_at_once(labelled, most_pairs)
+        if not left:
             return roots
-        if turn < PROBE_ROUNDS:
-            pairs, open_members = _probes(labelled, turn), labelled.drop("root", "number")
+        if pivots < left and turn < PROBE_ROUNDS:
+            pairs = _probes(labelled, turn)
         else:
-            pairs, open_members = _pivot_pairs(labelled), labelled.where(F.col("number") > PIVOTS).drop("root", "number")
-        turn += 1
-        more = saved(distances(pairs, sets).where(LINKED).select("point", "pivot"), "distances")
+            pairs = _pivot_pairs(labelled, pivots)
+            labelled = labelled.where((F.col("number") > pivots) | (F.col("root") == F.col("main")))
+        more = saved(distances(not_far_apart(pairs, sets), sets).where(LINKED).select("point", "pivot"), "distances")
         if not more.isEmpty():
             links = links.unionByName(more)
             roots = components(links)
+        if pivots >= left:
+            return roots
+        open_members = labelled.select(*open_members.columns)
+        turn += 1
+
+
+def _open_regions(members: DataFrame, roots: DataFrame) -> DataFrame:
+    """Members of regions with several groups: with root, main (the root of the region's largest group), points and apart
+    (the region's, and those outside that group) and number, their place in the region, where points apart come first."""
+    labelled = members.join(roots, "point", "left").withColumn("root", F.coalesce("root", "point"))
+    groups = labelled.groupBy("region", "root").agg(F.count("*").alias("n")).groupBy("region")
+    regions = groups.agg(F.max_by("root", F.struct("n", "root")).alias("main"), F.sum("n").alias("points"), (F.sum("n") - F.max("n")).alias("apart")).where("apart > 0")
+    order = Window.partitionBy("region").orderBy(F.col("root") == F.col("main"), F.xxhash64("point", "region"), "point")
+    return saved(labelled.join(regions, "region").withColumn("number", F.row_number().over(order)), "open-regions")
+
+
+def _pivots_at_once(labelled: DataFrame, most_pairs: int) -> tuple[int, int]:
+    """How many pivots each region may have in a round of ``most_pairs``, and how many the region with most needs to be done."""
+    steps = [PIVOTS << k for k in range(0, 32, 2)]
+    pairs = lambda pivots: F.sum(F.least("apart", F.lit(pivots)).cast("double") * F.col("points"))
+    left, *costs = labelled.where("number = 1").agg(F.max("apart"), *map(pairs, steps)).first()
+    fitting = [p for p, cost in zip(steps, costs, strict=True) if left and cost <= most_pairs]
+    return max(fitting, default=PIVOTS), left or 0
 
 
 def _probes(labelled: DataFrame, turn: int) -> DataFrame:
@@ -184,23 +226,22 @@ def _probes(labelled: DataFrame, turn: int) -> DataFrame:
 
     In regions of near copies this finds nearly all links at a small cost; what it misses is left to the pivots.
     """
-    groups = labelled.groupBy("region", "root").agg(F.count("*").alias("n"))
-    main = groups.groupBy("region").agg(F.max_by("root", F.struct("n", "root")).alias("main"))
-    sided = labelled.join(main, "region")
     by_hash = Window.partitionBy("region").orderBy(F.xxhash64("point", F.lit(turn)), "point")
-    probes = sided.where("root = main").withColumn("number", F.row_number().over(by_hash)).where(F.col("number") <= PROBES)
+    probes = labelled.where("root = main").withColumn("number", F.row_number().over(by_hash)).where(F.col("number") <= PROBES)
     probes = probes.select("region", F.col("point").alias("pivot"), F.col("size").alias("pivot_size"), F.col("room").alias("pivot_room"))
-    apart = sided.where("root != main").groupBy("point").agg(F.min_by(F.struct("region", "size", "room"), F.xxhash64("region", F.lit(turn))).alias("m"))
+    apart = labelled.where("root != main").groupBy("point").agg(F.min_by(F.struct("region", "size", "room"), F.xxhash64("region", F.lit(turn))).alias("m"))
     pairs = apart.select("point", "m.*").join(probes, "region").where(may_link("size", "room", "pivot_size", "pivot_room"))
     return pairs.select("point", "pivot").distinct()
 
 
-def _pivot_pairs(labelled: DataFrame) -> DataFrame:
+def _pivot_pairs(labelled: DataFrame, pivots: int) -> DataFrame:
     """Pairs of each region's next pivots with all its points in other groups, without those that can't link."""
-    pivots = labelled.where(F.col("number") <= PIVOTS).select("region", *(F.col(c).alias(f"next_{c}") for c in ("point", "root", "size", "room", "pivot", "distance")))
+    following = labelled.where((F.col("number") <= pivots) & (F.col("root") != F.col("main")))
+    following = following.select("region", *(F.col(c).alias(f"next_{c}") for c in ("number", "point", "root", "size", "room", "pivot", "distance")))
     apart = (F.col("pivot") == F.col("next_pivot")) & (F.abs(F.col("distance") - F.col("next_distance")) > 1 - PERCENT / 100 + 1e-9)
-    pairs = labelled.join(pivots, "region").where((F.col("root") != F.col("next_root")) & ~F.coalesce(apart, F.lit(False)))
-    pairs = pairs.where(may_link("size", "room", "next_size", "next_room"))
+    # Pivots come first in their region, so each pair of two pivots is taken once.
+    pairs = labelled.join(following, "region").where((F.col("root") != F.col("next_root")) & (F.col("next_number") < F.col("number")))
+    pairs = pairs.where(~F.coalesce(apart, F.lit(False)) & may_link("size", "room", "next_size", "next_room"))
     return pairs.select(F.greatest("point", "next_point").alias("point"), F.least("point", "next_point").alias("pivot")).distinct()
 
 
@@ -342,6 +383,20 @@ def _wanted(wanted: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[pa
         yield batch.take(pa.array(np.sort(first[passes.astype(bool)])))
 
 
+def _with_sketches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Adds each set's size and its sketch."""
+    for batch in batches:
+        sizes, sketches = np.zeros(batch.num_rows, np.int64), np.zeros((batch.num_rows, SKETCH_LONGS), np.int64)
+        for k, packed in enumerate(batch.column("shingles")):
+            shingles = _unpacked(packed.as_buffer())
+            places = (mix(shingles) % np.uint64(64 * SKETCH_LONGS)).astype(np.int64)
+            sizes[k] = len(shingles)
+            sketches[k] = np.packbits(np.bincount(places, minlength=64 * SKETCH_LONGS) % 2 == 1).view(np.int64)
+        offsets = np.arange(0, sketches.size + 1, SKETCH_LONGS, dtype=np.int32)
+        sketches = pa.ListArray.from_arrays(pa.array(offsets), pa.array(sketches.ravel()))
+        yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(sizes), sketches], [*batch.schema.names, "size", "sketch"])
+
+
 def _measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Jaccard distance of each pair, counted over the whole sets; equality with the limit counts as within it."""
     for batch in batches:

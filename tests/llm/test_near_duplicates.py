@@ -51,11 +51,25 @@ def test_groups_match_all_pairs(spark, monkeypatch, seed):
     monkeypatch.setattr(nd, "PART_TEXTS", 5)
     monkeypatch.setattr(nd, "PIVOTS", 2)
     monkeypatch.setattr(nd, "PROBES", 1)
+    monkeypatch.setattr(nd, "PAIRS_PER_POINT", 0)
     rows = made_up_rows(seed)
     documents = spark.createDataFrame([(*r, "clash") for r in rows], SCHEMA)
     assert sorted(map(tuple, nd.near_duplicate_groups(documents).collect())) == plain_groups(rows)
 
 
+def test_texts_that_share_a_passage_take_one_round(spark, monkeypatch):
+    # Made-up texts: all share a passage, some are edited copies, and no region hangs together after its first pivot.
+    random.seed(3)
+    passage, word = [f"p{k}" for k in range(9)], lambda: f"w{random.randrange(9000)}"
+    texts = [" ".join([*(word() for _ in range(20)), *passage]) for _ in range(150)]
+    rows = list(enumerate([*texts, *(f"{t} {word()}" for t in texts[::10])]))
+    rounds, save = [], nd.saved
+    monkeypatch.setattr(nd, "saved", lambda df, name, *parted_by: rounds.append(name) or save(df, name, *parted_by))
+    documents = spark.createDataFrame([(*r, "clash") for r in rows], SCHEMA)
+    assert sorted(map(tuple, nd.near_duplicate_groups(documents).collect())) == plain_groups(rows)
+    assert rounds.count("open-regions") == 1
+
+
 def test_very_long_texts_link(spark):
     long = " ".join(f"w{k}" for k in range(200_000))
     rows = [(1, long), (2, long + " and more"), (3, long[: len(long) // 2]), (4, "w1 w2 w3 w4 w5"), (5, long)]
