@@ -7,7 +7,8 @@ digit, written-out addresses and secrets. Boosted trees judge each proposal by
 its form and by the words before it, and those above a calibrated threshold
 that overlap no reported span are added.
 
-The trees are fitted to a bounded sample of the proposals. A proposal counts as
+The trees are fitted to all proposals; those that look the same to them are counted
+and stand in one row. A proposal counts as
 personal if it lies on a span of full form, or if a word just before it or in it
 says what it is ("phone", "card", "token" ...).
 """
@@ -38,11 +39,13 @@ PROPOSALS = {
 }
 NAMING_WORDS = r"(?i)(phone|tel|call|mobile|fax|card|account|iban|ssn|passport|e-?mail|contact|token|secret|password|api[ _-]?key|key)\W{1,5}\w{0,8}\W{0,4}$"
 
-#: Bound on the proposals that the trees are fitted to, and the share of right ones asked for at the threshold.
-SAMPLE_PROPOSALS = 20_000
+#: The share of right ones asked for at the threshold.
 PRECISION = 0.95
 KINDS = ("email", "ip", "card", "phone", "secret")
 
+#: What the trees see of a proposal, in the order of ``features``.
+FEATURES = ("length", "digits", "letters", "separators", "groups", "at_signs", "changes", "named", "assigned", "after_letter", "bracket")
+
 _SPAN = "array<struct<kind:string,start:bigint,stop:bigint,value:string,before:string,after:string>>"
 
 
@@ -132,38 +135,46 @@ class Judge:
 
     def score(self, span: Column) -> Column:
         """Chance that a proposal is personal data."""
-        names = features(span)
+        return let(F.struct(*(c.alias(n) for n, c in features(span).items())), self.score_of)
+
+    def score_of(self, seen: Column) -> Column:
+        """The same from a struct of the proposal's features."""
 
         def value(node: tuple, row: Column) -> Column:
             if len(node) == 1:
                 return F.lit(node[0])
             feature, limit, low, high = node
-            return F.when(row[list(names)[feature]] <= limit, value(low, row)).otherwise(value(high, row))
+            return F.when(row[FEATURES[feature]] <= limit, value(low, row)).otherwise(value(high, row))
+
+        return 1 / (1 + F.exp(-2 * sum((weight * value(tree, seen) for weight, tree in self.trees), F.lit(0.0))))
+
 
-        total = lambda row: sum((weight * value(tree, row) for weight, tree in self.trees), F.lit(0.0))
-        return 1 / (1 + F.exp(-2 * let(F.struct(*(c.alias(n) for n, c in names.items())), total)))
+def labelled_proposals(found: DataFrame) -> DataFrame:
+    """All proposals of ``candidates`` rows by what the trees see of them: seen (their features), label, part (0 to 2, by their text) and n."""
+    span = F.col("span")
+    personal = overlaps(span, F.col("full")) | span["before"].rlike(NAMING_WORDS)
+    seen = F.struct(*(c.alias(n) for n, c in features(span).items())).alias("seen")
+    rows = found.select("full", F.explode("loose").alias("span")).select(seen, personal.cast("double").alias("label"), F.pmod(F.xxhash64("span.value"), F.lit(3)).alias("part"))
+    return rows.groupBy("seen", "label", "part").agg(F.count("*").alias("n"))
 
 
-def fit_judge(found: DataFrame, sample: int = SAMPLE_PROPOSALS) -> Judge | None:
-    """Fit the trees to proposals of ``candidates`` rows, at most about ``sample`` of them, taken by a hash.
+def fit_judge(found: DataFrame) -> Judge | None:
+    """Fit the trees to all proposals of ``candidates`` rows but a third, by which the threshold is set.
 
-    A third of the sample is left out of the fit. The threshold is the lowest at
-    which the accepted ones of that third are right often enough. Returns None,
-    so that nothing is added, if there is no such threshold or only one label.
+    The threshold is the lowest at which the accepted ones of that third are
+    right often enough. Returns None, so that nothing is added, if there is no
+    such threshold or only one label.
     """
-    total = found.agg(F.coalesce(F.sum(F.size("loose")), F.lit(0))).first()[0]
-    share = int(1_000_000 * min(1.0, sample / max(1, total)))
-    rows = found.select("full", F.explode("loose").alias("span")).where(F.pmod(F.xxhash64("span.value", "span.before"), F.lit(1_000_000)) < share)
-    personal = overlaps(F.col("span"), F.col("full")) | F.col("span.before").rlike(NAMING_WORDS)
-    rows = saved(rows.select("span", personal.cast("double").alias("label"), F.pmod(F.xxhash64("span.value"), F.lit(3)).alias("part")), "personal-data-sample")
-    fitted = rows.where("part > 0").select("label", array_to_vector(F.array(*features(F.col("span")).values())).alias("features"))
+    rows = saved(labelled_proposals(found), "personal-data-proposals")
+    fitted = rows.where("part > 0").select("label", F.col("n").cast("double").alias("n"), array_to_vector(F.array(*(F.col("seen")[n] for n in FEATURES))).alias("features"))
     if fitted.select("label").distinct().count() < 2:
         return None
-    model = GBTClassifier(maxIter=8, maxDepth=3, stepSize=0.4, seed=1).fit(fitted)
+    model = GBTClassifier(maxIter=8, maxDepth=3, stepSize=0.4, seed=1, weightCol="n").fit(fitted)
     judge = Judge(_read_trees(model.toDebugString, list(model.treeWeights)), 1.0)
     steps = [k / 20 for k in range(10, 20)]
-    taken = rows.where("part = 0").select("label", judge.score(F.col("span")).alias("score"))
-    right = taken.agg(*(F.avg(F.when(F.col("score") >= t, F.col("label"))).alias(f"at_{k}") for k, t in enumerate(steps))).first()
+    taken = rows.where("part = 0").select("label", "n", judge.score_of(F.col("seen")).alias("score"))
+    share = lambda t: F.try_divide(F.sum(F.when(F.col("score") >= t, F.col("label") * F.col("n"))), F.sum(F.when(F.col("score") >= t, F.col("n"))))
+    right = taken.agg(*(share(t).alias(f"at_{k}") for k, t in enumerate(steps))).first()
     judge.threshold = next((t for t, p in zip(steps, right, strict=True) if p is not None and p >= PRECISION), None)
     return judge if judge.threshold else None
 

@@ -5,7 +5,7 @@ import re
 
 import pytest
 
-from fleetline.llm.personal_data import candidates, find_personal_data, redact
+from fleetline.llm.personal_data import candidates, find_personal_data, labelled_proposals, redact
 
 SCHEMA = "doc_id long, text string, full string"
 FORMS = {
@@ -64,6 +64,14 @@ def test_full_forms_match_a_plain_search(spark, rows):
     assert all(added[k] for k in range(12, 72)) and not any(added[k] for k in range(12))
 
 
+def test_the_trees_learn_from_every_proposal(spark):
+    # Made-up numbers, more than 20,000.
+    text = " or ".join(f"call 279 555 {k:04d}, {k:04d} 279 555" for k in range(1000))
+    found = candidates(spark.createDataFrame([(k, text, None) for k in range(15)], SCHEMA))
+    rows = labelled_proposals(found).collect()
+    assert sum(r.n for r in rows) == 30_000 and len(rows) < 100
+
+
 def test_redaction_replaces_every_span(spark, rows):
     documents = spark.createDataFrame([(*r, -1) for r in rows], SCHEMA + ", n_chars int")
     got = {r.doc_id: r for r in redact(documents).collect()}
