@@ -9,8 +9,10 @@ the other, and holds one part at a time.
 
 A word's probability mixes its shares after the last two words, after the last
 one, and overall. There are two sets of weights, for places where the text has just
-followed a known run of three words and for others. Both are fitted on a sample
+followed a known run of three words and for others. Both are fitted on all words
 of the texts learned from, with each word's own occurrence taken out of the counts.
+What the filter says of a place in a text is kept as one number, its code; few are
+different, so the fit needs only how often each occurs.
 
 A plain unigram score with exact counts is given beside it.
 """
@@ -42,9 +44,6 @@ TOKENS_PER_RANGE = 1_000_000
 TOKENS_AT_ONCE = 500_000
 TOKENS_LOOKED_UP_AT_ONCE = 1_000_000
 
-#: The mixture's weights are fitted on about this many texts at most, and this many words of them.
-SAMPLE_TEXTS = 1000
-SAMPLE_WORDS = 200_000
 FIT_STEPS = 40
 SMOOTHING = 0.1
 
@@ -93,31 +92,35 @@ def build_filter(texts: DataFrame, n_tokens: int, max_bytes: int = MAX_FILTER_BY
 
 
 def fit_weights(texts: DataFrame, n_tokens: int, bits: Filter) -> np.ndarray:
-    """The mixture's weights that make a sample of the texts learned from likeliest.
+    """The mixture's weights that make the texts learned from likeliest; all their words count.
 
     Rows of the result are for places that follow no known run of three words,
     and for those that do. Each word's own occurrence is first taken out of the
     counts, so that the words look new to the model.
     """
-    # Hashes spread the sample over the table; the limit holds where many rows are equal.
-    n_texts = texts.count()
-    sample = texts.where(F.pmod(F.xxhash64("doc_id", "text"), F.lit(max(1, n_texts // SAMPLE_TEXTS))) == 0).limit(SAMPLE_TEXTS)
-    rate = min(1.0, SAMPLE_WORDS * max(1, n_texts) / max(1, n_tokens) / SAMPLE_TEXTS)
-    seen = sample.select("text").mapInArrow(partial(_sample_shares, bits, n_tokens, rate), "follows boolean, two double, one double, overall double")
-    seen = seen.limit(2 * SAMPLE_WORDS).toArrow()
-    follows, seen = seen.column("follows").to_numpy(), np.stack([seen.column(c).to_numpy() for c in ("two", "one", "overall")], axis=1)
+    return _fitted(texts.select("text").mapInArrow(partial(_codes_of_texts, bits), "codes array<long>"), n_tokens)
+
+
+def _fitted(places: DataFrame, n_tokens: int) -> np.ndarray:
+    """The weights for the places of all given texts."""
+    seen = places.select("codes").mapInArrow(_code_counts, "code long, n long").groupBy("code").agg(F.sum("n").alias("n")).toArrow().sort_by("code")
+    times = seen.column("n").to_numpy().astype(float)
+    shares, follows = _shares(seen.column("code").to_numpy(), n_tokens, own=1)
     weights = np.full((2, len(ORDERS)), 1 / len(ORDERS))
-    for own, shares in enumerate((seen[follows == 0], seen[follows == 1])):
-        for _ in range(FIT_STEPS if len(shares) else 0):
-            part = shares * weights[own]
-            weights[own] = (part / part.sum(axis=1, keepdims=True)).mean(axis=0)
-    # No word may become impossible, whatever the sample holds.
+    for own in (0, 1):
+        some = follows == own
+        for _ in range(FIT_STEPS if some.any() else 0):
+            part = shares[some] * weights[own]
+            weights[own] = np.average(part / part.sum(axis=1, keepdims=True), axis=0, weights=times[some])
+    # No word may become impossible, whatever the texts hold.
     return 0.999 * weights + 0.001 / len(ORDERS)
 
 
-def score_texts(documents: DataFrame, words: DataFrame, bits: Filter, weights: np.ndarray) -> DataFrame:
+def score_texts(documents: DataFrame, words: DataFrame, bits: Filter, weights: np.ndarray | None = None) -> DataFrame:
     """Scores of documents from the token counts, the filter and the mixture's weights.
 
+    Without ``weights`` they are fitted on those of the documents that aren't held out.
+
     doc_id, n_tokens, n_known (tokens with a count), train_tokens, base_score
     and score, both log10 probabilities. The base score takes exact counts: those of
     frequent words are looked up in the workers, those of others by a join; the score
@@ -132,13 +135,17 @@ def score_texts(documents: DataFrame, words: DataFrame, bits: Filter, weights: n
     known = {"words": table.column("word").to_numpy(), "counts": table.column("n").to_numpy(), "total": total, "kinds": kinds}
     known = documents.sparkSession.sparkContext.broadcast(known)
     scored = documents.select("doc_id", held_out().alias("held_out"), "text").mapInArrow(
-        partial(_scores, known, bits, weights), "doc_id long, held_out boolean, n_tokens long, n_known long, base_score double, score double, others array<long>"
+        partial(_places, known, bits), "doc_id long, held_out boolean, n_tokens long, n_known long, base_score double, others array<long>, codes array<long>"
     )
     scored = saved(scored.withColumn("row", F.monotonically_increasing_id()), "scores")
+    if weights is None:
+        weights = _fitted(scored.where("not held_out"), total)
     share = F.log10((F.coalesce("n", F.lit(0)) + SMOOTHING) / (total + SMOOTHING * (kinds + 1)))
     others = scored.select("row", F.explode("others").alias("word")).groupBy("row", "word").agg(F.count("*").alias("times"))
     others = others.join(words.where(F.col("n") < frequent), "word", "left").groupBy("row")
     others = others.agg(F.sum(F.col("times") * share).alias("more_score"), F.sum(F.when(F.col("n") > 0, F.col("times")).otherwise(0)).alias("more_known"))
+    kept = "doc_id long, held_out boolean, n_tokens long, n_known long, base_score double, row long"
+    scored = scored.drop("others").mapInArrow(partial(_scores, total, weights), f"{kept}, score double")
     return scored.join(others, "row", "left").select(
         "doc_id",
         "held_out",
@@ -157,7 +164,7 @@ def language_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     words = saved(count_words(corpus), "word-counts")
     n_tokens = words.agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
     bits = build_filter(corpus, n_tokens)
-    return score_texts(documents, words, bits, fit_weights(corpus, n_tokens, bits))
+    return score_texts(documents, words, bits)
 
 
 def _tokens(texts: pa.Array) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
@@ -246,6 +253,18 @@ def _range_bits(row_bytes: int, rows: pd.DataFrame) -> pd.DataFrame:
 
 def _counts(bits: Filter, grams: np.ndarray) -> np.ndarray:
     """Approximate count of each n-gram."""
+    return _middles(_found_levels(bits, grams))
+
+
+def _middles(level: np.ndarray) -> np.ndarray:
+    """The middle of each level, but 1 for level 0, and 0 for none, which is -1."""
+    middles = np.append(1.5 * 2.0 ** np.arange(MAX_LEVELS), 0.0)
+    middles[0] = 1.0
+    return middles[level]
+
+
+def _found_levels(bits: Filter, grams: np.ndarray) -> np.ndarray:
+    """Level of each n-gram in the filter, -1 if it isn't there."""
     level = np.full(len(grams), -1, np.int8)
     part_of = (_range_of(grams, bits.ranges) // bits.per_part).astype(np.int32)
     order = np.argsort(part_of, kind="stable")
@@ -257,10 +276,7 @@ def _counts(bits: Filter, grams: np.ndarray) -> np.ndarray:
         if len(bits.parts) > 1 and "_path" in vars(part):
             # Only one part is held in memory at a time; it is read again from the worker's disk.
             vars(part).pop("_value", None)
-    # The middle of a level, but 1 for level 0, and 0 for none, which is last.
-    middles = np.append(1.5 * 2.0 ** np.arange(MAX_LEVELS), 0.0)
-    middles[0] = 1.0
-    return middles[level]
+    return level
 
 
 def _levels(bits: np.ndarray, rows: np.ndarray, keys: np.ndarray) -> np.ndarray:
@@ -276,30 +292,53 @@ def _levels(bits: np.ndarray, rows: np.ndarray, keys: np.ndarray) -> np.ndarray:
     return level
 
 
-def _shares(bits: Filter, total: int, tokens: np.ndarray, first: np.ndarray, own: int = 0) -> tuple[np.ndarray, np.ndarray]:
-    """Each token's shares after two tokens, after one and overall, and whether it follows a known run of three.
+def _codes(bits: Filter, tokens: np.ndarray, first: np.ndarray) -> np.ndarray:
+    """What the filter says of each token's place, in one number.
 
-    ``own`` occurrences of every n-gram are taken out of the counts first.
+    From the lowest bits on, six for each: the levels, plus 1, of the token, of the last two
+    and three tokens, of the token before and of the two before. Then how often
+    the three tokens before were seen: 0, 1, or 2 for more.
     """
     grams = _ngrams(tokens, first)
-    counts = np.where(grams == 0, 0, _counts(bits, grams.ravel()).reshape(grams.shape))
+    levels = _found_levels(bits, grams.ravel()).reshape(grams.shape) + 1
+    levels[grams == 0] = 0
     del grams
-    one, two, three = np.maximum(counts - own, 0)
-    before = lambda x: np.concatenate([[0.0], x[:-1]])
-    after_one = two / np.maximum(np.maximum(before(one), two), 1)
-    after_two = three / np.maximum(np.maximum(before(two), three), 1)
-    follows = before(three) > 0
-    follows[first[:-1]] = False
-    return np.stack([after_two, after_one, np.minimum((one + SMOOTHING) / (total + SMOOTHING), 1.0)], axis=1), follows
+    one, two, three = levels
+    before = lambda x: np.concatenate([np.zeros(1, x.dtype), x[:-1]])
+    runs = np.minimum(before(three), 2)
+    runs[first[:-1]] = 0
+    codes = np.zeros(len(tokens), np.int64)
+    # Counts before the token matter only where it was seen after them.
+    for part in (runs, before(two) * (three > 0), before(one) * (two > 0), three, two, one):
+        codes = codes << 6 | part
+    return codes
+
+
+def _shares(codes: np.ndarray, total: int, own: int = 0) -> tuple[np.ndarray, np.ndarray]:
+    """Shares at each place after two tokens, after one and overall, and whether it follows a known run of three.
+
+    ``own`` occurrences of every n-gram are taken out of the counts first.
+    """
+    one, two, three, before_one, before_two = (np.maximum(_middles((codes >> 6 * k & 63) - 1) - own, 0) for k in range(5))
+    after_one = two / np.maximum(np.maximum(before_one, two), 1)
+    after_two = three / np.maximum(np.maximum(before_two, three), 1)
+    return np.stack([after_two, after_one, np.minimum((one + SMOOTHING) / (total + SMOOTHING), 1.0)], axis=1), codes >> 30 > own
+
 
+def _lists(values: np.ndarray, first: np.ndarray) -> pa.ListArray:
+    return pa.ListArray.from_arrays(pa.array(first, pa.int32()), pa.array(values))
 
-def _sample_shares(bits: Filter, total: int, rate: float, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Shares at a part of the words, chosen by their place."""
+
+def _codes_of_texts(bits: Filter, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for _, tokens, first in _many_texts(batch.append_column("row", pa.nulls(batch.num_rows)) for batch in batches):
+        yield pa.RecordBatch.from_arrays([_lists(_codes(bits, tokens, first), first)], ["codes"])
+
+
+def _code_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """How often each code occurs in a batch."""
     for batch in batches:
-        for _, _, tokens, first in _tokens(batch.column("text")):
-            shares, follows = _shares(bits, total, tokens, first, own=1)
-            chosen = mix(np.arange(len(tokens), dtype=np.uint64) + np.uint64(1)) < np.uint64(int(rate * (2**64 - 2**12)))
-            yield pa.RecordBatch.from_arrays([pa.array(follows[chosen]), *(pa.array(c) for c in shares[chosen].T)], ["follows", "two", "one", "overall"])
+        codes, n = np.unique(batch.column("codes").flatten().to_numpy(), return_counts=True)
+        yield pa.RecordBatch.from_arrays([pa.array(codes, pa.int64()), pa.array(n, pa.int64())], ["code", "n"])
 
 
 def _many_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.Table, np.ndarray, np.ndarray]]:
@@ -320,7 +359,8 @@ def _many_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.Table, n
         yield pa.Table.from_batches(rows), np.concatenate(tokens), np.concatenate(first)
 
 
-def _scores(shared: Broadcast, bits: Filter, weights: np.ndarray, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _places(shared: Broadcast, bits: Filter, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The base score over frequent words, the other words, and the codes of each text."""
     known = shared.value
     scale = known["total"] + SMOOTHING * (known["kinds"] + 1)
     for rows, tokens, first in _many_texts(batches):
@@ -329,11 +369,23 @@ def _scores(shared: Broadcast, bits: Filter, weights: np.ndarray, batches: Itera
         found = known["words"][at] == words if len(known["words"]) else np.zeros(len(words), bool)
         exact = known["counts"][at] if len(known["words"]) else np.zeros(len(words))
         base = np.where(found, np.log10((exact + SMOOTHING) / scale), 0.0)
-        shares, follows = _shares(bits, known["total"], tokens, first)
-        chance = np.log10((shares * weights[follows.astype(int)]).sum(axis=1))
         sums = lambda x: np.add.reduceat(x, first[:-1])
-        others = pa.ListArray.from_arrays(pa.array(np.concatenate([[0], np.cumsum(~found)])[first], pa.int32()), pa.array(words[~found]))
-        columns = {"n_tokens": np.diff(first), "n_known": sums(found.astype(np.int64)), "base_score": sums(base), "score": np.minimum(sums(chance), 0.0), "others": others}
+        columns = {"n_tokens": np.diff(first), "n_known": sums(found.astype(np.int64)), "base_score": sums(base)}
+        columns["others"] = _lists(words[~found], np.concatenate([[0], np.cumsum(~found)])[first])
+        del at, exact, base, found
+        columns["codes"] = _lists(_codes(bits, tokens, first), first)
         for name, values in columns.items():
             rows = rows.append_column(name, pa.array(values) if isinstance(values, np.ndarray) else values)
         yield from rows.combine_chunks().to_batches()
+
+
+def _scores(total: int, weights: np.ndarray, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each text's log10 probability in place of its codes, of which every text has some."""
+    for batch in batches:
+        if batch.num_rows:
+            codes = batch.column("codes")
+            different, place = np.unique(codes.flatten().to_numpy(), return_inverse=True)
+            shares, follows = _shares(different, total)
+            chance = np.log10((shares * weights[follows.astype(int)]).sum(axis=1))[place]
+            first = np.concatenate([[0], np.cumsum(codes.value_lengths().to_numpy())[:-1]])
+            yield batch.drop_columns(["codes"]).append_column("score", pa.array(np.minimum(np.add.reduceat(chance, first), 0.0)))

@@ -9,6 +9,7 @@ from collections import Counter
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from fleetline.llm import language_model as lm
 
@@ -109,6 +110,17 @@ def test_fitted_weights_trust_long_runs_where_texts_repeat(spark, rows):
     assert weights[1, 0] > weights[0, 0] and (weights > 0).all()
 
 
+def test_weights_are_fitted_on_every_word(spark, monkeypatch):
+    # Made-up words: more of them than a small part of the texts could hold.
+    documents = spark.createDataFrame([(k, " ".join(f"w{k * i % 97}" for i in range(200))) for k in range(1500)], "doc_id long, text string")
+    bits, seen, average = lm.build_filter(documents, 301_500), set(), np.average
+    monkeypatch.setattr(lm.np, "average", lambda x, axis, weights: seen.add(weights.sum()) or average(x, axis=axis, weights=weights))
+    weights = lm.fit_weights(documents, 301_500, bits)
+    assert sum(seen) == 301_500
+    scores = [[r.score for r in lm.score_texts(documents.withColumn("doc_id", F.lit(1).cast("long")), lm.count_words(documents), bits, w).orderBy("score").collect()] for w in (weights, None)]
+    assert scores[0] == pytest.approx(scores[1])
+
+
 def test_empty_table(spark):
     documents = spark.createDataFrame([], SCHEMA)
     bits = lm.build_filter(documents, 0)
