@@ -218,13 +218,22 @@ def _packed(ranges: int, waiting: list[np.ndarray]) -> pa.RecordBatch:
     grams, counts = np.unique(np.concatenate(waiting), return_counts=True)
     bounds = np.searchsorted(_range_of(grams, ranges), np.arange(ranges + 1))
     keys, counts = grams.astype(np.uint32), counts.astype(np.uint32)
-    parts = [(k, keys[a:b].tobytes(), counts[a:b].tobytes()) for k, (a, b) in enumerate(zip(bounds[:-1], bounds[1:], strict=True)) if b > a]
+    parts = [(k, _steps(keys[a:b]), counts[a:b].tobytes()) for k, (a, b) in enumerate(zip(bounds[:-1], bounds[1:], strict=True)) if b > a]
     return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*parts, strict=True), (pa.int32(), pa.binary(), pa.binary()), strict=True)], ["range", "keys", "counts"])
 
 
+def _steps(keys: np.ndarray) -> bytes:
+    """Sorted keys as the steps between them, all lowest bytes first, so that the many zeros of small steps lie together."""
+    return np.diff(keys, prepend=np.uint32(0)).view(np.uint8).reshape(-1, 4).T.tobytes()
+
+
+def _keys(steps: bytes) -> np.ndarray:
+    return np.cumsum(np.frombuffer(steps, np.uint8).reshape(4, -1).T.copy().view(np.uint32).ravel(), dtype=np.uint32)
+
+
 def _range_levels(rows: pd.DataFrame) -> pd.DataFrame:
     """N-grams of a range by level, the power of two in their count."""
-    keys, counts = (np.concatenate([np.frombuffer(x, np.uint32) for x in rows[c]]) for c in ("keys", "counts"))
+    keys, counts = np.concatenate([_keys(x) for x in rows["keys"]]), np.concatenate([np.frombuffer(x, np.uint32) for x in rows["counts"]])
     order = np.argsort(keys, kind="stable")
     keys, first = np.unique(keys[order], return_index=True)
     levels = np.floor(np.log2(np.add.reduceat(counts[order].astype(np.int64), first))).astype(np.int64)
@@ -232,7 +241,7 @@ def _range_levels(rows: pd.DataFrame) -> pd.DataFrame:
     for level in range(int(levels.max()) + 1):
         own = keys[levels == level]
         if len(own):
-            out.append((int(rows["range"].iloc[0]), level, len(own), own.tobytes()))
+            out.append((int(rows["range"].iloc[0]), level, len(own), _steps(own)))
     return pd.DataFrame(out, columns=["range", "level", "n", "keys"])
 
 
@@ -245,9 +254,10 @@ def _bit_places(keys: np.ndarray, level: int | np.ndarray, probe: int, row_bits:
 def _range_bits(row_bytes: int, rows: pd.DataFrame) -> pd.DataFrame:
     bits = np.zeros(row_bytes * 8, bool)
     for top, keys in zip(rows["level"], rows["keys"], strict=True):
+        keys = _keys(keys)
         for level in range(top + 1):
             for probe in range(PROBES):
-                bits[_bit_places(np.frombuffer(keys, np.uint32), level, probe, len(bits))] = True
+                bits[_bit_places(keys, level, probe, len(bits))] = True
     return pd.DataFrame({"range": rows["range"].iloc[:1], "bits": [np.packbits(bits, bitorder="little").tobytes()]})
 
 
@@ -265,18 +275,18 @@ def _middles(level: np.ndarray) -> np.ndarray:
 
 def _found_levels(bits: Filter, grams: np.ndarray) -> np.ndarray:
     """Level of each n-gram in the filter, -1 if it isn't there."""
-    level = np.full(len(grams), -1, np.int8)
-    part_of = (_range_of(grams, bits.ranges) // bits.per_part).astype(np.int32)
-    order = np.argsort(part_of, kind="stable")
-    bounds = np.searchsorted(part_of, np.arange(len(bits.parts) + 1), sorter=order)
+    # Texts repeat their n-grams, and sorted ones are in the order of the parts.
+    different, place = np.unique(grams, return_inverse=True)
+    level, row = np.full(len(different), -1, np.int8), _range_of(different, bits.ranges)
+    bounds = np.searchsorted(row, np.arange(len(bits.parts) + 1) * bits.per_part)
     for k, part in enumerate(bits.parts):
-        own = order[bounds[k] : bounds[k + 1]]
-        if len(own):
-            level[own] = _levels(part.value, _range_of(grams[own], bits.ranges) - k * bits.per_part, grams[own].astype(np.uint32))
+        own = slice(bounds[k], bounds[k + 1])
+        if bounds[k] < bounds[k + 1]:
+            level[own] = _levels(part.value, row[own] - k * bits.per_part, different[own].astype(np.uint32))
         if len(bits.parts) > 1 and "_path" in vars(part):
             # Only one part is held in memory at a time; it is read again from the worker's disk.
             vars(part).pop("_value", None)
-    return level
+    return level[place]
 
 
 def _levels(bits: np.ndarray, rows: np.ndarray, keys: np.ndarray) -> np.ndarray:
