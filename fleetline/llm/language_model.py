@@ -98,7 +98,7 @@ def fit_weights(texts: DataFrame, n_tokens: int, bits: Filter) -> np.ndarray:
     and for those that do. Each word's own occurrence is first taken out of the
     counts, so that the words look new to the model.
     """
-    return _fitted(texts.select("text").mapInArrow(partial(_codes_of_texts, bits), "codes array<long>"), n_tokens)
+    return _fitted(texts.select("text").mapInArrow(partial(_codes_of_texts, bits), "codes array<int>"), n_tokens)
 
 
 def _fitted(places: DataFrame, n_tokens: int) -> np.ndarray:
@@ -135,7 +135,7 @@ def score_texts(documents: DataFrame, words: DataFrame, bits: Filter, weights: n
     known = {"words": table.column("word").to_numpy(), "counts": table.column("n").to_numpy(), "total": total, "kinds": kinds}
     known = documents.sparkSession.sparkContext.broadcast(known)
     scored = documents.select("doc_id", held_out().alias("held_out"), "text").mapInArrow(
-        partial(_places, known, bits), "doc_id long, held_out boolean, n_tokens long, n_known long, base_score double, others array<long>, codes array<long>"
+        partial(_places, known, bits), "doc_id long, held_out boolean, n_tokens long, n_known long, base_score double, others array<long>, codes array<int>"
     )
     scored = saved(scored.withColumn("row", F.monotonically_increasing_id()), "scores")
     if weights is None:
@@ -335,19 +335,28 @@ def _shares(codes: np.ndarray, total: int, own: int = 0) -> tuple[np.ndarray, np
     return np.stack([after_two, after_one, np.minimum((one + SMOOTHING) / (total + SMOOTHING), 1.0)], axis=1), codes >> 30 > own
 
 
+def _code_lists(codes: np.ndarray, first: np.ndarray) -> pa.ListArray:
+    """The codes of each text, which have 32 bits, as integers of that size."""
+    return _lists(codes.astype(np.uint32).view(np.int32), first)
+
+
+def _codes_in(lists: pa.ListArray) -> np.ndarray:
+    return lists.flatten().to_numpy().view(np.uint32).astype(np.int64)
+
+
 def _lists(values: np.ndarray, first: np.ndarray) -> pa.ListArray:
     return pa.ListArray.from_arrays(pa.array(first, pa.int32()), pa.array(values))
 
 
 def _codes_of_texts(bits: Filter, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for _, tokens, first in _many_texts(batch.append_column("row", pa.nulls(batch.num_rows)) for batch in batches):
-        yield pa.RecordBatch.from_arrays([_lists(_codes(bits, tokens, first), first)], ["codes"])
+        yield pa.RecordBatch.from_arrays([_code_lists(_codes(bits, tokens, first), first)], ["codes"])
 
 
 def _code_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """How often each code occurs in a batch."""
     for batch in batches:
-        codes, n = np.unique(batch.column("codes").flatten().to_numpy(), return_counts=True)
+        codes, n = np.unique(_codes_in(batch.column("codes")), return_counts=True)
         yield pa.RecordBatch.from_arrays([pa.array(codes, pa.int64()), pa.array(n, pa.int64())], ["code", "n"])
 
 
@@ -383,7 +392,7 @@ def _places(shared: Broadcast, bits: Filter, batches: Iterator[pa.RecordBatch])
         columns = {"n_tokens": np.diff(first), "n_known": sums(found.astype(np.int64)), "base_score": sums(base)}
         columns["others"] = _lists(words[~found], np.concatenate([[0], np.cumsum(~found)])[first])
         del at, exact, base, found
-        columns["codes"] = _lists(_codes(bits, tokens, first), first)
+        columns["codes"] = _code_lists(_codes(bits, tokens, first), first)
         for name, values in columns.items():
             rows = rows.append_column(name, pa.array(values) if isinstance(values, np.ndarray) else values)
         yield from rows.combine_chunks().to_batches()
@@ -394,7 +403,7 @@ def _scores(total: int, weights: np.ndarray, batches: Iterator[pa.RecordBatch])
     for batch in batches:
         if batch.num_rows:
             codes = batch.column("codes")
-            different, place = np.unique(codes.flatten().to_numpy(), return_inverse=True)
+            different, place = np.unique(_codes_in(codes), return_inverse=True)
             shares, follows = _shares(different, total)
             chance = np.log10((shares * weights[follows.astype(int)]).sum(axis=1))[place]
             first = np.concatenate([[0], np.cumsum(codes.value_lengths().to_numpy())[:-1]])
