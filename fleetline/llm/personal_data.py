@@ -7,14 +7,15 @@ digit, written-out addresses and secrets. Boosted trees judge each proposal by
 its form and by the words before it, and those above a calibrated threshold
 that overlap no reported span are added.
 
-The trees are fitted to all proposals; those that look the same to them are counted
-and stand in one row. A proposal counts as
+The trees and the threshold are fitted to all proposals; those that look the same to
+the trees are counted and stand in one row. A proposal counts as
 personal if it lies on a span of full form, or if a word just before it or in it
 says what it is ("phone", "card", "token" ...).
 """
 
 from __future__ import annotations
 
+import math
 import re
 
 from pyspark.ml.classification import GBTClassifier
@@ -159,24 +160,39 @@ def labelled_proposals(found: DataFrame) -> DataFrame:
 
 
 def fit_judge(found: DataFrame) -> Judge | None:
-    """Fit the trees to all proposals of ``candidates`` rows but a third, by which the threshold is set.
+    """Fit the trees to all proposals of ``candidates`` rows, and the threshold to all of them too.
 
-    The threshold is the lowest at which the accepted ones of that third are
-    right often enough. Returns None, so that nothing is added, if there is no
-    such threshold or only one label.
+    For the threshold, each part of the proposals is scored by trees fitted to the
+    other parts. It is the lowest at which the accepted ones are right often
+    enough. Returns None, so that nothing is added, if there is no such
+    threshold or only one label.
     """
     rows = saved(labelled_proposals(found), "personal-data-proposals")
-    fitted = rows.where("part > 0").select("label", F.col("n").cast("double").alias("n"), array_to_vector(F.array(*(F.col("seen")[n] for n in FEATURES))).alias("features"))
-    if fitted.select("label").distinct().count() < 2:
+    cells = rows.groupBy("part", "label").agg(F.count("*").alias("rows")).collect()
+    if len({c["label"] for c in cells}) < 2:
         return None
-    model = GBTClassifier(maxIter=8, maxDepth=3, stepSize=0.4, seed=1, weightCol="n").fit(fitted)
-    judge = Judge(_read_trees(model.toDebugString, list(model.treeWeights)), 1.0)
     steps = [k / 20 for k in range(10, 20)]
-    taken = rows.where("part = 0").select("label", "n", judge.score_of(F.col("seen")).alias("score"))
+    taken = None
+    for part in sorted({c["part"] for c in cells}):
+        others = _fit_trees(rows.where(F.col("part") != part), [c for c in cells if c["part"] != part])
+        scored = rows.where(F.col("part") == part).select("label", "n", Judge(others, 1.0).score_of(F.col("seen")).alias("score"))
+        taken = scored if taken is None else taken.unionByName(scored)
     share = lambda t: F.try_divide(F.sum(F.when(F.col("score") >= t, F.col("label") * F.col("n"))), F.sum(F.when(F.col("score") >= t, F.col("n"))))
     right = taken.agg(*(share(t).alias(f"at_{k}") for k, t in enumerate(steps))).first()
-    judge.threshold = next((t for t, p in zip(steps, right, strict=True) if p is not None and p >= PRECISION), None)
-    return judge if judge.threshold else None
+    threshold = next((t for t, p in zip(steps, right, strict=True) if p is not None and p >= PRECISION), None)
+    return Judge(_fit_trees(rows, cells), threshold) if threshold else None
+
+
+def _fit_trees(rows: DataFrame, cells: list) -> list[tuple[float, tuple]]:
+    """Trees fitted to all given rows of ``labelled_proposals``, ``cells`` being their numbers by label; none if they have one label."""
+    if len({c["label"] for c in cells}) < 2:
+        return []
+    seen = array_to_vector(F.array(*(F.col("seen")[n] for n in FEATURES))).alias("features")
+    # Spark looks for splits in about maxBins squared rows, so this many bins make it all of them.
+    bins = max(32, math.isqrt(sum(c["rows"] for c in cells)) + 1)
+    trees = GBTClassifier(maxIter=8, maxDepth=3, stepSize=0.4, maxBins=bins, seed=1, weightCol="n")
+    model = trees.fit(rows.select("label", F.col("n").cast("double").alias("n"), seen))
+    return _read_trees(model.toDebugString, list(model.treeWeights))
 
 
 def all_spans(full: Column, loose: Column, judge: Judge | None) -> Column:

@@ -4,8 +4,9 @@ import hashlib
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
-from fleetline.llm.personal_data import candidates, find_personal_data, labelled_proposals, redact
+from fleetline.llm.personal_data import candidates, find_personal_data, fit_judge, labelled_proposals, redact
 
 SCHEMA = "doc_id long, text string, full string"
 FORMS = {
@@ -72,6 +73,16 @@ def test_the_trees_learn_from_every_proposal(spark):
     assert sum(r.n for r in rows) == 30_000 and len(rows) < 100
 
 
+def test_every_part_of_the_proposals_counts(spark):
+    # Made-up numbers. All that are named as phone numbers are in the first part.
+    numbers = spark.range(300).selectExpr("format_string('279 555 %04d', id) as value").selectExpr("value", "pmod(xxhash64(value), 3) as part").collect()
+    texts = [f"{'phone' if part == 0 else 'we sold'} {value} today" for value, part in numbers]
+    found = candidates(spark.createDataFrame([(k, text, None) for k, text in enumerate(texts)], SCHEMA))
+    judge = fit_judge(found)
+    scores = found.selectExpr("doc_id", "loose[0] as span").select("doc_id", judge.score(F.col("span")).alias("score")).collect()
+    assert {r.doc_id for r in scores if r.score >= judge.threshold} == {k for k, text in enumerate(texts) if text.startswith("phone")}
+
+
 def test_redaction_replaces_every_span(spark, rows):
     documents = spark.createDataFrame([(*r, -1) for r in rows], SCHEMA + ", n_chars int")
     got = {r.doc_id: r for r in redact(documents).collect()}
