@@ -1,5 +1,6 @@
 import datetime as dt
 import hashlib
+import unicodedata
 
 import pytest
 from pyspark.sql import functions as F
@@ -23,6 +24,18 @@ def test_clean_text_trims_space_separators_but_not_tabs(spark):
     assert got == ["ALFA", "BETA", "\tGAMMA", None, None, None]
 
 
+def test_every_space_separator_is_trimmed(spark):
+    spaces = [chr(k) for k in range(0x10000) if unicodedata.category(chr(k)) == "Zs"]
+    assert evaluate(spark, [f"{s}{s}a{s}b{s}" for s in spaces], X.clean_text) == [f"a{s}b" for s in spaces]
+    assert evaluate(spark, [f"{s}12{s}" for s in spaces], X.lenient_int) == [12] * len(spaces)
+
+
+@pytest.mark.parametrize("typed", [X.compact_date, X.lenient_int, lambda c: X.lenient_decimal(c, 12, 2)])
+def test_typing_reads_a_text_once(spark, typed):
+    """Wide tables are typed in one compiled method, which runs slowly if values stand in it several times."""
+    assert str(typed("raw_text")).count("raw_text") == 1
+
+
 def test_clean_text_lower_and_plain(spark):
     assert evaluate(spark, [" HATCHBACK "], lambda c: X.clean_text(c, "lower")) == ["hatchback"]
     assert evaluate(spark, [" Mixed Case "], X.clean_text) == ["Mixed Case"]
