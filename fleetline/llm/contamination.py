@@ -40,11 +40,8 @@ def find_items(documents: DataFrame, benchmark: DataFrame, items_per_pass: int =
     left out. Repeated documents each get a row.
     """
     rows = documents.select("doc_id", "text", F.lit(None).cast("long").alias("n_words"), F.lit(b"").alias("found"))
-    for index in _indexes(documents, benchmark, items_per_pass):
-        rows = rows.mapInArrow(partial(_search, index), rows.schema)
-    return rows.drop("text").mapInArrow(
-        _summary, "doc_id long, n_words long, n_hit long, n_items long, items_sha256 string, contaminated boolean"
-    )
+    search = partial(_find, list(_indexes(documents, benchmark, items_per_pass)))
+    return rows.mapInArrow(search, "doc_id long, n_words long, n_hit long, n_items long, items_sha256 string, contaminated boolean")
 
 
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -119,6 +116,13 @@ def _position(known: np.ndarray, hashes: np.ndarray) -> np.ndarray:
     return np.where(known[at] == hashes, at, len(known))
 
 
+def _find(indexes: list[Broadcast], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """All passes over a task's documents and their summary, in one Python process instead of one for each."""
+    for index in indexes:
+        batches = _search(index, batches)
+    return _summary(batches)
+
+
 def _search(shared: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     index = shared.value
     keys, first = np.unique(index["key"], return_index=True)
