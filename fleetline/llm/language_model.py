@@ -40,6 +40,8 @@ MAX_FREQUENT_WORDS = 1 << 18
 BITS_PER_ENTRY = 10
 PROBES = 4
 MAX_LEVELS = 40
+#: Text that is split into words at once; splitting takes some sixty times as much memory.
+BYTES_AT_ONCE = 1 << 19
 TOKENS_PER_RANGE = 1_000_000
 TOKENS_AT_ONCE = 500_000
 TOKENS_LOOKED_UP_AT_ONCE = 1_000_000
@@ -169,7 +171,7 @@ def language_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _tokens(texts: pa.Array) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
     """First and last row, tokens of all texts with their ends, and each text's first token."""
-    for chunk in text_chunks(texts):
+    for chunk in text_chunks(texts, BYTES_AT_ONCE):
         words = split_words(chunk, WHITE_SPACE, lower=True)
         yield chunk.first, chunk.stop, np.insert(words.hashes, words.first[1:], _END), words.first + np.arange(len(words.first))
 
@@ -210,13 +212,32 @@ def _packed_ngrams(ranges: int, batches: Iterator[pa.RecordBatch]) -> Iterator[p
         yield _packed(ranges, waiting)
 
 
+def _different(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The different values, sorted, and the place of each value among them; ``np.unique`` holds several times as much memory."""
+    order = np.argsort(values).astype(np.uint32)
+    ordered = values[order]
+    first = np.ones(len(values), bool)
+    np.not_equal(ordered[1:], ordered[:-1], out=first[1:])
+    different = ordered[first]
+    del ordered
+    place = np.empty(len(values), np.uint32)
+    place[order] = np.cumsum(first, dtype=np.uint32) - np.uint32(1)
+    return different, place
+
+
+def _range_bounds(grams: np.ndarray, ranges: int) -> np.ndarray:
+    """Where each range begins in sorted n-grams, and the end of the last."""
+    least = [-(-(k << 32) // ranges) << 32 for k in range(ranges)]
+    return np.append(np.searchsorted(grams, np.array(least, np.uint64)), len(grams))
+
+
 def _range_of(grams: np.ndarray, ranges: int) -> np.ndarray:
     return ((grams >> np.uint64(32)) * np.uint64(ranges) >> np.uint64(32)).astype(np.int64)
 
 
 def _packed(ranges: int, waiting: list[np.ndarray]) -> pa.RecordBatch:
     grams, counts = np.unique(np.concatenate(waiting), return_counts=True)
-    bounds = np.searchsorted(_range_of(grams, ranges), np.arange(ranges + 1))
+    bounds = _range_bounds(grams, ranges)
     keys, counts = grams.astype(np.uint32), counts.astype(np.uint32)
     parts = [(k, _steps(keys[a:b]), counts[a:b].tobytes()) for k, (a, b) in enumerate(zip(bounds[:-1], bounds[1:], strict=True)) if b > a]
     return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*parts, strict=True), (pa.int32(), pa.binary(), pa.binary()), strict=True)], ["range", "keys", "counts"])
@@ -276,13 +297,14 @@ def _middles(level: np.ndarray) -> np.ndarray:
 def _found_levels(bits: Filter, grams: np.ndarray) -> np.ndarray:
     """Level of each n-gram in the filter, -1 if it isn't there."""
     # Texts repeat their n-grams, and sorted ones are in the order of the parts.
-    different, place = np.unique(grams, return_inverse=True)
-    level, row = np.full(len(different), -1, np.int8), _range_of(different, bits.ranges)
-    bounds = np.searchsorted(row, np.arange(len(bits.parts) + 1) * bits.per_part)
+    different, place = _different(grams)
+    level = np.full(len(different), -1, np.int8)
+    bounds = _range_bounds(different, bits.ranges)
+    bounds = bounds[np.minimum(np.arange(len(bits.parts) + 1) * bits.per_part, bits.ranges)]
     for k, part in enumerate(bits.parts):
         own = slice(bounds[k], bounds[k + 1])
         if bounds[k] < bounds[k + 1]:
-            level[own] = _levels(part.value, row[own] - k * bits.per_part, different[own].astype(np.uint32))
+            level[own] = _levels(part.value, _range_of(different[own], bits.ranges) - k * bits.per_part, different[own].astype(np.uint32))
         if len(bits.parts) > 1 and "_path" in vars(part):
             # Only one part is held in memory at a time; it is read again from the worker's disk.
             vars(part).pop("_value", None)
@@ -310,7 +332,7 @@ def _codes(bits: Filter, tokens: np.ndarray, first: np.ndarray) -> np.ndarray:
     the three tokens before were seen: 0, 1, or 2 for more.
     """
     grams = _ngrams(tokens, first)
-    levels = _found_levels(bits, grams.ravel()).reshape(grams.shape) + 1
+    levels = _found_levels(bits, grams.ravel()).reshape(grams.shape) + np.int8(1)
     levels[grams == 0] = 0
     del grams
     one, two, three = levels
@@ -340,10 +362,6 @@ def _code_lists(codes: np.ndarray, first: np.ndarray) -> pa.ListArray:
     return _lists(codes.astype(np.uint32).view(np.int32), first)
 
 
-def _codes_in(lists: pa.ListArray) -> np.ndarray:
-    return lists.flatten().to_numpy().view(np.uint32).astype(np.int64)
-
-
 def _lists(values: np.ndarray, first: np.ndarray) -> pa.ListArray:
     return pa.ListArray.from_arrays(pa.array(first, pa.int32()), pa.array(values))
 
@@ -356,7 +374,7 @@ def _codes_of_texts(bits: Filter, batches: Iterator[pa.RecordBatch]) -> Iterator
 def _code_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """How often each code occurs in a batch."""
     for batch in batches:
-        codes, n = np.unique(_codes_in(batch.column("codes")), return_counts=True)
+        codes, n = np.unique(batch.column("codes").flatten().to_numpy().view(np.uint32), return_counts=True)
         yield pa.RecordBatch.from_arrays([pa.array(codes, pa.int64()), pa.array(n, pa.int64())], ["code", "n"])
 
 
@@ -403,8 +421,8 @@ def _scores(total: int, weights: np.ndarray, batches: Iterator[pa.RecordBatch])
     for batch in batches:
         if batch.num_rows:
             codes = batch.column("codes")
-            different, place = np.unique(_codes_in(codes), return_inverse=True)
-            shares, follows = _shares(different, total)
+            different, place = _different(codes.flatten().to_numpy().view(np.uint32))
+            shares, follows = _shares(different.astype(np.int64), total)
             chance = np.log10((shares * weights[follows.astype(int)]).sum(axis=1))[place]
             first = np.concatenate([[0], np.cumsum(codes.value_lengths().to_numpy())[:-1]])
             yield batch.drop_columns(["codes"]).append_column("score", pa.array(np.minimum(np.add.reduceat(chance, first), 0.0)))

@@ -3,6 +3,7 @@
 import math
 import random
 import re
+import tracemalloc
 import zlib
 from collections import Counter
 
@@ -125,3 +126,19 @@ def test_empty_table(spark):
     documents = spark.createDataFrame([], SCHEMA)
     bits = lm.build_filter(documents, 0)
     assert lm.score_texts(documents, lm.count_words(documents), bits, lm.fit_weights(documents, 0, bits)).count() == 0
+
+
+def test_ngrams_are_looked_up_in_little_memory():
+    class Part:
+        value = np.full((4, 64), 0b10110111, np.uint8)
+
+    bits = lm.Filter(10, 4, [Part(), Part(), Part()])
+    grams = np.random.default_rng(1).integers(0, 1 << 64, 300_000, np.uint64)
+    grams = np.concatenate([grams, grams, np.array([0, (1 << 64) - 1], np.uint64)])
+    assert (np.diff(lm._range_bounds(np.sort(grams), 10)) == np.bincount(lm._range_of(grams, 10))).all()
+    tracemalloc.start()
+    level = lm._found_levels(bits, grams)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert (level == lm._levels(Part.value, lm._range_of(grams, 10) % 4, grams.astype(np.uint32))).all()
+    assert peak < 3.5 * grams.nbytes
