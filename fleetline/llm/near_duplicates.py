@@ -13,16 +13,18 @@ texts hang together by links, exactly, without comparing all pairs:
 2. In each region one point becomes the next pivot. At first every point is
    measured against one pivot of its regions, which near copies have in common.
    Points within 0.25 are linked to it.
-3. Regions whose points don't hang together yet are joined again. The points apart
-   from a region's main group are its next pivots, measured against all points of
-   other groups. As many are taken at once as keep the pairs in proportion to the
-   points, most often all. If that isn't all, they are first measured against
-   some of the main group only, which joins most near copies.
+3. In regions whose points don't hang together yet, the points apart from the
+   region's main group are its next pivots, measured against all points of other groups.
    By the triangle inequality two points that are linked have distances
    to any pivot that differ by at most 0.25, so only such pairs are measured,
    and only if their sizes, the shingles left from the region's on and short
-   sketches of their sets allow a link. A pivot that was measured against its
-   region leaves it. This ends when every region hangs together.
+   sketches of their sets allow a link.
+4. Regions with many points apart, as large groups of near copies have, are taken
+   together by main group, as crowds. Their pivot is the crowd's middle: the
+   shingles that most of some of its texts have. Points near the middle hang together by
+   the triangle inequality. Any other point can only link to one that differs
+   from the middle in some of the same shingles, so points meet in regions of
+   the shingles in which they differ from it, again the rare ones first.
 
 Regions of very common shingles are parted at first, and the parts' pivots meet
 in a region of their own, so no task gets a whole hot region.
@@ -50,16 +52,14 @@ PERCENT = 75
 #: Cells of the shingle counts by which shingles are ordered; it bounds what a task holds and what is sent to the workers.
 CELLS = 1 << 24
 FILTER_BYTES = 8 << 20
-#: Texts of a region's part, and pivots that a region has at least in each later round.
+#: Texts of a region's part. Points apart that a region may have before it is part of a crowd, and texts that make a crowd's middle.
 PART_TEXTS = 10_000
 PIVOTS = 32
-#: Pairs that a later round may look at for each point of the regions open at first; they bound the pivots beyond ``PIVOTS``.
-PAIRS_PER_POINT = 256
+#: Pairs for each point of the crowds beyond which points are first measured against few others, and against how many for each shingle.
+PAIRS_PER_POINT = 16
+PROBES = 8
 #: Longs in the sketch of a set.
 SKETCH_LONGS = 8
-#: Rounds in which points apart from a region's main group are measured against some of it, and how many.
-PROBE_ROUNDS = 2
-PROBES = 8
 LINKED = f"distance <= {1 - PERCENT / 100}"
 
 
@@ -180,26 +180,23 @@ def _join_regions(members: DataFrame, sets: DataFrame) -> DataFrame:
     # The distance to the region's first pivot stays with each point, if it was measured.
     distance = F.when(F.col("point") == F.col("pivot"), 0.0).otherwise(F.col("distance"))
     open_members = members.join(found, ["point", "pivot"], "left").select("region", "point", "size", "room", "pivot", distance.alias("distance"))
-    turn = most_pairs = 0
-    while True:
-        labelled = _open_regions(open_members, roots)
-        most_pairs = most_pairs or PAIRS_PER_POINT * labelled.count()
-        pivots, left = _pivots_at_once(labelled, most_pairs)
-        if not left:
-            return roots
-        if pivots < left and turn < PROBE_ROUNDS:
-            pairs = _probes(labelled, turn)
-        else:
-            pairs = _pivot_pairs(labelled, pivots)
-            labelled = labelled.where((F.col("number") > pivots) | (F.col("root") == F.col("main")))
-        more = saved(distances(not_far_apart(pairs, sets), sets).where(LINKED).select("point", "pivot"), "distances")
-        if not more.isEmpty():
-            links = links.unionByName(more)
+    labelled = _open_regions(open_members, roots)
+    pairs = _pivot_pairs(labelled.where(F.col("apart") <= PIVOTS))
+    crowds = labelled.where(F.col("apart") > PIVOTS).select(F.col("main").alias("crowd"), "point").distinct()
+    linked = lambda some: saved(distances(not_far_apart(some, sets), sets).where(LINKED).select("point", "pivot"), "distances")
+    if not crowds.isEmpty():
+        differences = saved(_differences(crowds, sets), "differences")
+        links = links.unionByName(_near_middle(differences))
+        roots = components(links)
+        rows = saved(_differing_rows(differences), "differing-rows")
+        looked_at = rows.groupBy("crowd", "shingle").agg((F.count_if("far") * F.count_if("any")).alias("n")).agg(F.sum("n")).first()[0] or 0
+        if looked_at > PAIRS_PER_POINT * differences.count():
+            # Nearly all points that link to any link to one of these.
+            links = links.unionByName(linked(_sharing_pairs(rows.where(F.col("turn") <= PROBES), rows, roots)))
             roots = components(links)
-        if pivots >= left:
-            return roots
-        open_members = labelled.select(*open_members.columns)
-        turn += 1
+        pairs = pairs.unionByName(_sharing_pairs(rows, rows, roots)).distinct()
+    more = linked(pairs)
+    return roots if more.isEmpty() else components(links.unionByName(more))
 
 
 def _open_regions(members: DataFrame, roots: DataFrame) -> DataFrame:
@@ -212,31 +209,59 @@ def _open_regions(members: DataFrame, roots: DataFrame) -> DataFrame:
     return saved(labelled.join(regions, "region").withColumn("number", F.row_number().over(order)), "open-regions")
 
 
-def _pivots_at_once(labelled: DataFrame, most_pairs: int) -> tuple[int, int]:
-    """How many pivots each region may have in a round of ``most_pairs``, and how many the region with most needs to be done."""
-    steps = [PIVOTS << k for k in range(0, 32, 2)]
-    pairs = lambda pivots: F.sum(F.least("apart", F.lit(pivots)).cast("double") * F.col("points"))
-    left, *costs = labelled.where("number = 1").agg(F.max("apart"), *map(pairs, steps)).first()
-    fitting = [p for p, cost in zip(steps, costs, strict=True) if left and cost <= most_pairs]
-    return max(fitting, default=PIVOTS), left or 0
+def _differences(crowds: DataFrame, sets: DataFrame) -> DataFrame:
+    """For rows of (crowd, point), the shingles in which the point differs from the crowd's middle, and its excess.
 
+    Two points link when they differ in at most a share of their sizes, (100 -
+    ``PERCENT``) / (100 + ``PERCENT``). The excess is what a point's differences
+    from the middle have beyond that share of its own size, times 100 + ``PERCENT``. So points link if
+    their excesses add up to no more than twice that for each difference they share.
+    """
+    sets = sets.select("point", "shingles")
+    some = crowds.groupBy("crowd", F.pmod(F.xxhash64("point"), F.lit(PIVOTS)).alias("k")).agg(F.min("point").alias("point"))
+    middles = some.join(sets, "point").select("crowd", "shingles").groupBy("crowd").applyInPandas(_middle, "crowd long, middle binary")
+    return crowds.join(sets, "point").join(middles, "crowd").select("crowd", "point", "shingles", "middle").mapInArrow(_from_middle, "crowd long, point long, excess long, differing array<long>")
 
-def _probes(labelled: DataFrame, turn: int) -> DataFrame:
-    """Pairs of points outside their region's main group with some points of it, each point in one region.
 
-    In regions of near copies this finds nearly all links at a small cost; what it misses is left to the pivots.
-    """
-    by_hash = Window.partitionBy("region").orderBy(F.xxhash64("point", F.lit(turn)), "point")
-    probes = labelled.where("root = main").withColumn("number", F.row_number().over(by_hash)).where(F.col("number") <= PROBES)
-    probes = probes.select("region", F.col("point").alias("pivot"), F.col("size").alias("pivot_size"), F.col("room").alias("pivot_room"))
-    apart = labelled.where("root != main").groupBy("point").agg(F.min_by(F.struct("region", "size", "room"), F.xxhash64("region", F.lit(turn))).alias("m"))
-    pairs = apart.select("point", "m.*").join(probes, "region").where(may_link("size", "room", "pivot_size", "pivot_room"))
-    return pairs.select("point", "pivot").distinct()
+def _near_middle(differences: DataFrame) -> DataFrame:
+    """Links of each crowd's most central point that follow without measuring."""
+    center = differences.groupBy("crowd").agg(F.min(F.struct("excess", "point")).alias("center"))
+    near = differences.join(center, "crowd").where("excess + center.excess <= 0 and point != center.point")
+    return near.select("point", F.col("center.point").alias("pivot"))
+
 
+def _differing_rows(differences: DataFrame) -> DataFrame:
+    """Rows for the differences in which a point can first meet one that it links to.
 
-def _pivot_pairs(labelled: DataFrame, pivots: int) -> DataFrame:
-    """Pairs of each region's next pivots with all its points in other groups, without those that can't link."""
-    following = labelled.where((F.col("number") <= pivots) & (F.col("root") != F.col("main")))
+    crowd, shingle, point and excess; allows: the most that the excesses of two
+    points may add up to if this is the first difference they share; far: whether the
+    point isn't linked to the most central one, as one of two points not yet
+    joined always is; any: whether a far point can meet it here; turn: its place among
+    those, central ones first.
+    """
+    least = differences.groupBy("crowd").agg(F.min("excess").alias("least"))
+    rows = differences.join(least, "crowd").withColumn("far", F.expr("excess + least > 0"))
+    rows = rows.join(rows.where("far").groupBy("crowd").agg(F.min("excess").alias("least_far")), "crowd")
+    rows = rows.select("crowd", "point", "excess", "far", "least", "least_far", F.size("differing").alias("n"), F.explode("differing").alias("shingle"))
+    rows = rows.withColumn("sharing", F.count("*").over(Window.partitionBy("crowd", "shingle")))
+    place = F.row_number().over(Window.partitionBy("crowd", "point").orderBy("sharing", "shingle"))
+    rows = rows.withColumn("allows", 2 * (100 + PERCENT) * (F.col("n") - place + 1).cast("long")).where("sharing > 1")
+    rows = rows.withColumn("any", F.expr("excess + least_far <= allows")).withColumn("far", F.expr("far and excess + least <= allows")).where("any or far")
+    turn = F.row_number().over(Window.partitionBy("crowd", "shingle").orderBy(~F.col("any"), "excess", "point"))
+    return rows.select("crowd", "shingle", "point", "excess", "allows", "far", "any", turn.alias("turn"))
+
+
+def _sharing_pairs(rows: DataFrame, far_rows: DataFrame, roots: DataFrame) -> DataFrame:
+    """Pairs of a far point and another of its crowd, not joined yet, that share enough differences for a link by what is known of each."""
+    with_root = lambda some: some.join(roots, "point", "left").withColumn("root", F.coalesce("root", "point"))
+    far = with_root(far_rows.where("far")).select("crowd", "shingle", *(F.col(c).alias(f"far_{c}") for c in ("point", "root", "excess", "allows")))
+    pairs = with_root(rows.where("any")).join(far, ["crowd", "shingle"]).where("root != far_root and excess + far_excess <= least(allows, far_allows)")
+    return pairs.select(F.greatest("point", "far_point").alias("point"), F.least("point", "far_point").alias("pivot")).distinct()
+
+
+def _pivot_pairs(labelled: DataFrame) -> DataFrame:
+    """Pairs of each region's next pivots, its points apart, with all its points in other groups, without those that can't link."""
+    following = labelled.where("root != main")
     following = following.select("region", *(F.col(c).alias(f"next_{c}") for c in ("number", "point", "root", "size", "room", "pivot", "distance")))
     apart = (F.col("pivot") == F.col("next_pivot")) & (F.abs(F.col("distance") - F.col("next_distance")) > 1 - PERCENT / 100 + 1e-9)
     # Pivots come first in their region, so each pair of two pivots is taken once.
@@ -397,6 +422,24 @@ def _with_sketches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
         yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(sizes), sketches], [*batch.schema.names, "size", "sketch"])
 
 
+def _middle(rows: pd.DataFrame) -> pd.DataFrame:
+    """The shingles that more than half of the given sets of a crowd have."""
+    shingles, n = np.unique(np.concatenate([_unpacked(pa.py_buffer(s)) for s in rows["shingles"]]), return_counts=True)
+    return pd.DataFrame({"crowd": rows["crowd"].iloc[:1], "middle": [_packed(shingles[2 * n > len(rows)] << np.uint64(24))]})
+
+
+def _from_middle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The excess of each point and the shingles that only it or only the middle has."""
+    for batch in batches:
+        excess, differing = [], []
+        for own, middle in zip(batch.column("shingles"), batch.column("middle"), strict=True):
+            own = _unpacked(own.as_buffer())
+            differing.append(np.setxor1d(own, _unpacked(middle.as_buffer()), assume_unique=True).view(np.int64))
+            excess.append((100 + PERCENT) * len(differing[-1]) - (100 - PERCENT) * len(own))
+        columns = [batch.column("crowd"), batch.column("point"), pa.array(excess, pa.int64()), pa.array(differing, pa.list_(pa.int64()))]
+        yield pa.RecordBatch.from_arrays(columns, ["crowd", "point", "excess", "differing"])
+
+
 def _measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Jaccard distance of each pair, counted over the whole sets; equality with the limit counts as within it."""
     for batch in batches:

@@ -70,6 +70,22 @@ def test_texts_that_share_a_passage_take_one_round(spark, monkeypatch):
     assert rounds.count("open-regions") == 1
 
 
+def test_many_edited_copies_need_few_pairs(spark, monkeypatch):
+    # Made-up texts: copies of one text with one to five words changed, many of them too far from all others.
+    random.seed(4)
+    base, rows = [f"b{k}" for k in range(150)], []
+    for k in range(400):
+        edited = [*base]
+        for at in random.sample(range(150), random.randrange(1, 6)):
+            edited[at] = f"w{random.randrange(10**6)}"
+        rows.append((k, " ".join(edited)))
+    looked_at, filtered = [], nd.not_far_apart
+    monkeypatch.setattr(nd, "not_far_apart", lambda pairs, sets: looked_at.append(pairs.count()) or filtered(pairs, sets))
+    documents = spark.createDataFrame([(*r, "clash") for r in rows], SCHEMA)
+    assert sorted(map(tuple, nd.near_duplicate_groups(documents).collect())) == plain_groups(rows)
+    assert sum(looked_at) < 10 * len(rows)
+
+
 def test_very_long_texts_link(spark):
     long = " ".join(f"w{k}" for k in range(200_000))
     rows = [(1, long), (2, long + " and more"), (3, long[: len(long) // 2]), (4, "w1 w2 w3 w4 w5"), (5, long)]
