@@ -40,7 +40,7 @@ MAX_FREQUENT_WORDS = 1 << 18
 BITS_PER_ENTRY = 10
 PROBES = 4
 MAX_LEVELS = 40
-#: Text that is split into words at once; splitting takes some sixty times as much memory.
+#: Text that is split into words at once; splitting takes some fifty times as much memory.
 BYTES_AT_ONCE = 1 << 19
 TOKENS_PER_RANGE = 1_000_000
 TOKENS_AT_ONCE = 500_000
