@@ -78,11 +78,11 @@ def build_filter(texts: DataFrame, n_tokens: int, max_bytes: int = MAX_FILTER_BY
     """
     ranges = -(-max(1, len(ORDERS) * n_tokens) // TOKENS_PER_RANGE)
     packed = texts.select("text").mapInArrow(partial(_packed_ngrams, ranges), "range int, keys binary, counts binary")
-    levels = saved(packed.groupBy("range").applyInPandas(_range_levels, "range int, level int, n long, keys binary"), "ngram-levels")
-    entries = levels.agg(F.coalesce(F.sum(F.col("n") * (F.col("level") + 1)), F.lit(0))).first()[0]
+    levels = saved(packed.groupBy("range").applyInPandas(_range_levels, "range int, entries long, keys array<binary>"), "ngram-levels")
+    entries = levels.agg(F.coalesce(F.sum("entries"), F.lit(0))).first()[0]
     row_bytes = max(64, BITS_PER_ENTRY * entries // 8 // ranges + 1)
     per_part = max(1, max_bytes // row_bytes)
-    rows = levels.groupBy("range").applyInPandas(lambda own: _range_bits(row_bytes, own), "range int, bits binary")
+    rows = levels.mapInArrow(partial(_range_bits, row_bytes), "range int, bits binary")
     rows = saved(rows.withColumn("part", F.floor(F.col("range") / per_part).cast("int")), "ngram-bits", "part")
     parts = []
     for start in range(0, ranges, per_part):
@@ -213,9 +213,19 @@ def _packed_ngrams(ranges: int, batches: Iterator[pa.RecordBatch]) -> Iterator[p
 
 
 def _different(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The different values, sorted, and the place of each value among them; ``np.unique`` holds several times as much memory."""
-    order = np.argsort(values).astype(np.uint32)
-    ordered = values[order]
+    """The different values and the place of each value among them.
+
+    Places take the lowest bits while sorting, which is faster and smaller than to sort
+    places by value. Values of 64 bits that differ only there come in any order, and maybe more than once.
+    """
+    lowest = np.uint64((1 << len(values).bit_length()) - 1)
+    order = values.astype(np.uint64) << np.uint64(64 - 8 * values.itemsize)
+    order &= ~lowest
+    order |= np.arange(len(values), dtype=np.uint32)
+    order.sort()
+    order &= lowest
+    order = order.astype(np.uint32)
+    ordered = values.take(order)
     first = np.ones(len(values), bool)
     np.not_equal(ordered[1:], ordered[:-1], out=first[1:])
     different = ordered[first]
@@ -236,34 +246,42 @@ def _range_of(grams: np.ndarray, ranges: int) -> np.ndarray:
 
 
 def _packed(ranges: int, waiting: list[np.ndarray]) -> pa.RecordBatch:
-    grams, counts = np.unique(np.concatenate(waiting), return_counts=True)
-    bounds = _range_bounds(grams, ranges)
+    grams = np.concatenate(waiting)
+    grams, counts = np.unique(_range_of(grams, ranges).view(np.uint64) << np.uint64(32) | grams & np.uint64(0xFFFFFFFF), return_counts=True)
+    bounds = np.searchsorted(grams, np.arange(ranges + 1, dtype=np.uint64) << np.uint64(32))
     keys, counts = grams.astype(np.uint32), counts.astype(np.uint32)
-    parts = [(k, _steps(keys[a:b]), counts[a:b].tobytes()) for k, (a, b) in enumerate(zip(bounds[:-1], bounds[1:], strict=True)) if b > a]
+    parts = [(k, _steps(keys[a:b]), _by_byte(counts[a:b])) for k, (a, b) in enumerate(zip(bounds[:-1], bounds[1:], strict=True)) if b > a]
     return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*parts, strict=True), (pa.int32(), pa.binary(), pa.binary()), strict=True)], ["range", "keys", "counts"])
 
 
+def _by_byte(numbers: np.ndarray) -> bytes:
+    """All lowest bytes first, so that the many zeros of small numbers lie together."""
+    return numbers.view(np.uint8).reshape(-1, 4).T.tobytes()
+
+
+def _from_bytes(packed: bytes) -> np.ndarray:
+    return np.frombuffer(packed, np.uint8).reshape(4, -1).T.copy().view(np.uint32).ravel()
+
+
 def _steps(keys: np.ndarray) -> bytes:
-    """Sorted keys as the steps between them, all lowest bytes first, so that the many zeros of small steps lie together."""
-    return np.diff(keys, prepend=np.uint32(0)).view(np.uint8).reshape(-1, 4).T.tobytes()
+    """Sorted keys as the steps between them."""
+    return _by_byte(np.diff(keys, prepend=np.uint32(0)))
 
 
 def _keys(steps: bytes) -> np.ndarray:
-    return np.cumsum(np.frombuffer(steps, np.uint8).reshape(4, -1).T.copy().view(np.uint32).ravel(), dtype=np.uint32)
+    return np.cumsum(_from_bytes(steps), dtype=np.uint32)
 
 
 def _range_levels(rows: pd.DataFrame) -> pd.DataFrame:
-    """N-grams of a range by level, the power of two in their count."""
-    keys, counts = np.concatenate([_keys(x) for x in rows["keys"]]), np.concatenate([np.frombuffer(x, np.uint32) for x in rows["counts"]])
-    order = np.argsort(keys, kind="stable")
-    keys, first = np.unique(keys[order], return_index=True)
-    levels = np.floor(np.log2(np.add.reduceat(counts[order].astype(np.int64), first))).astype(np.int64)
-    out = []
-    for level in range(int(levels.max()) + 1):
-        own = keys[levels == level]
-        if len(own):
-            out.append((int(rows["range"].iloc[0]), level, len(own), _steps(own)))
-    return pd.DataFrame(out, columns=["range", "level", "n", "keys"])
+    """One row with the n-grams of a range by level, the power of two in their count, and the entries that they need in the filter."""
+    both = np.concatenate([_keys(k).astype(np.uint64) << np.uint64(32) | _from_bytes(n) for k, n in zip(rows["keys"], rows["counts"], strict=True)])
+    both.sort()
+    keys = (both >> np.uint64(32)).astype(np.uint32)
+    first = np.flatnonzero(np.append(True, keys[1:] != keys[:-1]))
+    keys = keys[first]
+    levels = np.floor(np.log2(np.add.reduceat((both & np.uint64(0xFFFFFFFF)).view(np.int64), first))).astype(np.int64)
+    by_level = [_steps(keys[levels == level]) for level in range(int(levels.max()) + 1)]
+    return pd.DataFrame({"range": rows["range"].iloc[:1], "entries": [int(levels.sum()) + len(levels)], "keys": [by_level]})
 
 
 def _bit_places(keys: np.ndarray, level: int | np.ndarray, probe: int, row_bits: int) -> np.ndarray:
@@ -272,14 +290,16 @@ def _bit_places(keys: np.ndarray, level: int | np.ndarray, probe: int, row_bits:
     return ((x >> np.uint64(32)) * np.uint64(row_bits) >> np.uint64(32)).astype(np.int64)
 
 
-def _range_bits(row_bytes: int, rows: pd.DataFrame) -> pd.DataFrame:
-    bits = np.zeros(row_bytes * 8, bool)
-    for top, keys in zip(rows["level"], rows["keys"], strict=True):
-        keys = _keys(keys)
-        for level in range(top + 1):
-            for probe in range(PROBES):
-                bits[_bit_places(keys, level, probe, len(bits))] = True
-    return pd.DataFrame({"range": rows["range"].iloc[:1], "bits": [np.packbits(bits, bitorder="little").tobytes()]})
+def _range_bits(row_bytes: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for own, by_level in zip(batch.column("range"), batch.column("keys"), strict=True):
+            bits = np.zeros(row_bytes * 8, bool)
+            for top, keys in enumerate(by_level.as_py()):
+                keys = _keys(keys)
+                for level in range(top + 1):
+                    for probe in range(PROBES):
+                        bits[_bit_places(keys, level, probe, len(bits))] = True
+            yield pa.RecordBatch.from_arrays([pa.array([own.as_py()], pa.int32()), pa.array([np.packbits(bits, bitorder="little").tobytes()])], ["range", "bits"])
 
 
 def _counts(bits: Filter, grams: np.ndarray) -> np.ndarray:
@@ -296,7 +316,7 @@ def _middles(level: np.ndarray) -> np.ndarray:
 
 def _found_levels(bits: Filter, grams: np.ndarray) -> np.ndarray:
     """Level of each n-gram in the filter, -1 if it isn't there."""
-    # Texts repeat their n-grams, and sorted ones are in the order of the parts.
+    # Texts repeat their n-grams, and different ones are in the order of the parts.
     different, place = _different(grams)
     level = np.full(len(different), -1, np.int8)
     bounds = _range_bounds(different, bits.ranges)
@@ -308,16 +328,19 @@ def _found_levels(bits: Filter, grams: np.ndarray) -> np.ndarray:
         if len(bits.parts) > 1 and "_path" in vars(part):
             # Only one part is held in memory at a time; it is read again from the worker's disk.
             vars(part).pop("_value", None)
-    return level[place]
+    return level.take(place)
 
 
 def _levels(bits: np.ndarray, rows: np.ndarray, keys: np.ndarray) -> np.ndarray:
     """Level of each n-gram, by probing level after level until a bit is missing; -1 if it has none."""
-    level, left = np.full(len(keys), -1), np.arange(len(keys))
+    level, left = np.full(len(keys), -1, np.int8), np.arange(len(keys))
+    row_bits, bits = bits.shape[1] * 8, bits.ravel()
+    start = rows * row_bits
     for step in range(MAX_LEVELS):
         for probe in range(PROBES):
-            place = _bit_places(keys[left], step, probe, bits.shape[1] * 8)
-            left = left[(bits[rows[left], place >> 3] >> (place & 7).astype(np.uint8) & 1).astype(bool)]
+            place = _bit_places(keys, step, probe, row_bits) + start
+            found = np.flatnonzero(bits.take(place >> 3) >> (place & 7).astype(np.uint8) & 1)
+            left, keys, start = left.take(found), keys.take(found), start.take(found)
         if not len(left):
             break
         level[left] = step
@@ -401,15 +424,16 @@ def _places(shared: Broadcast, bits: Filter, batches: Iterator[pa.RecordBatch])
     known = shared.value
     scale = known["total"] + SMOOTHING * (known["kinds"] + 1)
     for rows, tokens, first in _many_texts(batches):
-        words = tokens.view(np.int64)
+        words, place = _different(tokens)
+        words = words.view(np.int64)
         at = np.minimum(np.searchsorted(known["words"], words), max(0, len(known["words"]) - 1))
         found = known["words"][at] == words if len(known["words"]) else np.zeros(len(words), bool)
         exact = known["counts"][at] if len(known["words"]) else np.zeros(len(words))
-        base = np.where(found, np.log10((exact + SMOOTHING) / scale), 0.0)
+        base, found = np.where(found, np.log10((exact + SMOOTHING) / scale), 0.0)[place], found[place]
         sums = lambda x: np.add.reduceat(x, first[:-1])
         columns = {"n_tokens": np.diff(first), "n_known": sums(found.astype(np.int64)), "base_score": sums(base)}
-        columns["others"] = _lists(words[~found], np.concatenate([[0], np.cumsum(~found)])[first])
-        del at, exact, base, found
+        columns["others"] = _lists(tokens.view(np.int64)[~found], np.concatenate([[0], np.cumsum(~found)])[first])
+        del words, place, at, exact, base, found
         columns["codes"] = _code_lists(_codes(bits, tokens, first), first)
         for name, values in columns.items():
             rows = rows.append_column(name, pa.array(values) if isinstance(values, np.ndarray) else values)

@@ -74,7 +74,7 @@ def split_words(chunk: Chunk, parting: np.ndarray, lower: bool) -> Words:
     if lower:
         values[65:91] = values[97:123]
     sums = np.zeros(len(data) + 1, np.uint64)
-    np.cumsum(values[data] * _powers_of(_BASE, np.arange(len(data))), out=sums[1:])
+    np.cumsum(values[data] * _powers(_BASE, len(data)), out=sums[1:])
     hashes = mix((sums[ends] - sums[starts]) * _powers_of(_INVERSE, starts) + (ends - starts).astype(np.uint64))
     return Words(hashes, starts, ends, np.searchsorted(starts, offsets))
 
@@ -103,9 +103,19 @@ def covered(starts: np.ndarray, stops: np.ndarray, length: int) -> int:
     return int(np.count_nonzero(np.cumsum(steps[:-1]) > 0))
 
 
-def _powers_of(base: int, exponents: np.ndarray) -> np.ndarray:
-    """Powers of ``base`` modulo 2**64, each from a table of low and one of high digits of its exponent."""
+def _digits(base: int, largest: int) -> tuple[np.ndarray, np.ndarray]:
+    """Powers of ``base`` modulo 2**64 for the low and the high digits of exponents up to ``largest``."""
     low = np.multiply.accumulate(np.concatenate([np.ones(1, np.uint64), np.full(4095, base, np.uint64)]))
-    rows = int(exponents.max(initial=0)) // 4096
-    high = np.multiply.accumulate(np.concatenate([np.ones(1, np.uint64), np.full(rows, pow(base, 4096, 1 << 64), np.uint64)]))
+    high = np.multiply.accumulate(np.concatenate([np.ones(1, np.uint64), np.full(largest // 4096, pow(base, 4096, 1 << 64), np.uint64)]))
+    return low, high
+
+
+def _powers(base: int, count: int) -> np.ndarray:
+    """The first ``count`` powers of ``base``."""
+    low, high = _digits(base, count)
+    return np.multiply.outer(high, low).ravel()[:count]
+
+
+def _powers_of(base: int, exponents: np.ndarray) -> np.ndarray:
+    low, high = _digits(base, int(exponents.max(initial=0)))
     return high[exponents >> 12] * low[exponents & 4095]

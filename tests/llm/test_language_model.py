@@ -142,3 +142,14 @@ def test_ngrams_are_looked_up_in_little_memory():
     tracemalloc.stop()
     assert (level == lm._levels(Part.value, lm._range_of(grams, 10) % 4, grams.astype(np.uint32))).all()
     assert peak < 3.5 * grams.nbytes
+
+
+def test_ngrams_are_packed_in_few_bytes():
+    # Made-up n-grams: 20 ranges with some 10,000 each, whose steps have three bytes at most and mostly a count of 1.
+    grams = np.random.default_rng(2).integers(0, 1 << 64, 200_000, np.uint64)
+    packed = lm._packed(20, [grams, grams[:1000]])
+    keys = [lm._keys(k) for k in packed.column("keys").to_pylist()]
+    assert all((np.diff(k.astype(np.int64)) > 0).all() for k in keys)
+    assert {(r, k) for r, own in zip(packed.column("range").to_pylist(), keys, strict=True) for k in own} == {*zip(lm._range_of(grams, 20), grams.astype(np.uint32), strict=True)}
+    size = sum(pa.compress(x, codec="lz4_raw", asbytes=False).size for c in ("keys", "counts") for x in packed.column(c).to_pylist())
+    assert size < 3.4 * len(grams)
